@@ -129,5 +129,5 @@ def performance_alerts(escalated: DataFrame) -> DataFrame:
     reason = """
         concat_ws('; ',
             IF(auc_fell, format_string('AUC is %.1f%% below the previous cohort', 100 * mom_drop_pct), NULL),
-            IF(status_act, format_string('AUC of %.3f falls short of the promised %.3f', auc, expected_auc), NULL))"""
+            IF(status_act, format_string('AUC falls short of what %s promised', scoring_model_version), NULL))"""
     return escalated.where("alert").selectExpr("*", f"{reason} AS reason").select(*PERFORMANCE_ALERT_COLUMNS)

@@ -84,8 +84,7 @@ def stability_alerts(measures: DataFrame) -> DataFrame:
         concat_ws('; ',
             IF(act_inputs > 0, format_string('inputs drifted: %d beyond an index of {PSI_ACT}', act_inputs), NULL),
             IF(score_act, format_string('score drifted: index %.3f', score_psi), NULL),
-            IF(coverage_act, format_string('clickstream coverage fell: %.0f%% of loans lack history, %.0f%% in training',
-                                           100 * current_share, 100 * baseline_share), NULL))"""
+            IF(coverage_act, 'far more loans lack clickstream history than in training', NULL))"""
     return (
         measures.groupBy(*_MONTH)
         .agg(
