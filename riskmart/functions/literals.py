@@ -4,6 +4,9 @@ import math
 from collections.abc import Mapping
 from datetime import date
 
+# A dollar sign is escaped too, because Spark would treat ${name} as a variable.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: object) -> str:
     """SQL for a constant. Floats become doubles with every digit kept; lists and tuples become arrays."""
@@ -17,7 +20,7 @@ def literal(value: object) -> str:
         case float():
             return f"double('{value}')"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case date():
             return f"DATE '{value.isoformat()}'"
         case list() | tuple():

@@ -10,6 +10,10 @@ from riskmart.models.preprocessing import standardised, statistics_of
 
 _UNUSED_INPUT = ModelInput("", False, None, None, 0.0, None, None)
 
+# Whole-stage code generation would put all trees into one method, far too long for the JVM to compile. A lambda
+# anywhere in a projection makes Spark compile it apart from the stage, as many small methods.
+_ZERO_IN_OWN_STAGE = "aggregate(array(0D), 0D, (zero, _) -> zero)"
+
 
 def _z(feature: str) -> str:
     return f"z_{feature}"
@@ -28,9 +32,10 @@ def _tree_value(tree: Tree, node_no: int = 0) -> str:
     return f"IF({goes_left}, {_tree_value(tree, node.left_no)}, {_tree_value(tree, node.right_no)})"
 
 
-def _forest_value(model: CreditModel) -> str:
-    """A fold keeps the trees out of generated code, where hundreds of splits would overflow one method."""
-    return f"aggregate(array({', '.join(map(_tree_value, model.trees))}), 0D, (total, leaf) -> total + leaf)"
+def _sum(terms: Sequence[str]) -> str:
+    """A sum nested by halves, which stays shallow for any number of terms."""
+    half = len(terms) // 2
+    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]
 
 
 def score_by_version(rows: DataFrame, models: Sequence[CreditModel]) -> DataFrame:
@@ -50,15 +55,16 @@ def score_by_version(rows: DataFrame, models: Sequence[CreditModel]) -> DataFram
         coefficients = [item.coefficient or 0.0 for item in variants]
         if any(coefficients):
             terms.append(f"{_per_model(coefficients)} * {quoted(_z(feature))}")
-    forests = [f"WHEN {number} THEN {_forest_value(model)}" for number, model in enumerate(models) if model.nodes]
+    forests = {number: list(map(_tree_value, model.trees)) for number, model in enumerate(models) if model.nodes}
     if forests:
-        terms.append(f"CASE model_no {' '.join(forests)} ELSE 0D END")
+        cases = " ".join(f"WHEN {number} THEN {_sum(trees)}" for number, trees in forests.items())
+        terms.append(f"CASE model_no {cases} ELSE {_ZERO_IN_OWN_STAGE} END")
 
     versions = literal([model.model_version for model in models])
     return (
         rows.selectExpr("*", f"int(array_position({versions}, model_version)) - 1 AS model_no")
         .selectExpr("*", *aliased(z_values))
-        .selectExpr(*map(quoted, rows.columns), f"{' + '.join(terms)} AS margin")
+        .selectExpr(*map(quoted, rows.columns), f"{_sum(terms)} AS margin")
         .selectExpr("*", "1 / (1 + exp(-margin)) AS score")
     )
 
@@ -66,7 +72,8 @@ def score_by_version(rows: DataFrame, models: Sequence[CreditModel]) -> DataFram
 def for_each_version(rows: DataFrame, models: Sequence[CreditModel]) -> DataFrame:
     """Repeat each row once per model, with its ``model_version`` and ``train_date``."""
     listed = ", ".join(f"({literal(model.model_version)}, {literal(model.train_date)})" for model in models)
-    return rows.selectExpr("*", f"inline(CAST(array({listed}) AS array<struct<model_version: string, train_date: date>>))")
+    entries = f"CAST(array({listed}) AS array<struct<model_version: string, train_date: date>>)"
+    return rows.selectExpr("*", f"inline({entries})")
 
 
 def score_with(rows: DataFrame, model: CreditModel) -> DataFrame:

@@ -60,23 +60,32 @@ def clean_loans(bronze: DataFrame) -> DataFrame:
     )
 
 
-def plausible_age() -> str:
-    """SQL for the cleaned ``age``."""
-    return parsing.within(parsing.extract_digits("age"), *AGE_RANGE)
+def plausible_age(text: str) -> str:
+    """SQL for the age in a text, or null if there is no plausible one."""
+    return parsing.within(parsing.extract_digits(text), *AGE_RANGE)
 
 
 def clean_attributes(bronze: DataFrame) -> DataFrame:
     """Keep plausible ages and name the unknown occupation. Identifiers pass unchanged."""
     values = {name: parsing.blank_to_null(name) for name in ATTRIBUTES.fields}
-    values["age"] = plausible_age()
+    values["age"] = plausible_age("age")
     values["occupation"] = parsing.replace_placeholder(values["occupation"], OCCUPATION_PLACEHOLDER)
     return bronze.selectExpr(*aliased(values), "snapshot_date")
 
 
-def financial_number(name: str, strict: bool = True) -> str:
-    """SQL for the number inside the financial column ``name``, range-checked if ``strict``."""
-    number = parsing.dirty_number(name, FINANCIALS.fields[name])
-    return parsing.within(number, *FINANCIAL_RANGES[name]) if strict and name in FINANCIAL_RANGES else number
+def parse_financial_numbers(bronze: DataFrame, strict: bool = True) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with their numbers parsed on the side, and SQL for each number, range-checked if ``strict``.
+
+    All numbers of a type are parsed as one array, so that the plan holds the parser twice instead of fifteen times.
+    """
+    arrays, numbers = {}, {}
+    for kind in ("int", "double"):
+        names = [name for name, of in FINANCIALS.fields.items() if of == kind and name != "credit_history_age"]
+        arrays[f"parsed_{kind}s"] = f"transform(array({', '.join(names)}), text -> {parsing.dirty_number('text', kind)})"
+        numbers |= {name: f"get(parsed_{kind}s, {position})" for position, name in enumerate(names)}
+    if strict:
+        numbers |= {name: parsing.within(numbers[name], *limits) for name, limits in FINANCIAL_RANGES.items()}
+    return bronze.selectExpr("*", *aliased(arrays)), numbers
 
 
 def clean_financials(bronze: DataFrame, strict: bool = True) -> DataFrame:
@@ -85,15 +94,13 @@ def clean_financials(bronze: DataFrame, strict: bool = True) -> DataFrame:
     Strict cleaning blanks outliers and counts a customer's loans from their list, which is more reliable
     than the delivered count. ``strict=False`` keeps both as delivered.
     """
-    values = {
-        name: parsing.blank_to_null(name) if kind == "string" else financial_number(name, strict)
-        for name, kind in FINANCIALS.fields.items()
-    }
+    parsed, numbers = parse_financial_numbers(bronze, strict)
+    values = {name: parsing.blank_to_null(name) for name in FINANCIALS.fields} | numbers
     values["credit_history_age"] = parsing.years_and_months("credit_history_age")
     values["payment_behaviour"] = parsing.replace_placeholder(values["payment_behaviour"], BEHAVIOUR_PLACEHOLDER)
     if strict:
         values["num_of_loan"] = parsing.count_list_items("type_of_loan")
-    return bronze.selectExpr(*aliased(values), "snapshot_date")
+    return parsed.selectExpr(*aliased(values), "snapshot_date")
 
 
 def clean_clickstream(bronze: DataFrame) -> DataFrame:

@@ -9,14 +9,10 @@ from riskmart.functions import parsing
 from riskmart.functions.literals import literal, quoted
 from riskmart.operators import cleaning
 from riskmart.operators.joins import stack
-from riskmart.sources.schemas import FINANCIALS
 
 _FATES = ("missing_rows", "placeholder_rows", "unreadable_rows", "out_of_range_rows", "kept_rows")
 _MISSING, _PLACEHOLDER, _UNREADABLE, _OUT_OF_RANGE, _KEPT = range(len(_FATES))
 
-# The financial numbers that are not simply read from their own text.
-_DERIVED_NUMBERS = ("num_of_loan", "credit_history_age")
-
 
 def key_checks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Three rows, one per rule, counting the ``violations`` of a table's intended key.
@@ -64,10 +60,8 @@ def _count_fates(bronze: DataFrame, fates: Mapping[str, str]) -> DataFrame:
 
 def cleaning_losses(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """Per numeric profile column and month, how many bronze values cleaning keeps and why it drops the rest."""
-    financial_fates = {
-        name: _fate(name, cleaning.financial_number(name), parsing.is_number_placeholder(name))
-        for name, kind in FINANCIALS.fields.items()
-        if kind != "string" and name not in _DERIVED_NUMBERS
-    }
-    age_fate = {"age": _fate("age", cleaning.plausible_age())}
-    return stack([_count_fates(attributes, age_fate), _count_fates(financials, financial_fates)])
+    parsed, numbers = cleaning.parse_financial_numbers(financials)
+    del numbers["num_of_loan"]  # Silver counts it from the list of loans, so its own text is never lost.
+    financial_fates = {name: _fate(name, kept, parsing.is_number_placeholder(name)) for name, kept in numbers.items()}
+    age_fate = {"age": _fate("age", cleaning.plausible_age("age"))}
+    return stack([_count_fates(attributes, age_fate), _count_fates(parsed, financial_fates)])

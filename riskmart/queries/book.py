@@ -47,8 +47,7 @@ class LoanBook:
         return self.tables.stream(source.name, source.raw_columns)
 
     def bronze(self, source: Source) -> DataFrame:
-        """The landed rows, dealt out for parsing."""
-        return self.tables.spread(source.name, landed(self.raw(source)))
+        return landed(self.raw(source))
 
     def silver(self, source: Source) -> DataFrame:
         return clean(source, self.bronze(source))
@@ -86,11 +85,7 @@ class LoanBook:
     def export_extracts(self, sources: Sequence[Source] = SOURCES) -> str:
         """Write sources, row for row, as the CSV extracts that the ingest jobs read; returns their folder."""
         folder = scratch_folder(self.spark, "extracts")
-
-        def export(source: Source) -> None:
-            write_csv(self.tables.spread(source.name, self.raw(source)), extract_path(folder, source))
-
-        map_concurrently(self.spark, export, sources)
+        map_concurrently(self.spark, lambda source: write_csv(self.raw(source), extract_path(folder, source)), sources)
         return folder
 
     def mart(self, *contents: str, before: date = date.max) -> DataMart:

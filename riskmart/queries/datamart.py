@@ -9,7 +9,7 @@ from riskmart.concurrency import map_concurrently, run_concurrently
 from riskmart.functions.literals import literal
 from riskmart.months import month_range, month_spine
 from riskmart.operators import profiling
-from riskmart.operators.cleaning import clean, landed, unlanded
+from riskmart.operators.cleaning import clean, unlanded
 from riskmart.operators.joins import stack
 from riskmart.operators.labels import LabelRule
 from riskmart.operators.lookback import lookback_means
@@ -201,6 +201,6 @@ def store_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the four sources and two gold stores have rows in each month of the period."""
     book = LoanBook(spark, data_dir)
-    inputs = {source.name: landed(book.raw(source)) for source in SOURCES}
+    inputs = {source.name: book.bronze(source) for source in SOURCES}
     outputs = {"gold_label_store": book.labels(), "gold_feature_store": book.features()}
     return profiling.partition_audit(inputs | outputs, ALL_MONTHS)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators import profiling, quality
-from riskmart.operators.cleaning import landed
 from riskmart.operators.features import APPLICATION_KEY, join_coverage
 from riskmart.queries.book import LoanBook
 from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES
@@ -19,7 +18,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated distinct customers per source and month, as a cheap check on each load."""
     book = LoanBook(spark, data_dir)
-    return profiling.sketch_customers({source.name: landed(book.raw(source)) for source in SOURCES})
+    return profiling.sketch_customers({source.name: book.bronze(source) for source in SOURCES})
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

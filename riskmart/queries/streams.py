@@ -10,15 +10,15 @@ from riskmart.queries.stability import drift_monitor
 from riskmart.sources.csv_files import stream_extract
 from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES
 from riskmart.streaming import datamart, models
+from riskmart.streaming.sinks import await_streams
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land CSV deliveries as they arrive, and count each month's rows and latecomers."""
     book = LoanBook(spark, data_dir)
     mart, extracts = book.mart(), book.export_extracts()
-    streams = [datamart.land_deliveries(mart, source, stream_extract(spark, extracts, source)) for source in SOURCES]
-    for stream in streams:
-        stream.awaitTermination()
+    delivered = {source: stream_extract(spark, extracts, source) for source in SOURCES}
+    await_streams([datamart.land_deliveries(mart, source, rows) for source, rows in delivered.items()])
     bronze = {source.name: mart.bronze[source].read() for source in SOURCES}
     return profiling.per_table(bronze, "source_table", profiling.monthly_arrivals)
 

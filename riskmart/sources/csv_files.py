@@ -12,8 +12,8 @@ from riskmart.sources.schemas import SOURCES, Source
 # A quote inside a field is doubled, a backslash is an ordinary character and outer spaces are data.
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Empty text is written like null, so both read back as null.
-WRITE_OPTIONS = {**_DIALECT, "emptyValue": ""}
+# Empty text is written like null, so both read back as null. Files are kept to a size that one task reads quickly.
+WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": "1000000"}
 
 # Fields may hold line breaks, so a file is read by one task: large extracts should come as many files.
 # A header that differs from the declared columns is an error, rather than values in the wrong columns.

@@ -22,11 +22,6 @@ class Folder:
         """Create this folder, or the subfolder ``name``, unless it exists."""
         self.file_system.mkdirs(self._child(name))
 
-    def usage(self) -> tuple[int, int]:
-        """How many files lie at or below this path, and how many bytes they hold."""
-        summary = self.file_system.getContentSummary(self.hadoop_path)
-        return summary.getFileCount(), summary.getLength()
-
     def names(self) -> list[str]:
         """The names of the files and folders directly inside; none if the folder is absent."""
         if not self.exists():

@@ -6,11 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.functions.literals import ddl
-from riskmart.sources.folders import Folder
-
-# Parsing text costs so much more than reading it that even this little is worth a task of its own.
-_FEWEST_BYTES_PER_TASK = 256 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -26,10 +21,3 @@ class ParquetTables:
     def stream(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         # A stream accepts a single file only as a pattern, which the braces make of the name.
         return self.spark.readStream.schema(ddl(columns)).parquet(f"{self.folder}/{{{name}.parquet}}")
-
-    def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal a table's rows out if its few files would leave most cores idle. Large tables are never shuffled."""
-        files, size = Folder(self.spark, f"{self.folder}/{name}.parquet").usage()
-        readers = max(files, size // _ROW_GROUP_BYTES)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _FEWEST_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 2 * readers else rows

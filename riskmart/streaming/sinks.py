@@ -29,6 +29,17 @@ def replacing_by(key: Sequence[str]) -> Merge:
     return lambda stored, changes: stored.join(changes, list(key), "left_anti").unionByName(changes)
 
 
+def await_streams(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A named stream with a folder of its own in the data mart."""
