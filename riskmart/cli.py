@@ -31,7 +31,7 @@ _OPTIONS = {
     "--end": {**_DAY, "help": "last month to work on (default: the first)"},
     "--resume": {"action": "store_true", "help": "skip what an earlier, stopped run has finished"},
     "--dpd": {"type": int, "default": DEFAULT_RULE.dpd, "help": "days past due that make a loan bad"},
-    "--mob": {"type": int, "default": DEFAULT_RULE.mob, "help": "month on book at which it is judged"},
+    "--mob": {"type": int, "default": DEFAULT_RULE.mob, "help": "month on book at which it is labelled"},
     "--models-from": {**_DAY, "default": date.min, "help": "first month with training, scoring and monitoring"},
     "--received-from": {**_DAY, "required": True, "help": "rows received from this day on are new"},
     "--through": {**_DAY, "required": True, "help": "last month that the mart has been built for"},

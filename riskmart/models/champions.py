@@ -4,6 +4,7 @@ There is no pointer to the current model that a rerun could overwrite. The answe
 promotions up to the date in question, so later promotions never change an earlier month.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -77,8 +78,10 @@ class Champions:
     def _promoted_on(self, day: date) -> date | None:
         return max((promoted for promoted in self.promotions if promoted <= day), default=None)
 
-    def _by_month(self, value) -> str:
+    def _by_month(self, value: Callable[[date, CreditModel], object]) -> str:
         """An as-of lookup written as an expression, so that large tables need no range join."""
-        newest_first = sorted(self.promotions, reverse=True)
-        cases = [f"WHEN snapshot_date >= {literal(day)} THEN {literal(value(day, self.promotions[day]))}" for day in newest_first]
+        cases = [
+            f"WHEN snapshot_date >= {literal(day)} THEN {literal(value(day, self.promotions[day]))}"
+            for day in sorted(self.promotions, reverse=True)
+        ]
         return f"CASE {' '.join(cases)} END" if cases else "NULL"

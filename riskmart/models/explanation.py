@@ -52,7 +52,8 @@ class Explanation:
         if model is None:
             rows, model = rows.where("false"), _NO_MODEL
         inputs = tuple(sorted(model.inputs, key=lambda item: item.feature))
-        scored = score_with(rows, model).selectExpr("*", f"array({', '.join(standardised_inputs(inputs).values())}) AS z")
+        z_values = ", ".join(standardised_inputs(inputs).values())
+        scored = score_with(rows, model).selectExpr("*", f"array({z_values}) AS z")
         if model.model_type == LOGISTIC:
             means = _mean_inputs(scored, len(inputs))
             weighted = list(enumerate(zip((item.coefficient for item in inputs), means, strict=True)))

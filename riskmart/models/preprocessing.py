@@ -82,7 +82,8 @@ def exact_statistics(values: DataFrame, by: Sequence[str], weight: str = "1") ->
 def sketched_statistics(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``exact_statistics`` with approximate caps and median: two passes, but no large shuffle."""
     sketch = sketched_quantiles("value", list(_CUT_POINTS.values()))
-    return _with_scaling(values.selectExpr("*", "1 AS n"), values.groupBy(*by).agg(F.expr(f"{sketch} AS quantiles")), by)
+    quantiles = values.groupBy(*by).agg(F.expr(f"{sketch} AS quantiles"))
+    return _with_scaling(values.selectExpr("*", "1 AS n"), quantiles, by)
 
 
 def fit_statistics(rows: DataFrame, features: Sequence[str], numeric: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:

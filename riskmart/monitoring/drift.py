@@ -56,7 +56,8 @@ class DriftMonitor:
         champions = champions.live_in(months)
         features = features.selectExpr(*[name for name in features.columns if name in MONITORED_COLUMNS])
         newest_training = max((model.train_date for model in champions.models), default=None)
-        return cls(champions, labelled_loans(features, labels, newest_training), champions.assign(in_months(features, months)))
+        labelled = labelled_loans(features, labels, newest_training)
+        return cls(champions, labelled, champions.assign(in_months(features, months)))
 
     def sharing_baseline(self) -> "DriftMonitor":
         """Join labels and features now, for callers that go on to make several comparisons."""
@@ -66,7 +67,8 @@ class DriftMonitor:
         """``psi.compare`` per month and input, before preprocessing."""
         by = ["model_version", "feature_no"]
         bins = binning(self._input_values(self._baseline()), by)
-        return with_feature_names(psi.compare(self._input_values(self.current), bins, by, ["snapshot_date"]), MODEL_INPUTS)
+        compared = psi.compare(self._input_values(self.current), bins, by, ["snapshot_date"])
+        return with_feature_names(compared, MODEL_INPUTS)
 
     def score_bins(self) -> DataFrame:
         """The bins of each champion's scores on its own training set."""

@@ -61,7 +61,8 @@ def matured_cohort(scores: DataFrame, labels: DataFrame, lag: int = LABEL_LAG) -
         "model_version",
         "score",
     )
-    return join_splitting_hot_keys(due, labels.select("loan_id", "snapshot_date", "label"), ["loan_id", "snapshot_date"])
+    key = ["loan_id", "snapshot_date"]
+    return join_splitting_hot_keys(due, labels.select(*key, "label"), key)
 
 
 def with_occupation(pairs: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def with_occupation(pairs: DataFrame, attributes: DataFrame) -> DataFrame:
     stated = attributes.groupBy("customer_id", F.expr("snapshot_date AS cohort_month")).agg(
         F.expr("min(occupation) AS occupation")
     )
-    return join_splitting_hot_keys(pairs, stated, ["customer_id", "cohort_month"], "left").fillna({"occupation": "Unknown"})
+    matched = join_splitting_hot_keys(pairs, stated, ["customer_id", "cohort_month"], "left")
+    return matched.fillna({"occupation": "Unknown"})
 
 
 def main_versions(pairs: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
@@ -118,7 +120,7 @@ def escalate(graded: DataFrame, by: Sequence[str] = (), earlier: DataFrame | Non
             "try_divide(previous_auc - auc, previous_auc) AS mom_drop_pct",
         )
         .where("is_new")
-        .selectExpr("*", f"coalesce(mom_drop_pct > {MONTHLY_DROP_LIMIT}D, false) AS auc_fell", "status = 'act' AS status_act")
+        .selectExpr("*", f"(mom_drop_pct > {MONTHLY_DROP_LIMIT}D) IS TRUE AS auc_fell", "status = 'act' AS status_act")
         .selectExpr("*", "auc_fell OR status_act AS alert")
         .drop("band", "stretch", "is_new")
     )

@@ -46,7 +46,9 @@ def measure_stability(monitor: DriftMonitor, scores: DataFrame) -> DataFrame:
     """Compute input drift, score drift and coverage now: at most 53 rows per monitored month."""
     monitor = monitor.sharing_baseline()
     measures = [
-        lambda: monitor.input_drift().selectExpr(*_MONTH, "'psi' AS metric", "feature", "psi AS metric_value", "status"),
+        lambda: monitor.input_drift().selectExpr(
+            *_MONTH, "'psi' AS metric", "feature", "psi AS metric_value", "status"
+        ),
         lambda: monitor.score_drift(scores).selectExpr(
             *_MONTH, "'psi' AS metric", f"'{MODEL_SCORE}' AS feature", "psi AS metric_value", "status"
         ),
@@ -79,7 +81,8 @@ def stability_table(measures: DataFrame) -> DataFrame:
 def stability_alerts(measures: DataFrame) -> DataFrame:
     """One event per month in which any measure demands action, naming the causes and the worst inputs."""
     acute_input = f"{_IS_INPUT} AND status = 'act'"
-    worst_first = f"sort_array(collect_list(struct(-metric_value AS rank, feature, metric_value)) FILTER (WHERE {acute_input}))"
+    entry = "struct(-metric_value AS negated, feature, metric_value)"
+    worst_first = f"sort_array(collect_list({entry}) FILTER (WHERE {acute_input}))"
     reason = f"""
         concat_ws('; ',
             IF(act_inputs > 0, format_string('inputs drifted: %d beyond an index of {PSI_ACT}', act_inputs), NULL),

@@ -81,7 +81,8 @@ def parse_financial_numbers(bronze: DataFrame, strict: bool = True) -> tuple[Dat
     arrays, numbers = {}, {}
     for kind in ("int", "double"):
         names = [name for name, of in FINANCIALS.fields.items() if of == kind and name != "credit_history_age"]
-        arrays[f"parsed_{kind}s"] = f"transform(array({', '.join(names)}), text -> {parsing.dirty_number('text', kind)})"
+        parser = f"text -> {parsing.dirty_number('text', kind)}"
+        arrays[f"parsed_{kind}s"] = f"transform(array({', '.join(names)}), {parser})"
         numbers |= {name: f"get(parsed_{kind}s, {position})" for position, name in enumerate(names)}
     if strict:
         numbers |= {name: parsing.within(numbers[name], *limits) for name, limits in FINANCIAL_RANGES.items()}

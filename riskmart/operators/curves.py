@@ -41,7 +41,8 @@ def bad_rate_by_mob(loans: DataFrame, started_before: date, dpd: int = DEFAULT_R
 def vintage_curves(loans: DataFrame, dpd: int = DEFAULT_RULE.dpd) -> DataFrame:
     """The same curve for each origination cohort. It is not cumulative. ``loans`` may be a stream."""
     started = loans.where("loan_start_date IS NOT NULL")
-    return _bad_rates(started.selectExpr("*", "trunc(loan_start_date, 'month') AS cohort_month"), ["cohort_month", "mob"], dpd)
+    cohorts = started.selectExpr("*", "trunc(loan_start_date, 'month') AS cohort_month")
+    return _bad_rates(cohorts, ["cohort_month", "mob"], dpd)
 
 
 def completed_loans(loans: DataFrame, started_before: date, dpd: int = DEFAULT_RULE.dpd) -> DataFrame:

@@ -15,7 +15,7 @@ BROADCAST_ROW_LIMIT = 100_000
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Ask for a sort-merge join, which spills, for rows that grow with the loan book.
 
-    Left alone, Spark would judge their size by compressed files, which understate it many times over.
+    Left alone, Spark would estimate their size from compressed files, which understate it many times over.
     """
     return rows.hint("merge")
 

@@ -63,7 +63,7 @@ def temporal_split(labelled: DataFrame, bounds: SplitBounds) -> DataFrame:
 
 
 def training_set(features: DataFrame, labels: DataFrame, run_date: date) -> DataFrame:
-    """Everything a run on ``run_date`` learns from and is judged on: features, ``label`` and ``split_name``."""
+    """Everything a run on ``run_date`` learns from and is graded on: features, ``label`` and ``split_name``."""
     labelled = labelled_loans(features, labels, run_date)
     return temporal_split(labelled, SplitBounds.for_run(run_date)).drop("usable_from")
 
@@ -100,7 +100,9 @@ def split_summary(labelled: DataFrame, run_dates: Sequence[date]) -> DataFrame:
         [asdict(SplitBounds.for_run(run_date)) | {"split_name": name} for run_date in run_dates for name in SPLITS],
         bounds | {"split_name": "string"},
     )
-    cohorts = labelled.groupBy("usable_from", "snapshot_date").agg(F.expr("count(1) AS n"), F.expr("sum(label) AS bads"))
+    cohorts = labelled.groupBy("usable_from", "snapshot_date").agg(
+        F.expr("count(1) AS n"), F.expr("sum(label) AS bads")
+    )
     seen = per_run(cohorts, run_dates).withColumnRenamed("run_date", "seen_on")
     in_split = F.expr(f"seen_on = run_date AND split_name = {_split_name('val_start', 'test_start')}")
     return (

@@ -27,7 +27,8 @@ class LateRows:
     def find(cls, delivered: Mapping[Source, DataFrame], received_from: date) -> "LateRows":
         """Count the rows received on or after a day. Only the two date columns are needed."""
         sources = {source.name: source for source in delivered}
-        new = {source.name: rows.where(f"received_on >= {literal(received_from)}") for source, rows in delivered.items()}
+        is_new = f"received_on >= {literal(received_from)}"
+        new = {source.name: rows.where(is_new) for source, rows in delivered.items()}
         found = per_table(new, "source", lambda rows: monthly_rows(landed(rows))).collect()
         return cls({(sources[row.source], row.snapshot_date): row.row_count for row in found})
 

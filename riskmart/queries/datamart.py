@@ -152,7 +152,8 @@ def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from what had arrived before the last run date, absorb the rest, and show what changed."""
     book = LoanBook(spark, data_dir)
     mart = book.mart()
-    early = {source: clean(source, book.bronze(source).where(f"received_on < {literal(RUN_DATE)}")) for source in SOURCES}
+    is_early = f"received_on < {literal(RUN_DATE)}"
+    early = {source: clean(source, book.bronze(source).where(is_early)) for source in SOURCES}
     late, _ = run_concurrently(
         spark,
         lambda: LateRows.find({source: book.raw(source) for source in SOURCES}, RUN_DATE),
@@ -164,7 +165,7 @@ def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     impact = local_table(
         spark,
-        [(month, late.rows_in(month), month in late.label_months, month in late.feature_months) for month in ALL_MONTHS],
+        [(each, late.rows_in(each), each in late.label_months, each in late.feature_months) for each in ALL_MONTHS],
         {"snapshot_date": "date", "new_rows": "bigint", "labels_rebuilt": "boolean", "features_rebuilt": "boolean"},
     )
     sizes = [f"{size}_{moment}" for size in ("labels", "features", "clicks_used") for moment in ("before", "after")]
@@ -195,7 +196,8 @@ def store_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rows of the label store, in an order that is the same on every run."""
-    return profiling.preview(LoanBook(spark, data_dir).labels(), ["loan_id", "snapshot_date", "customer_id", "label"], 20)
+    labels = LoanBook(spark, data_dir).labels()
+    return profiling.preview(labels, ["loan_id", "snapshot_date", "customer_id", "label"], 20)
 
 
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:

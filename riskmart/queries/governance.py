@@ -58,7 +58,8 @@ def champion_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's challenge held again, against the champion that the log names for the day before."""
     book = LoanBook(spark, data_dir)
-    labelled = checkpoint(book.labelled(run_date=None).selectExpr("snapshot_date", "usable_from", "label", *MODEL_INPUTS))
+    labelled = book.labelled(run_date=None)
+    labelled = checkpoint(labelled.selectExpr("snapshot_date", "usable_from", "label", *MODEL_INPUTS))
     decisions = hold_challenges(labelled, load_models(book.bank()), book.champions(), carry_forward=False)
     sizes = held_out_rows(labelled).groupBy("run_date").agg(F.expr("count(1) AS test_rows"))
     return (

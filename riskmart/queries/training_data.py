@@ -54,7 +54,8 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's caps, fill value and scaling, learned from the training split, saved and loaded again."""
     path = f"{scratch_folder(spark, 'preprocessor')}/statistics"
-    preprocessing.save_preprocessor(spark, preprocessing.fit_preprocessor(_train_rows(spark, data_dir), MODEL_INPUTS), path)
+    fitted = preprocessing.fit_preprocessor(_train_rows(spark, data_dir), MODEL_INPUTS)
+    preprocessing.save_preprocessor(spark, fitted, path)
     reloaded = preprocessing.load_preprocessor(spark, path)
     return local_table(spark, map(asdict, reloaded), preprocessing.PREPROCESSOR_COLUMNS)
 
@@ -77,7 +78,9 @@ def preprocessor_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocessor_refit_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled run's final preprocessing statistics. Values are counted once, then shared out to the runs."""
-    counted = melt(LoanBook(spark, data_dir).labelled(), NUMERIC_INPUTS, ["usable_from"])
-    counted = counted.groupBy("usable_from", "feature_no", "value").agg(F.expr("count(1) AS copies"))
-    fitted = preprocessing.exact_statistics(splits.per_run(counted, TRAINING_RUNS), ["run_date", "feature_no"], "copies")
-    return with_feature_names(fitted, NUMERIC_INPUTS).select("run_date", "feature", "n", "null_rows", *preprocessing.STATISTICS)
+    values = melt(LoanBook(spark, data_dir).labelled(), NUMERIC_INPUTS, ["usable_from"])
+    counted = values.groupBy("usable_from", "feature_no", "value").agg(F.expr("count(1) AS copies"))
+    by_run = splits.per_run(counted, TRAINING_RUNS)
+    fitted = preprocessing.exact_statistics(by_run, ["run_date", "feature_no"], "copies")
+    named = with_feature_names(fitted, NUMERIC_INPUTS)
+    return named.select("run_date", "feature", "n", "null_rows", *preprocessing.STATISTICS)

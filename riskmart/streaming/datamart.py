@@ -66,7 +66,8 @@ def track_vintages(mart: DataMart, ledger: DataFrame, every: str | None = None)
 
 def _add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     both = stored.selectExpr(*arrived.columns).unionByName(arrived)
-    return with_lookback_means(both.groupBy(*LOOKBACK_KEY).agg(*[F.expr(f"sum({name}) AS {name}") for name in LOOKBACK_TOTALS]))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in LOOKBACK_TOTALS]
+    return with_lookback_means(both.groupBy(*LOOKBACK_KEY).agg(*sums))
 
 
 def track_lookback(mart: DataMart, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -77,10 +78,16 @@ def track_lookback(mart: DataMart, clicks: DataFrame, every: str | None = None)
     """
     job, table = StreamJob(mart, "clickstream_lookback", every), lookback_table(mart)
     upsert = job.upserter(table, _add_totals)
-    return job.start(clean_clickstream(landed(clicks)), lambda batch, number: upsert(lookback_totals(batch), number), [table])
 
+    def add(batch: DataFrame, batch_no: int) -> None:
+        upsert(lookback_totals(batch), batch_no)
 
-def join_profiles(mart: DataMart, attributes: DataFrame, financials: DataFrame, every: str | None = None) -> StreamingQuery:
+    return job.start(clean_clickstream(landed(clicks)), add, [table])
+
+
+def join_profiles(
+    mart: DataMart, attributes: DataFrame, financials: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append a profile as soon as both of its halves have arrived. Personal identifiers never enter the state."""
     anonymous = clean_attributes(landed(attributes)).drop(*PERSONAL_IDENTIFIERS)
     profiles = anonymous.join(clean_financials(landed(financials)), APPLICATION_KEY)

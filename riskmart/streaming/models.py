@@ -48,7 +48,9 @@ def score_originations(mart: DataMart, ledger: DataFrame, every: str | None = No
     return StreamJob(mart, "scoring", every).start(new_loans, score, [mart.predictions])
 
 
-def track_score_drift(mart: DataMart, monitor: DriftMonitor, scores: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_score_drift(
+    mart: DataMart, monitor: DriftMonitor, scores: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each month's score drift current. The state is twelve counters per month.
 
     Baselines and monitored months are fixed when the stream starts, so start it again after a month's

@@ -11,9 +11,11 @@ from riskmart.sources.schemas import SOURCES
 
 # Deliberately corrupted cells.
 AWKWARD_TEXT = (
-    None, "", " ", "0", "-0", "+6", "6.", ".5", "-.5", " 12 ", "\t7", "7\n", "1e3", "1d", "Infinity", "0x1F", "٣",
-    "99999999999", "-2147483648", "2147483648", "__1__", "___", "____", "a,b", '"', '""', 'say "hi", twice', "\\",
-    'back\\"slash', "two\nlines", "cr\rlf\r\nend", "#note", "null", "😀 ünï", "2023-02-30", "2024-02-29", "A, and B and C,",
+    *(None, "", " ", "null", "#note", "__1__", "___", "____"),
+    *("0", "-0", "+6", "6.", ".5", "-.5", " 12 ", "\t7", "7\n", "1e3", "1d", "Infinity", "0x1F", "٣"),
+    *("99999999999", "-2147483648", "2147483648", "2023-02-30", "2024-02-29"),
+    *("a,b", "A, and B and C,", '"', '""', 'say "hi", twice', "\\", 'back\\"slash'),
+    *("two\nlines", "cr\rlf\r\nend", "😀 ünï"),
 )
 AWKWARD_MONTHS = ("2023-13-01", "2023-00-01", "2023-05-15", "2023-5-01", "2023-05-01 ", "2023-05-01\n", "", None)
 MONTHS_OUTSIDE_PERIOD = ("2022-12-01", "2025-01-01")

@@ -9,6 +9,7 @@ from riskmart.functions.literals import literal
 from riskmart.operators import cleaning
 from riskmart.operators.labels import LabelRule, label_store
 from riskmart.sources.schemas import ATTRIBUTES, FINANCIALS, LOANS
+from tests.awkward_book import AWKWARD_MONTHS
 from tests.builders import delivered, table
 
 
@@ -45,7 +46,7 @@ def test_literals_keep_their_value(spark):
 
 
 def test_every_row_either_lands_or_is_left_behind(spark):
-    months = ["2024-01-01", "1999-12-01", "2024-13-01", "2024-01-02", "01/01/2024", "2024-01-01\n", "0000-01-01", "", None]
+    months = ["2024-01-01", "1999-12-01", "01/01/2024", "0000-01-01", *AWKWARD_MONTHS]
     raw = delivered(spark, ATTRIBUTES, [{"snapshot_date": text} for text in months])
     assert [row.snapshot_date for row in cleaning.landed(raw).collect()] == [date(2024, 1, 1), date(1999, 12, 1)]
     assert cleaning.unlanded(raw).count() == len(months) - 2
@@ -70,7 +71,7 @@ ARREARS = [
 
 def test_arrears_become_days_past_due_and_labels(spark):
     rows = [
-        {"loan_id": f"{number:02}", "installment_num": "6.0", "snapshot_date": seen, "due_amt": due, "overdue_amt": owed}
+        dict(loan_id=f"{number:02}", installment_num="6.0", snapshot_date=seen, due_amt=due, overdue_amt=owed)
         for number, (seen, due, owed, *_) in enumerate(ARREARS)
     ]
     loans = cleaning.clean_loans(cleaning.landed(delivered(spark, LOANS, rows).repartition(1))).orderBy("loan_id")

@@ -40,7 +40,8 @@ def worth(tree, row, known, node_no=0):
         return node.leaf_value
     if node.feature in known:
         return worth(tree, row, known, node.left_no if row[node.feature] < node.threshold else node.right_no)
-    return sum(tree[child].cover * worth(tree, row, known, child) for child in (node.left_no, node.right_no)) / node.cover
+    children = (node.left_no, node.right_no)
+    return sum(tree[child].cover * worth(tree, row, known, child) for child in children) / node.cover
 
 
 def test_shapley_values_equal_the_mean_gain_over_all_orders(spark):

@@ -34,7 +34,8 @@ def test_a_retry_replaces_only_its_own_decision_and_withdraws_no_promotion(spark
     february = data_files(f"{mart.decisions.table.path}/run_date=2024-02-01")
     for _ in range(2):
         mart.decisions.record(lines(spark, (1, month(1), "first", True), (3, month(1), "first", False)))
-    assert mart.decisions.timeline().select("decision_no", "promoted", "attempts").collect() == [(1, False, 2), (2, False, 1)]
+    timeline = mart.decisions.timeline().select("decision_no", "promoted", "attempts")
+    assert timeline.collect() == [(1, False, 2), (2, False, 1)]
     assert data_files(f"{mart.decisions.table.path}/run_date=2024-02-01") == february
     assert mart.champions().latest().model_version == "first"
 
@@ -49,7 +50,9 @@ def test_a_month_keeps_the_champion_of_its_first_day(spark):
     assert Champions({}).assign(months).collect() == []
 
 
-@pytest.mark.parametrize(("auc", "champion_auc", "promoted"), [(0.81, 0.8, False), (0.83, 0.8, True), (0.99, None, False)])
+@pytest.mark.parametrize(
+    ("auc", "champion_auc", "promoted"), [(0.81, 0.8, False), (0.83, 0.8, True), (0.99, None, False)]
+)
 def test_a_challenger_must_lead_by_the_margin(auc, champion_auc, promoted):
     challenger = one_input_model("new", month(2), auc_test=auc)
     assert decide(challenger, one_input_model("old", month(1)), champion_auc).promoted is promoted
@@ -60,7 +63,11 @@ def test_each_challenger_meets_the_winner_so_far(spark):
     on_time = [(month(start), month(start + 6), label, 30 + label) for start in (2, 3) for label in (0, 1)]
     labelled_too_late = [(month(3), month(10), 1, 0)]
     labelled = table(spark, "snapshot_date date, usable_from date, label int, age int", on_time + labelled_too_late)
-    models = [one_input_model("inverted", month(7), -1.0), one_input_model("right", month(8)), one_input_model("next", month(9))]
+    models = [
+        one_input_model("inverted", month(7), coefficient=-1.0),
+        one_input_model("right", month(8)),
+        one_input_model("next", month(9)),
+    ]
     decisions = hold_challenges(labelled, models, Champions({}))
     assert [(each.champion_before, each.champion_test_auc, each.promoted) for each in decisions] == [
         (None, None, True),
@@ -86,7 +93,8 @@ def test_ambiguous_loans_are_quarantined_until_they_are_fixed(mart, serving):
     serving(("early", 1), ("a", 2), ("a", 3), ("b", 3), ("b", 3), (None, 3))
     score_months(mart)
     assert sorted(mart.predictions.read().select("loan_id", "score").collect()) == [("a", 0.5), ("a", 0.5)]
-    assert sorted(row.problem for row in mart.quarantine.read().collect()) == ["missing loan_id", *["repeated loan_id"] * 2]
+    problems = dict(mart.quarantine.read().groupBy("problem").count().collect())
+    assert problems == {"missing loan_id": 1, "repeated loan_id": 2}
 
     serving(("b", 3))
     score_months(mart, [month(3)])

@@ -49,7 +49,8 @@ def test_single_months_continue_the_stored_series_and_stale_alerts_go(spark, mar
     for number in (6, 7, 8, 9):
         monitor_performance(mart, [month(number)])
     one_by_one = contents(mart.performance.read())
-    assert [row.status for row in mart.performance.read().orderBy("snapshot_date").collect()] == ["watch", "act", "watch"]
+    statuses = [row.status for row in mart.performance.read().orderBy("snapshot_date").collect()]
+    assert statuses == ["watch", "act", "watch"]
     monitor_performance(mart)
     assert contents(mart.performance.read()) == one_by_one
     assert list_alerts(mart).select("snapshot_date", "alert_kind").collect() == [(month(8), "performance")]
@@ -74,11 +75,13 @@ def test_losing_clickstream_raises_a_coverage_alert_and_no_input_drift(spark):
     labels = table(spark, "loan_id string, label int, snapshot_date date", [("1", 0, month(7))])
     champions = Champions({month(7): one_input_model("live", month(7))})
     drift = DriftMonitor.of(local_table(spark, loans, FEATURE_COLUMNS), labels, champions)
-    measures = measure_stability(drift, table(spark, "snapshot_date date, score double", [(month(7), 0.5), (month(9), 0.5)]))
+    scores = table(spark, "snapshot_date date, score double", [(month(7), 0.5), (month(9), 0.5)])
+    measures = measure_stability(drift, scores)
 
     stability = stability_table(measures)
     assert dict(stability.groupBy("snapshot_date").count().collect()) == {month(7): 56, month(8): 35}
-    assert metric_series(stability, "max_feature_psi").select("metric_value", "status").collect() == [(0, "ok"), (0, "act")]
+    overall = metric_series(stability, "max_feature_psi").select("metric_value", "status")
+    assert overall.collect() == [(0, "ok"), (0, "act")]
     (alert,) = stability_alerts(measures).collect()
     assert (alert.score_psi, alert.top_features, alert.score_act, alert.coverage_act) == (None, [], False, True)
 
@@ -86,6 +89,6 @@ def test_losing_clickstream_raises_a_coverage_alert_and_no_input_drift(spark):
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Europe/Berlin"])
 def test_the_first_switch_is_placed_halfway_in_any_time_zone(spark, configure, zone):
     configure("spark.sql.session.timeZone", zone)
-    changing = table(spark, "day date, version string", [(month(1), "a"), (month(3), "a"), (month(4), "b"), (month(5), "a")])
+    changing = table(spark, "day date, version string", zip(map(month, (1, 3, 4, 5)), "aaba", strict=True))
     switches = first_switches({"changing": changing, "steady": changing.where("version = 'a'")})
     assert switches.selectExpr("timeline", "string(midpoint)").collect() == [("changing", "2024-03-16 12:00:00")]

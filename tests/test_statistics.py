@@ -86,7 +86,8 @@ def test_sketched_auc_stays_within_its_bound(spark):
         "CASE kind WHEN 1 THEN 0.5 + risk * 1e-9 WHEN 2 THEN floor(risk) ELSE risk END AS score",
     )
     exact = accuracy.separation(rows, ["kind"]).orderBy("kind").collect()
-    for wanted, found in zip(exact, accuracy.sketched_separation(rows, ["kind"]).orderBy("kind").collect(), strict=True):
+    sketched = accuracy.sketched_separation(rows, ["kind"]).orderBy("kind").collect()
+    for wanted, found in zip(exact, sketched, strict=True):
         assert (found.n, found.bads) == (wanted.n, wanted.bads)
         assert (found.auc, found.ks) == pytest.approx((wanted.auc, wanted.ks), abs=0.002)
 

@@ -76,7 +76,7 @@ def test_appending_a_batch_again_does_not_double_it(spark, stored):
 
 
 def test_csv_keeps_any_text(spark, tmp_path):
-    texts = [*AWKWARD_TEXT, "x" * 50_000, "\r", "\n", "\r\n", " \"a\" ", "﻿mark", "nul\0byte", "\0", "first"]
+    texts = [*AWKWARD_TEXT, "x" * 50_000, "\r", "\n", "\r\n", " \"a\" ", "\ufeffmark", "nul\0byte", "\0", "first"]
     rows = [(first, second) for first in texts for second in (first, None)]
     write_csv(table(spark, "first string, second string", rows), str(tmp_path))
     back = read_csv(spark, str(tmp_path), {"first": "string", "second": "string"}).collect()

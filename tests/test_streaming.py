@@ -97,7 +97,7 @@ def test_deliveries_and_restarts_do_not_change_the_result(job, final_tables, boo
 @pytest.mark.parametrize(
     ("job", "write"), [(label_store, "append_batch"), (vintage_curves, "replace"), (clickstream_lookback, "replace")]
 )
-def test_a_crash_in_the_middle_of_a_write_loses_and_doubles_nothing(job, write, spark, book, book_dir, tmp_path, monkeypatch):
+def test_a_crash_during_a_write_loses_and_doubles_nothing(job, write, spark, book, book_dir, tmp_path, monkeypatch):
     deliver(book_dir, tmp_path, 0)
     start, read = job(book, LoanBook(spark, str(tmp_path)))
     start().awaitTermination()
@@ -119,7 +119,7 @@ def test_a_late_csv_delivery_adds_to_its_month(spark, mart, tmp_path):
     folder = Path(extract_path(str(tmp_path), ATTRIBUTES))
     folder.mkdir()
     # Made-up customers.
-    deliveries = ['a,"Two\nLines",,,,2024-01-01,2024-01-02', "a, Late ,,,,2024-01-01,2024-05-02\nb,,,,,never,2024-05-02"]
+    deliveries = ['a,"Two\nLines",,,,2024-01-01,2024-01-02', "a, Late ,,,,2024-01-01,2024-05-02\nb,,,,,?,2024-05-02"]
     for number, rows in enumerate(deliveries):
         (folder / f"{number}.csv").write_text(f"{','.join(ATTRIBUTES.raw_columns)}\n{rows}\n")
         datamart.land_deliveries(mart, ATTRIBUTES, stream_extract(spark, str(tmp_path), ATTRIBUTES)).awaitTermination()
