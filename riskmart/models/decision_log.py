@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.windows import over
 from riskmart.models.promotion import Decision
-from riskmart.operators.joins import stack
+from riskmart.operators.unions import stack
 from riskmart.sources.local import local_table
 from riskmart.sources.monthly_table import MonthlyTable
 from riskmart.sources.schemas import PROMOTION_LOG

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from riskmart.functions.status import status_above
 from riskmart.functions.windows import over, previous_month
 from riskmart.operators.accuracy import separation
-from riskmart.operators.joins import join_splitting_hot_keys, stack
+from riskmart.operators.joins import join_splitting_hot_keys
 from riskmart.operators.labels import LABEL_LAG
+from riskmart.operators.unions import stack
 from riskmart.scratch import checkpoint
 
 # How far a cohort's AUC may fall short of the model's test AUC, and by what fraction of last month's.
@@ -51,9 +52,9 @@ def scored_outcomes(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return paired.select("loan_id", "scored_month", "label_month", "model_version", "score", "label")
 
 
-def matured_cohort(scores: DataFrame, labels: DataFrame, lag: int = LABEL_LAG) -> DataFrame:
-    """Each label beside the scores issued for its loan exactly ``lag`` months earlier. Both may be streams."""
-    due = scores.selectExpr(
+def scores_by_due_month(scores: DataFrame, lag: int = LABEL_LAG) -> DataFrame:
+    """Scores dated by the month in which their loans' labels are due; ``cohort_month`` is when they were issued."""
+    return scores.selectExpr(
         "loan_id",
         f"add_months(snapshot_date, {lag}) AS snapshot_date",
         "snapshot_date AS cohort_month",
@@ -61,8 +62,17 @@ def matured_cohort(scores: DataFrame, labels: DataFrame, lag: int = LABEL_LAG) -
         "model_version",
         "score",
     )
+
+
+def with_labels(due_scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pair ``scores_by_due_month`` with the labels of that month. Repeats on either side multiply."""
     key = ["loan_id", "snapshot_date"]
-    return join_splitting_hot_keys(due, labels.select(*key, "label"), key)
+    return join_splitting_hot_keys(due_scores, labels.select(*key, "label"), key)
+
+
+def matured_cohort(scores: DataFrame, labels: DataFrame, lag: int = LABEL_LAG) -> DataFrame:
+    """Each label beside the scores issued for its loan exactly ``lag`` months earlier."""
+    return with_labels(scores_by_due_month(scores, lag), labels)
 
 
 def with_occupation(pairs: DataFrame, attributes: DataFrame) -> DataFrame:

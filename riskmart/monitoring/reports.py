@@ -9,8 +9,7 @@ from riskmart.functions.windows import over
 from riskmart.models.bank import choice_summary
 from riskmart.monitoring.performance import main_versions
 from riskmart.monitoring.stability import monthly_overview
-from riskmart.operators.joins import stack
-from riskmart.operators.profiling import per_table
+from riskmart.operators.unions import per_table, stack
 
 
 def _midpoint(first: str, last: str) -> str:

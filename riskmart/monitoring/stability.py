@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskmart.concurrency import map_concurrently
 from riskmart.functions.status import PSI_ACT, worst_status
 from riskmart.monitoring.drift import DriftMonitor
-from riskmart.operators.joins import stack
+from riskmart.operators.unions import stack
 from riskmart.scratch import checkpoint
 
 # Names in the feature column for the rows that are not about one input.

@@ -29,7 +29,7 @@ def with_deciles(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def calibration_table(outcomes: DataFrame) -> DataFrame:
     """Rows, mean score and mean label per exact score decile, and overall under a null decile."""
     histogram = Histogram.of(outcomes, [], "score", {"n": "1", "bads": "label"})
-    edges = _decile_edges(histogram).first().edges or []
+    edges = [edge for row in _decile_edges(histogram).collect() for edge in row.edges]
     return (
         histogram.cells.selectExpr("*", _decile(literal(edges), "value"))
         .rollup("decile")

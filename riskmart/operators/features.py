@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from riskmart.functions import encoding
 from riskmart.functions.literals import aliased
 from riskmart.months import Months, in_months
-from riskmart.operators.joins import join_splitting_hot_keys, never_broadcast, stack
+from riskmart.operators.joins import join_splitting_hot_keys, never_broadcast
 from riskmart.operators.labels import loans_at_mob
 from riskmart.operators.lookback import LOOKBACK_MONTHS, lookback_means
+from riskmart.operators.unions import stack
 from riskmart.sources.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FINANCIALS, LOANS, Source
 
 APPLICATION_KEY = ["customer_id", "snapshot_date"]

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.literals import literal
 from riskmart.functions.windows import over, running
-from riskmart.operators.joins import stack
+from riskmart.operators.joins import as_lookup
+from riskmart.operators.unions import stack
 from riskmart.scratch import checkpoint
 
 # An approximate quantile's rank is off by at most the number of values divided by this.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4000
 
 
 @dataclass(frozen=True)
@@ -50,23 +51,17 @@ class Histogram:
         Each slice is opened by an extra row that carries the total of the slices before it. Its null value
         sorts first, so a plain running sum picks it up and no join is needed.
         """
-        present = self.cells.where("value IS NOT NULL")
-        subtotals = present.groupBy(*self.by, "slice").agg(*[F.expr(f"sum({c}) AS {c}") for c in self.counts])
-        openings = subtotals.selectExpr(
-            *self.by,
-            "slice",
-            *[f"sum({c}) {running(self.by, 'slice')} - {c} AS {c}" for c in self.counts],
-            *[f"sum({c}) {over(self.by)} AS {c}_total" for c in self.counts],
+        openings = self._slices().selectExpr(
+            *self.by, "slice", *[f"{c}_below AS {c}" for c in self.counts], *[f"{c}_total" for c in self.counts]
         )
-        in_slice = running([*self.by, "slice"], "value NULLS FIRST")
         return (
-            stack([present, openings])
+            stack([self._present(), openings])
             .selectExpr(
                 *self.by,
                 "value",
                 *self.counts,
-                *[f"sum({c}) {in_slice} - {c} AS {c}_below" for c in self.counts],
-                *[f"max({c}_total) {in_slice} AS {c}_total" for c in self.counts],
+                *[f"sum({c}) {self._within_slice} - {c} AS {c}_below" for c in self.counts],
+                *[f"max({c}_total) {self._within_slice} AS {c}_total" for c in self.counts],
             )
             .where("value IS NOT NULL")
         )
@@ -74,20 +69,50 @@ class Histogram:
     def quantiles(self, points: Sequence[Fraction]) -> DataFrame:
         """Per group with values: the exact ``quantiles`` at ``points``, and ``distinct_values``.
 
-        A quantile is interpolated linearly at zero-based position p * (n - 1). The position is worked out
-        in whole numbers, so a quantile that falls on a row is exactly that row's value.
+        A quantile is interpolated linearly at zero-based position p * (n - 1). The position is worked out in
+        whole numbers, so a quantile that falls on a row is exactly that row's value. Only the few slices that
+        hold such a position are shuffled and sorted.
         """
-        interpolated = []
-        for point in points:
-            position = f"{point.numerator} * (n_total - 1)"
-            lower = f"max(IF(n_below <= {position} div {point.denominator}, value, NULL))"
-            upper = f"max(IF(n_below <= {position} div {point.denominator} + 1, value, NULL))"
-            weight = f"({point.numerator} * (max(n_total) - 1) % {point.denominator} / {point.denominator})"
-            interpolated.append(f"{lower} + ({upper} - {lower}) * {weight}")
-        return (
-            self.ranked()
-            .groupBy(*self.by)
-            .agg(F.expr(f"array({', '.join(interpolated)}) AS quantiles"), F.expr("count(1) AS distinct_values"))
+        positions = [f"{point.numerator} * (n_total - 1) div {point.denominator}" for point in points]
+        is_needed = " OR ".join(f"{position} BETWEEN n_below - 1 AND n_below + n - 1" for position in positions)
+        part = f"struct({', '.join([*self.by, 'slice'])}) AS part"
+        slices = self._slices().where(is_needed).selectExpr(part, "n_below AS opening", "n_total", "distinct_values")
+        neighbours = (
+            self._present()
+            .selectExpr("*", part)
+            .join(as_lookup(slices), "part")
+            .selectExpr("*", f"opening + sum(n) {self._within_slice} - n AS n_below")
+            .where(is_needed)
+            .groupBy(*self.by, "n_total", "distinct_values")
+            .agg(F.expr("collect_list(struct(n_below, value)) AS cells"))
+        )
+
+        def value_at(position: str) -> str:
+            return f"array_max(filter(cells, cell -> cell.n_below <= {position})).value"
+
+        interpolated = [
+            f"{value_at(position)} + ({value_at(position + ' + 1')} - {value_at(position)})"
+            f" * ({point.numerator} * (n_total - 1) % {point.denominator} / {point.denominator})"
+            for point, position in zip(points, positions, strict=True)
+        ]
+        return neighbours.selectExpr(*self.by, f"array({', '.join(interpolated)}) AS quantiles", "distinct_values")
+
+    @property
+    def _within_slice(self) -> str:
+        return running([*self.by, "slice"], "value NULLS FIRST")
+
+    def _present(self) -> DataFrame:
+        return self.cells.where("value IS NOT NULL")
+
+    def _slices(self) -> DataFrame:
+        """Each group's slices with their counts, those below and the totals. Windows here have a row per slice."""
+        sums = [F.expr(f"sum({c}) AS {c}") for c in self.counts]
+        subtotals = self._present().groupBy(*self.by, "slice").agg(*sums, F.expr("count(1) AS cell_count"))
+        return subtotals.selectExpr(
+            "*",
+            *[f"sum({c}) {running(self.by, 'slice')} - {c} AS {c}_below" for c in self.counts],
+            *[f"sum({c}) {over(self.by)} AS {c}_total" for c in self.counts],
+            f"sum(cell_count) {over(self.by)} AS distinct_values",
         )
 
 

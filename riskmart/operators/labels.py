@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskmart.functions.arrears import past_due_flag
 
@@ -50,3 +51,10 @@ def label_store(loans: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
         f"'{rule.name}' AS label_def",
         "snapshot_date",
     )
+
+
+def default_rates(labels: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
+    """Labels, bad labels and their ratio by the month in which the loans started."""
+    return labels.groupBy(F.expr(f"add_months(snapshot_date, -{rule.mob}) AS cohort_month")).agg(
+        F.expr("count(1) AS n"), F.expr("sum(label) AS bads"), F.expr("avg(label) AS bad_rate")
+    )

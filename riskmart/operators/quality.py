@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskmart.functions import parsing
 from riskmart.functions.literals import literal, quoted
 from riskmart.operators import cleaning
-from riskmart.operators.joins import stack
+from riskmart.operators.unions import stack
 
 _FATES = ("missing_rows", "placeholder_rows", "unreadable_rows", "out_of_range_rows", "kept_rows")
 _MISSING, _PLACEHOLDER, _UNREADABLE, _OUT_OF_RANGE, _KEPT = range(len(_FATES))

@@ -11,7 +11,8 @@ from riskmart.functions.literals import literal
 from riskmart.months import shift_months
 from riskmart.operators.cleaning import landed
 from riskmart.operators.lookback import LOOKBACK_MONTHS
-from riskmart.operators.profiling import monthly_rows, per_table
+from riskmart.operators.profiling import monthly_rows
+from riskmart.operators.unions import per_table
 from riskmart.plans.datamart import build_bronze, build_features, build_labels, build_silver
 from riskmart.plans.mart import DataMart
 from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Source

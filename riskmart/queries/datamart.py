@@ -9,10 +9,10 @@ from riskmart.concurrency import map_concurrently, run_concurrently
 from riskmart.functions.literals import literal
 from riskmart.months import month_range, month_spine
 from riskmart.operators import profiling
-from riskmart.operators.cleaning import clean, unlanded
-from riskmart.operators.joins import stack
+from riskmart.operators.cleaning import clean, clean_financials, unlanded
 from riskmart.operators.labels import LabelRule
 from riskmart.operators.lookback import lookback_means
+from riskmart.operators.unions import per_table, stack
 from riskmart.plans import datamart
 from riskmart.plans.mart import DataMart
 from riskmart.plans.restatement import LateRows, restate_gold
@@ -30,7 +30,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = read_extracts(spark, book.export_extracts())
     datamart.build_bronze(mart, delivered)
     accounted = {source.name: stack([mart.bronze[source].read(), unlanded(delivered[source])]) for source in SOURCES}
-    return profiling.per_table(accounted, "source_table", profiling.monthly_text_volume)
+    return per_table(accounted, "source_table", profiling.monthly_text_volume)
 
 
 def _stored_silver(book: LoanBook, source: Source) -> DataFrame:
@@ -55,6 +55,11 @@ def silver_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_silver(LoanBook(spark, data_dir), FINANCIALS)
 
 
+def lenient_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit profiles typed but not range-checked, for looking at the outliers that silver blanks."""
+    return clean_financials(LoanBook(spark, data_dir).bronze(FINANCIALS), strict=False)
+
+
 def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty clickstream measures as whole numbers."""
     return _stored_silver(LoanBook(spark, data_dir), CLICKSTREAM)
@@ -188,10 +193,10 @@ def store_scans(spark: SparkSession, data_dir: str) -> DataFrame:
             "asof": table.read_up_to(month),
             "lookback": table.read_lookback(month, 3),
         }
-        return profiling.per_table(reads, "scan_kind", lambda rows: rows.select("snapshot_date", "customer_id"))
+        return per_table(reads, "scan_kind", lambda rows: rows.select("snapshot_date", "customer_id"))
 
     scanned = {f"silver_{source.subject}": scans(source) for source in sources}
-    return profiling.per_table(scanned, "table_name", lambda rows: profiling.monthly_customers(rows, ["scan_kind"]))
+    return per_table(scanned, "table_name", lambda rows: profiling.monthly_customers(rows, ["scan_kind"]))
 
 
 def store_preview(spark: SparkSession, data_dir: str) -> DataFrame:

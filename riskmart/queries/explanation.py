@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.models.explanation import Explanation, strongest_inputs
 from riskmart.models.model import BOOSTED, LOGISTIC, CreditModel, load_models
-from riskmart.operators.joins import stack
+from riskmart.operators.unions import stack
 from riskmart.plans.explanation import explained_population, publish_importance
 from riskmart.queries.book import FIRST_TRAINING, LoanBook
 

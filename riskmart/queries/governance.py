@@ -11,17 +11,27 @@ from riskmart.models.promotion import backtest, decision_table, hold_challenges
 from riskmart.months import months_in
 from riskmart.operators.labels import loans_at_mob
 from riskmart.operators.training_set import held_out_rows, split_summary
+from riskmart.plans.mart import DataMart
 from riskmart.plans.scoring import score_months
 from riskmart.queries.book import LoanBook
 from riskmart.scratch import checkpoint
 from riskmart.sources.schemas import LOANS
 
 
+def _scored_mart(book: LoanBook) -> DataMart:
+    mart = book.mart("features", "bank", "decisions")
+    score_months(mart)
+    return mart
+
+
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new loan's default probability under its month's champion; ambiguous loan ids are set aside."""
-    mart = LoanBook(spark, data_dir).mart("features", "bank", "decisions")
-    score_months(mart)
-    return mart.predictions.read()
+    return _scored_mart(LoanBook(spark, data_dir)).predictions.read()
+
+
+def scoring_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows that batch scoring set aside, each with the problem that has to be fixed at the source."""
+    return _scored_mart(LoanBook(spark, data_dir)).quarantine.read()
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators import curves
+from riskmart.operators.labels import default_rates
 from riskmart.queries.book import LoanBook
 from riskmart.sources.schemas import LOANS
 
@@ -12,6 +13,11 @@ from riskmart.sources.schemas import LOANS
 COMPLETED_BEFORE = date(2024, 1, 1)
 
 
+def default_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new loans that was bad at month 6, including loans that lack a profile."""
+    return default_rates(LoanBook(spark, data_dir).labels())
+
+
 def bad_rate_by_mob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delinquency curve of completed loans; where it flattens is a good month on book for the label."""
     return curves.bad_rate_by_mob(LoanBook(spark, data_dir).silver(LOANS), COMPLETED_BEFORE)

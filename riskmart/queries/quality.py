@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators import profiling, quality
 from riskmart.operators.features import APPLICATION_KEY, join_coverage
+from riskmart.operators.unions import per_table
 from riskmart.queries.book import LoanBook
 from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES
 
@@ -12,7 +13,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's size, repeats, months, customers and heaviest customer."""
     book = LoanBook(spark, data_dir)
     delivered = {source.name: book.raw(source) for source in SOURCES}
-    return profiling.per_table(delivered, "source_table", profiling.source_profile)
+    return per_table(delivered, "source_table", profiling.source_profile)
 
 
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold_feature_store": quality.key_checks(book.features(), ["loan_id"]),
         "issued_scores": quality.key_checks(book.scores(), loan_month),
     }
-    return profiling.per_table(checked, "table_name")
+    return per_table(checked, "table_name")
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

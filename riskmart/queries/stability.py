@@ -74,6 +74,11 @@ def stability_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.stability.read()
 
 
+def stability_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall stability status and the largest input drift, month by month, with the model behind them."""
+    return stability.metric_series(stability_monitor(spark, data_dir), stability.OVERALL)
+
+
 def stability_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months whose drift demands action, with their causes and worst inputs."""
     book = LoanBook(spark, data_dir)

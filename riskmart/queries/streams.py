@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart.concurrency import map_concurrently
 from riskmart.operators import profiling
 from riskmart.operators.lookback import LOOKBACK_COLUMNS
+from riskmart.operators.unions import per_table
 from riskmart.queries.book import LoanBook
 from riskmart.queries.stability import drift_monitor
 from riskmart.sources.csv_files import stream_extract
@@ -20,7 +21,7 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = {source: stream_extract(spark, extracts, source) for source in SOURCES}
     await_streams([datamart.land_deliveries(mart, source, rows) for source, rows in delivered.items()])
     bronze = {source.name: mart.bronze[source].read() for source in SOURCES}
-    return profiling.per_table(bronze, "source_table", profiling.monthly_arrivals)
+    return per_table(bronze, "source_table", profiling.monthly_arrivals)
 
 
 def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:

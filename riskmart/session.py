@@ -9,11 +9,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and stages with fifty columns easily generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams accept rows however late they are, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keep a sketch per input and model in memory, instead of sorting all values once there are 128 sketches.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "256",
 }
 STARTUP_SETTINGS = {
     # Free a checkpoint's files once no DataFrame refers to it.

@@ -61,7 +61,7 @@ class MonthlyTable:
         another monthly table and so are already grouped by month.
         """
         folder = Folder(self.spark, self.path)
-        requested = [f"{self.month_column}={month.isoformat()}" for month in months or ()]
+        requested = [self._folder_of(month) for month in months or ()]
         stored = set(folder.names()) if requested else set()
         old_files = {name: folder.any_data_file(name) for name in requested if name in stored}
 
@@ -79,6 +79,14 @@ class MonthlyTable:
         batch = self._grouped(rows.selectExpr(*self.columns)).withColumn("batch_no", F.lit(batch_no))
         self._writer(batch).partitionBy(self.month_column, "batch_no").save(self.path)
 
+    def months_of_batch(self, batch_no: int) -> list[date]:
+        """The months that an appended batch added rows to."""
+        folder = Folder(self.spark, self.path)
+        return [each for each in self.stored_months() if folder.holds(f"{self._folder_of(each)}/batch_no={batch_no}")]
+
+    def _folder_of(self, month: date) -> str:
+        return f"{self.month_column}={month.isoformat()}"
+
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Bring each month's rows together for few, even files; Spark splits a large month over many tasks."""
         return rows.hint("rebalance", self.month_column)

@@ -1,5 +1,8 @@
 """Streams that keep the data tables current. Each takes streams of rows as they were delivered."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskmart.concurrency import run_concurrently
 from riskmart.operators.cleaning import clean_attributes, clean_clickstream, clean_financials, clean_loans, landed
 from riskmart.operators.curves import VINTAGE_COLUMNS, vintage_curves
-from riskmart.operators.features import APPLICATION_KEY, PERSONAL_IDENTIFIERS, PROFILE_COLUMNS
+from riskmart.operators.features import PERSONAL_IDENTIFIERS, PROFILE_COLUMNS, applicant_profiles
 from riskmart.operators.labels import DEFAULT_RULE, LabelRule, label_store
 from riskmart.operators.lookback import (
     LOOKBACK_COLUMNS,
@@ -16,6 +19,7 @@ from riskmart.operators.lookback import (
     lookback_totals,
     with_lookback_means,
 )
+from riskmart.operators.unions import stack
 from riskmart.plans.mart import DataMart
 from riskmart.sources.monthly_table import MonthlyTable
 from riskmart.sources.schemas import LOANS, Source
@@ -88,7 +92,17 @@ def track_lookback(mart: DataMart, clicks: DataFrame, every: str | None = None)
 def join_profiles(
     mart: DataMart, attributes: DataFrame, financials: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append a profile as soon as both of its halves have arrived. Personal identifiers never enter the state."""
-    anonymous = clean_attributes(landed(attributes)).drop(*PERSONAL_IDENTIFIERS)
-    profiles = anonymous.join(clean_financials(landed(financials)), APPLICATION_KEY)
-    return StreamJob(mart, "applicant_profiles", every).append(profiles, profile_table(mart))
+    """Append a profile as soon as both of its halves have arrived. Personal identifiers are never stored."""
+    table = profile_table(mart)
+
+    def pair_up(halves: Mapping[str, DataFrame], _: Sequence[date], batch_no: int) -> None:
+        new, old = f"batch_no = {batch_no}", f"batch_no < {batch_no}"
+        stated, credit = halves["attributes"], halves["financials"]
+        completed = [(stated.where(new), credit), (stated.where(old), credit.where(new))]
+        table.append_batch(stack(applicant_profiles(*pair).drop("batch_no") for pair in completed), batch_no)
+
+    feeds = {
+        "attributes": clean_attributes(landed(attributes)).drop(*PERSONAL_IDENTIFIERS),
+        "financials": clean_financials(landed(financials)),
+    }
+    return StreamJob(mart, "applicant_profiles", every).gather(feeds, pair_up, [table])

@@ -1,12 +1,14 @@
 """Streams that score loans and watch the scores."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmart.functions.literals import literal
 from riskmart.monitoring.drift import SCORE_DRIFT_COLUMNS, DriftMonitor, score_drift_from_counts
-from riskmart.monitoring.performance import GRADE_COLUMNS, escalate, grade_cohorts, matured_cohort
+from riskmart.monitoring.performance import GRADE_COLUMNS, escalate, grade_cohorts, scores_by_due_month, with_labels
 from riskmart.months import months_in
 from riskmart.operators.cleaning import clean_loans, landed
 from riskmart.operators.features import feature_store
@@ -19,14 +21,6 @@ from riskmart.sources.monthly_table import MonthlyTable
 from riskmart.sources.schemas import LOANS
 from riskmart.streaming.sinks import StreamJob, replacing_by
 
-_OUTCOME_KEY = {
-    "snapshot_date": "date",
-    "cohort_month": "date",
-    "model_version": "string",
-    "score": "double",
-    "label": "int",
-}
-
 
 def score_drift_table(mart: DataMart) -> MonthlyTable:
     return mart.table("monitoring/score_drift", SCORE_DRIFT_COLUMNS)
@@ -69,19 +63,18 @@ def track_score_drift(
 def track_performance(mart: DataMart, ledger: DataFrame, scores: DataFrame, every: str | None = None) -> StreamingQuery:
     """Pair labels with earlier scores, whichever comes first, and keep performance and its alerts current.
 
-    An exact AUC can't be updated from counters, so the pairs are kept, counted per score. A batch regrades
-    only the months that it adds pairs to, and escalation is then redone from the first of those on.
+    An exact AUC can't be updated from counters, so a batch regrades the months that it adds rows to, and only
+    those. Escalation is then redone from the first of them on, which needs just the grades.
     """
-    outcomes = mart.table("monitoring/outcome_counts", _OUTCOME_KEY | {"pairs": "bigint"})
     grades = mart.table("monitoring/cohort_grades", GRADE_COLUMNS)
 
-    def regrade(pairs: DataFrame, batch_no: int) -> None:
-        counted = checkpoint(pairs.groupBy(*_OUTCOME_KEY).agg(F.expr("count(1) AS pairs")))
-        if not (months := months_in(counted)):
-            return
-        outcomes.append_batch(counted, batch_no)
-        grades.replace(grade_cohorts(outcomes.read(months), mart.bank.read(), weight="pairs"), regroup=False)
+    def regrade(rows: Mapping[str, DataFrame], months: Sequence[date], _: int) -> None:
+        graded = grade_cohorts(with_labels(rows["scores"], rows["labels"]), mart.bank.read())
+        grades.replace(graded, regroup=False)
         publish_performance(mart, escalate(grades.read()).where(f"snapshot_date >= {literal(months[0])}"))
 
-    matured = matured_cohort(scores, label_store(clean_loans(landed(ledger)))).select(*_OUTCOME_KEY)
-    return StreamJob(mart, "performance", every).start(matured, regrade, [outcomes, grades])
+    feeds = {
+        "scores": scores_by_due_month(scores).drop("customer_id"),
+        "labels": label_store(clean_loans(landed(ledger))).select("loan_id", "snapshot_date", "label"),
+    }
+    return StreamJob(mart, "performance", every).gather(feeds, regrade, [grades])

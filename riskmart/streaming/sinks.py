@@ -1,15 +1,17 @@
 """Exactly-once delivery of a stream's batches into monthly tables."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmart.errors import DataCheckError
-from riskmart.functions.literals import ddl
+from riskmart.functions.literals import ddl, literal
 from riskmart.months import months_in
+from riskmart.operators.unions import per_table
 from riskmart.plans.mart import DataMart
 from riskmart.scratch import checkpoint
 from riskmart.sources.folders import Folder
@@ -18,6 +20,9 @@ from riskmart.sources.monthly_table import MonthlyTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Takes each feed's rows with the ``batch_no`` they came in, the months that those cover, and the current batch.
+FeedsHandler = Callable[[Mapping[str, DataFrame], Sequence[date], int], None]
+
 # Combines the stored rows of the months that a batch touches with the batch, giving those months' new rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -65,18 +70,46 @@ class StreamJob:
                 if table.stored_months():
                     raise DataCheckError(f"{table.path} holds data that the stream {self.name} did not write")
 
-        def in_own_session(batch: DataFrame, batch_no: int) -> None:
-            # A stateful stream's session has adaptive execution off. A union runs in its left side's session.
+        def deliver(batch: DataFrame, batch_no: int) -> None:
+            if output_mode != "append":
+                # State is saved only if the batch is read in full, which a handler's plan might optimize away.
+                batch = checkpoint(batch)
+            # A stream's own session may have adaptive execution off. A union runs in its left side's session.
             handle(local_table(spark, [], dict(batch.dtypes)).unionByName(batch), batch_no)
 
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.trigger(**trigger).foreachBatch(in_own_session).start()
+        return writer.trigger(**trigger).foreachBatch(deliver).start()
 
     def append(self, rows: DataFrame, table: MonthlyTable) -> StreamingQuery:
         """Add every row to its month of ``table``."""
         return self.start(rows, table.append_batch, [table])
 
+    def gather(
+        self, feeds: Mapping[str, DataFrame], handle: FeedsHandler, owns: Sequence[MonthlyTable]
+    ) -> StreamingQuery:
+        """Keep the rows of several streams by month, and pass ``handle`` all rows so far of the months a batch touches.
+
+        This stands in for a join of two streams. With no bound on lateness, such a join would hold every row in
+        its state store for ever, and a hot key in one task. Here old months rest in files, and the handler's
+        join is an ordinary one that Spark can split.
+        """
+        rows = per_table(feeds, "feed")
+        kept = MonthlyTable(self.mart.spark, f"{self.folder}/rows", dict(rows.dtypes))
+        numbered = replace(kept, columns={**kept.columns, "batch_no": "bigint"})
+
+        def keep_and_handle(batch: DataFrame, batch_no: int) -> None:
+            kept.append_batch(batch, batch_no)
+            if months := kept.months_of_batch(batch_no):
+                so_far = numbered.read(months)
+                by_feed = {
+                    name: so_far.where(f"feed = {literal(name)}").selectExpr(*feed.columns, "batch_no")
+                    for name, feed in feeds.items()
+                }
+                handle(by_feed, months, batch_no)
+
+        return self.start(rows, keep_and_handle, [kept, *owns])
+
     def upserter(self, table: MonthlyTable, merge: Merge) -> BatchHandler:
         """A handler that merges each batch into the months of ``table`` that it touches.
 
