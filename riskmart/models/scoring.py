@@ -33,9 +33,15 @@ def _tree_value(tree: Tree, node_no: int = 0) -> str:
 
 
 def _sum(terms: Sequence[str]) -> str:
-    """A sum nested by halves, which stays shallow for any number of terms."""
-    half = len(terms) // 2
-    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]
+    """A sum in bracketed runs, which keeps the expression shallow however many trees there are."""
+    runs = [terms[start : start + 100] for start in range(0, len(terms), 100)]
+    return " + ".join(f"({' + '.join(run)})" for run in runs) if len(runs) > 1 else " + ".join(terms)
+
+
+def with_model_no(rows: DataFrame, models: Sequence[CreditModel]) -> DataFrame:
+    """Add the position among ``models`` of the row's ``model_version``, or -1."""
+    versions = literal([model.model_version for model in models])
+    return rows.selectExpr("*", f"int(array_position({versions}, model_version)) - 1 AS model_no")
 
 
 def score_by_version(rows: DataFrame, models: Sequence[CreditModel]) -> DataFrame:
@@ -59,10 +65,8 @@ def score_by_version(rows: DataFrame, models: Sequence[CreditModel]) -> DataFram
     if forests:
         cases = " ".join(f"WHEN {number} THEN {_sum(trees)}" for number, trees in forests.items())
         terms.append(f"CASE model_no {cases} ELSE {_ZERO_IN_OWN_STAGE} END")
-
-    versions = literal([model.model_version for model in models])
     return (
-        rows.selectExpr("*", f"int(array_position({versions}, model_version)) - 1 AS model_no")
+        with_model_no(rows, models)
         .selectExpr("*", *aliased(z_values))
         .selectExpr(*map(quoted, rows.columns), f"{_sum(terms)} AS margin")
         .selectExpr("*", "1 / (1 + exp(-margin)) AS score")

@@ -11,7 +11,7 @@ from riskmart.functions.status import status_above
 from riskmart.functions.windows import over, previous_month
 from riskmart.models.champions import Champions
 from riskmart.models.inputs import MODEL_INPUTS
-from riskmart.models.scoring import for_each_version, score_by_version
+from riskmart.models.scoring import for_each_version, score_by_version, with_model_no
 from riskmart.months import Months, in_months, months_in
 from riskmart.operators import psi
 from riskmart.operators.long_form import melt, with_feature_names
@@ -65,10 +65,10 @@ class DriftMonitor:
 
     def input_drift(self, binning: Binning = psi.exact_bins) -> DataFrame:
         """``psi.compare`` per month and input, before preprocessing."""
-        by = ["model_version", "feature_no"]
+        by = ["model_no", "feature_no"]
         bins = binning(self._input_values(self._baseline()), by)
         compared = psi.compare(self._input_values(self.current), bins, by, ["snapshot_date"])
-        return with_feature_names(compared, MODEL_INPUTS)
+        return with_feature_names(self.champions.assign(compared), MODEL_INPUTS)
 
     def score_bins(self) -> DataFrame:
         """The bins of each champion's scores on its own training set."""
@@ -101,11 +101,14 @@ class DriftMonitor:
     def _baseline(self) -> DataFrame:
         return for_each_version(self.labelled, self.champions.models).where("usable_from <= train_date")
 
-    @staticmethod
-    def _input_values(rows: DataFrame) -> DataFrame:
-        """Zero-filled clickstream is left out: it would look like drift, and ``coverage_shift`` reports it."""
+    def _input_values(self, rows: DataFrame) -> DataFrame:
+        """One row per value, with models numbered like the features to keep the keys small.
+
+        Zero-filled clickstream is left out: it would look like drift, and ``coverage_shift`` reports it.
+        """
         always_real = literal([feature not in CLICK_MEASURES for feature in MODEL_INPUTS])
-        values = melt(rows, MODEL_INPUTS, ["snapshot_date", "model_version", "has_clickstream_history"])
+        numbered = with_model_no(rows, self.champions.models)
+        values = melt(numbered, MODEL_INPUTS, ["snapshot_date", "model_no", "has_clickstream_history"])
         return values.where(f"has_clickstream_history OR {always_real}[feature_no]")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.literals import literal
 from riskmart.functions.windows import over, running
-from riskmart.operators.joins import as_lookup
 from riskmart.operators.unions import stack
 from riskmart.scratch import checkpoint
 
@@ -45,44 +44,46 @@ class Histogram:
         sliced = cells.repartitionByRange(*by, "value").selectExpr("*", "spark_partition_id() AS slice")
         return cls(checkpoint(sliced), tuple(by), tuple(counts))
 
-    def ranked(self) -> DataFrame:
-        """The non-null cells with, for each count, ``<count>_below`` at smaller values and ``<count>_total``.
+    def ranked(self, where: str | None = None) -> DataFrame:
+        """The non-null cells with their group's ``distinct_values`` and, for each count, its ranks.
+
+        ``<count>_below`` is the count at smaller values and ``<count>_total`` that of the whole group.
+        ``where`` asks only for cells that overlap certain ranks; slices that don't are never shuffled or sorted.
 
         Each slice is opened by an extra row that carries the total of the slices before it. Its null value
-        sorts first, so a plain running sum picks it up and no join is needed.
+        sorts first, so a plain running sum picks it up.
         """
-        openings = self._slices().selectExpr(
-            *self.by, "slice", *[f"{c}_below AS {c}" for c in self.counts], *[f"{c}_total" for c in self.counts]
-        )
+        cells = self.cells.where("value IS NOT NULL")
+        slices = self._slices(cells)
+        if where:
+            slices = slices.where(where)
+            # There are at most as many slice numbers as shuffle partitions.
+            cells = cells.join(F.broadcast(slices.select("slice").distinct()), "slice", "left_semi")
+        totals = [*(f"{c}_total" for c in self.counts), "distinct_values"]
+        openings = slices.selectExpr(*self.by, "slice", *[f"{c}_below AS {c}" for c in self.counts], *totals)
+        in_slice = running([*self.by, "slice"], "value NULLS FIRST")
         return (
-            stack([self._present(), openings])
+            stack([cells, openings])
             .selectExpr(
                 *self.by,
                 "value",
                 *self.counts,
-                *[f"sum({c}) {self._within_slice} - {c} AS {c}_below" for c in self.counts],
-                *[f"max({c}_total) {self._within_slice} AS {c}_total" for c in self.counts],
+                *[f"sum({c}) {in_slice} - {c} AS {c}_below" for c in self.counts],
+                *[f"max({total}) {in_slice} AS {total}" for total in totals],
             )
-            .where("value IS NOT NULL")
+            .where(f"value IS NOT NULL AND ({where or 'true'})")
         )
 
     def quantiles(self, points: Sequence[Fraction]) -> DataFrame:
         """Per group with values: the exact ``quantiles`` at ``points``, and ``distinct_values``.
 
         A quantile is interpolated linearly at zero-based position p * (n - 1). The position is worked out in
-        whole numbers, so a quantile that falls on a row is exactly that row's value. Only the few slices that
-        hold such a position are shuffled and sorted.
+        whole numbers, so a quantile that falls on a row is exactly that row's value. At most two cells per
+        point are gathered.
         """
         positions = [f"{point.numerator} * (n_total - 1) div {point.denominator}" for point in points]
-        is_needed = " OR ".join(f"{position} BETWEEN n_below - 1 AND n_below + n - 1" for position in positions)
-        part = f"struct({', '.join([*self.by, 'slice'])}) AS part"
-        slices = self._slices().where(is_needed).selectExpr(part, "n_below AS opening", "n_total", "distinct_values")
         neighbours = (
-            self._present()
-            .selectExpr("*", part)
-            .join(as_lookup(slices), "part")
-            .selectExpr("*", f"opening + sum(n) {self._within_slice} - n AS n_below")
-            .where(is_needed)
+            self.ranked(" OR ".join(f"{position} BETWEEN n_below - 1 AND n_below + n - 1" for position in positions))
             .groupBy(*self.by, "n_total", "distinct_values")
             .agg(F.expr("collect_list(struct(n_below, value)) AS cells"))
         )
@@ -97,17 +98,10 @@ class Histogram:
         ]
         return neighbours.selectExpr(*self.by, f"array({', '.join(interpolated)}) AS quantiles", "distinct_values")
 
-    @property
-    def _within_slice(self) -> str:
-        return running([*self.by, "slice"], "value NULLS FIRST")
-
-    def _present(self) -> DataFrame:
-        return self.cells.where("value IS NOT NULL")
-
-    def _slices(self) -> DataFrame:
+    def _slices(self, cells: DataFrame) -> DataFrame:
         """Each group's slices with their counts, those below and the totals. Windows here have a row per slice."""
         sums = [F.expr(f"sum({c}) AS {c}") for c in self.counts]
-        subtotals = self._present().groupBy(*self.by, "slice").agg(*sums, F.expr("count(1) AS cell_count"))
+        subtotals = cells.groupBy(*self.by, "slice").agg(*sums, F.expr("count(1) AS cell_count"))
         return subtotals.selectExpr(
             "*",
             *[f"sum({c}) {running(self.by, 'slice')} - {c} AS {c}_below" for c in self.counts],
