@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.concurrency import map_concurrently
-from riskmart.functions.literals import ddl, literal
+from riskmart.functions.literals import ddl
 from riskmart.months import Months, in_months, shift_months
 from riskmart.sources import csv_files
 from riskmart.sources.folders import Folder
@@ -32,16 +32,17 @@ class MonthlyTable:
     month_column: str = "snapshot_date"
 
     def read(self, months: Months = None) -> DataFrame:
-        """The rows of ``months``, or of all months. Other months' files are not opened."""
-        if not Folder(self.spark, self.path).exists():
+        """The rows of ``months``, or of all months. Other months' folders are not even listed."""
+        wanted = [month for month in self.stored_months() if months is None or month in months]
+        if not wanted:
             return local_table(self.spark, [], self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).options(**_READ_OPTIONS[self.file_format])
-        rows = reader.load(self.path, self.file_format).selectExpr(*self.columns)
-        return in_months(rows, months, self.month_column)
+        paths = [self.path] if months is None else [f"{self.path}/{self._folder_of(month)}" for month in wanted]
+        reader = self.spark.read.options(basePath=self.path, **_READ_OPTIONS[self.file_format])
+        return reader.load(paths, self.file_format, ddl(self.columns)).selectExpr(*self.columns)
 
     def read_up_to(self, cutoff: date) -> DataFrame:
         """The months on or before ``cutoff``: what was known on that day."""
-        return self.read().where(f"{self.month_column} <= {literal(cutoff)}")
+        return self.read([month for month in self.stored_months() if month <= cutoff])
 
     def read_lookback(self, month: date, length: int) -> DataFrame:
         """The ``length`` calendar months strictly before ``month``; absent ones are not made up for."""
@@ -57,8 +58,8 @@ class MonthlyTable:
         """Make ``months`` hold exactly their share of ``rows``; other months' files stay untouched.
 
         A requested month without rows ends up empty. With ``months=None`` the months that occur in
-        ``rows`` are replaced. Pass ``regroup=False`` to save a shuffle when ``rows`` come straight from
-        another monthly table and so are already grouped by month.
+        ``rows`` are replaced. Pass ``regroup=False`` to save a shuffle when each task already holds few
+        months, as when ``rows`` come straight from another monthly table.
         """
         folder = Folder(self.spark, self.path)
         requested = [self._folder_of(month) for month in months or ()]

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.models.model import LOGISTIC, CreditModel, ModelInput
@@ -51,13 +50,3 @@ def plain_input(feature: str, coefficient: float | None = None) -> ModelInput:
 def one_input_model(version: str, trained: date, coefficient: float = 1.0, auc_test: float = 0.8) -> CreditModel:
     inputs = (plain_input("age", coefficient),)
     return CreditModel(version, LOGISTIC, 0.0, inputs, train_date=trained, results={"auc_test": auc_test})
-
-
-def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
-
-
-def stepwise_ks(labels: Sequence[int], scores: Sequence[float]) -> float:
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    return max((scores[labels == 1] >= cut).mean() - (scores[labels == 0] >= cut).mean() for cut in set(scores))

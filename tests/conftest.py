@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 
 from riskmart.plans.mart import DataMart
+from riskmart.queries import expected
 from riskmart.queries.book import LoanBook
 from riskmart.session import build_session
 from tests.awkward_book import write_awkward_book
+from tests.comparison import run_sql
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,12 @@ def book(spark, book_dir) -> LoanBook:
     return LoanBook(spark, book_dir)
 
 
+@pytest.fixture(scope="session")
+def exact(book_dir):
+    """A function that gives a named expected result for that book, as a pandas frame."""
+    return lambda name: run_sql(expected.statement(name), book_dir).to_pandas()
+
+
 @pytest.fixture
 def mart(spark, tmp_path) -> DataMart:
     return DataMart(spark, str(tmp_path / "mart"))

@@ -10,7 +10,8 @@ from riskmart.functions.status import psi_status
 from riskmart.models import preprocessing
 from riskmart.operators import accuracy, calibration, distributions, profiling, psi
 from riskmart.operators.histogram import Histogram
-from tests.builders import month, pairwise_auc, stepwise_ks, table
+from tests.brute_force import assert_near_rank, pairwise_auc, stepwise_ks
+from tests.builders import month, table
 
 draw = np.random.default_rng(3)
 
@@ -37,11 +38,6 @@ def values_table(spark, samples, nulls=0):
     return table(spark, "name string, value double", rows)
 
 
-def assert_near_rank(values, point, found):
-    assert (values < found).sum() <= (point + 0.001) * len(values) + 1
-    assert (values <= found).sum() >= (point - 0.001) * len(values) - 1
-
-
 def test_one_large_group_is_cut_into_even_slices(spark):
     cells = Histogram.of(values_table(spark, {"only": SAMPLES["bunched"]}), ["name"]).cells
     sizes = [row["count"] for row in cells.groupBy("slice").count().collect()]
