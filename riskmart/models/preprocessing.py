@@ -73,15 +73,15 @@ def _with_scaling(counts: DataFrame, quantiles: DataFrame, by: Sequence[str]) ->
     )
 
 
-def exact_statistics(values: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+def exact_statistics(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Preprocessing statistics of the ``value`` column per group, from a single pass over ``values``."""
-    histogram = Histogram.of(values, by, counts={"n": weight})
+    histogram = Histogram.of(values, by)
     return _with_scaling(histogram.cells, histogram.quantiles(list(_CUT_POINTS.values())), by)
 
 
 def sketched_statistics(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``exact_statistics`` with approximate caps and median: two passes, but no large shuffle."""
-    sketch = sketched_quantiles("value", list(_CUT_POINTS.values()))
+    sketch = sketched_quantiles(values, "value", list(_CUT_POINTS.values()))
     quantiles = values.groupBy(*by).agg(F.expr(f"{sketch} AS quantiles"))
     return _with_scaling(values.selectExpr("*", "1 AS n"), quantiles, by)
 

@@ -13,6 +13,7 @@ from riskmart.models.model import CreditModel
 from riskmart.models.scoring import for_each_version, score_by_version
 from riskmart.months import in_months, shift_months
 from riskmart.operators.accuracy import separation
+from riskmart.operators.copies import mean, select_with_copies
 from riskmart.operators.labels import LABEL_LAG
 from riskmart.operators.training_set import held_out_rows
 from riskmart.scratch import checkpoint
@@ -102,8 +103,9 @@ def backtest(labelled: DataFrame, models: Sequence[CreditModel]) -> DataFrame:
     """Each model's accuracy on each labelled cohort that started after its training data ended."""
     unseen = for_each_version(labelled, models).where(f"snapshot_date > add_months(train_date, -{LABEL_LAG})")
     by = ["model_version", "cohort_month"]
-    scored = checkpoint(
-        score_by_version(unseen, models).selectExpr("model_version", "snapshot_date AS cohort_month", "score", "label")
+    scored = score_by_version(unseen, models).withColumnRenamed("snapshot_date", "cohort_month")
+    scored = checkpoint(select_with_copies(scored, *by, "score", "label"))
+    means = scored.groupBy(*by).agg(
+        F.expr(mean(scored, "label")).alias("bad_rate"), F.expr(mean(scored, "score")).alias("mean_score")
     )
-    means = scored.groupBy(*by).agg(F.expr("avg(label) AS bad_rate"), F.expr("avg(score) AS mean_score"))
     return separation(scored, by).join(means, by).select(*by, "n", "bad_rate", "mean_score", "auc", "ks")

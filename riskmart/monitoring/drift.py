@@ -14,6 +14,7 @@ from riskmart.models.inputs import MODEL_INPUTS
 from riskmart.models.scoring import for_each_version, score_by_version, with_model_no
 from riskmart.months import Months, in_months, months_in
 from riskmart.operators import psi
+from riskmart.operators.copies import mean, select_with_copies
 from riskmart.operators.long_form import melt, with_feature_names
 from riskmart.operators.training_set import labelled_loans
 from riskmart.scratch import checkpoint
@@ -73,7 +74,7 @@ class DriftMonitor:
     def score_bins(self) -> DataFrame:
         """The bins of each champion's scores on its own training set."""
         scored = score_by_version(self._baseline(), self.champions.models)
-        return psi.exact_bins(scored.selectExpr("model_version", "score AS value"), ["model_version"])
+        return psi.exact_bins(select_with_copies(scored, "model_version", "score AS value"), ["model_version"])
 
     def count_scores(self, scores: DataFrame, bins: DataFrame) -> DataFrame:
         """Bin all scores of each monitored month, whichever model issued them. ``scores`` may be a stream."""
@@ -87,11 +88,11 @@ class DriftMonitor:
 
     def coverage_shift(self) -> DataFrame:
         """Per monitored month, the share of loans without clickstream against that share in training."""
-        share = "avg(int(NOT has_clickstream_history))"
-        trained = self._baseline().groupBy("model_version").agg(F.expr(f"{share} AS baseline_share"))
+        baseline, lacks_history = self._baseline(), "int(NOT has_clickstream_history)"
+        trained = baseline.groupBy("model_version").agg(F.expr(mean(baseline, lacks_history)).alias("baseline_share"))
         return (
             self.current.groupBy("snapshot_date", "model_version")
-            .agg(F.expr(f"{share} AS current_share"))
+            .agg(F.expr(mean(self.current, lacks_history)).alias("current_share"))
             .join(trained, "model_version")
             .select("snapshot_date", "model_version", "current_share", "baseline_share")
             .selectExpr("*", "current_share - baseline_share AS rise")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.status import status_above
 from riskmart.functions.windows import over, previous_month
 from riskmart.operators.accuracy import separation
+from riskmart.operators.copies import select_with_copies, total
 from riskmart.operators.joins import join_splitting_hot_keys
 from riskmart.operators.labels import LABEL_LAG
 from riskmart.operators.unions import stack
@@ -47,9 +48,9 @@ PERFORMANCE_ALERT_COLUMNS = {
 def scored_outcomes(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Every score beside every label of its loan, whatever their dates."""
     issued = scores.selectExpr("loan_id", "snapshot_date AS scored_month", "model_version", "score")
-    outcomes = labels.selectExpr("loan_id", "snapshot_date AS label_month", "label")
+    outcomes = select_with_copies(labels, "loan_id", "snapshot_date AS label_month", "label")
     paired = join_splitting_hot_keys(issued, outcomes, ["loan_id"])
-    return paired.select("loan_id", "scored_month", "label_month", "model_version", "score", "label")
+    return select_with_copies(paired, "loan_id", "scored_month", "label_month", "model_version", "score", "label")
 
 
 def scores_by_due_month(scores: DataFrame, lag: int = LABEL_LAG) -> DataFrame:
@@ -67,7 +68,7 @@ def scores_by_due_month(scores: DataFrame, lag: int = LABEL_LAG) -> DataFrame:
 def with_labels(due_scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Pair ``scores_by_due_month`` with the labels of that month. Repeats on either side multiply."""
     key = ["loan_id", "snapshot_date"]
-    return join_splitting_hot_keys(due_scores, labels.select(*key, "label"), key)
+    return join_splitting_hot_keys(due_scores, select_with_copies(labels, *key, "label"), key)
 
 
 def matured_cohort(scores: DataFrame, labels: DataFrame, lag: int = LABEL_LAG) -> DataFrame:
@@ -84,24 +85,24 @@ def with_occupation(pairs: DataFrame, attributes: DataFrame) -> DataFrame:
     return matched.fillna({"occupation": "Unknown"})
 
 
-def main_versions(pairs: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+def main_versions(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``scoring_model_version`` that scored most of each group's rows; ties go to the smallest name."""
     return (
         pairs.groupBy(*by, "model_version")
-        .agg(F.expr(f"sum({weight}) AS n"))
+        .agg(F.expr(total(pairs)).alias("n"))
         .groupBy(*by)
         .agg(F.expr("min_by(model_version, struct(-n, model_version)) AS scoring_model_version"))
     )
 
 
-def grade_cohorts(pairs: DataFrame, bank: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+def grade_cohorts(pairs: DataFrame, bank: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy per segment ``by`` and month, and the gap to the test AUC that the scoring model promised."""
     cohort = [*by, "snapshot_date", "cohort_month"]
-    pairs = checkpoint(pairs.selectExpr(*cohort, "model_version", "score", "label", f"{weight} AS weight"))
+    pairs = checkpoint(select_with_copies(pairs, *cohort, "model_version", "score", "label"))
     promised = bank.selectExpr("model_version AS scoring_model_version", "results.auc_test AS expected_auc")
     return (
-        separation(pairs, cohort, weight="weight")
-        .join(main_versions(pairs, cohort, "weight").join(promised, "scoring_model_version", "left"), cohort)
+        separation(pairs, cohort)
+        .join(main_versions(pairs, cohort).join(promised, "scoring_model_version", "left"), cohort)
         .selectExpr("*", "bads / n AS bad_rate", "expected_auc - auc AS auc_gap")
         .select(*by, *GRADE_COLUMNS)
     )

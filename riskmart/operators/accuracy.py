@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.operators.copies import COPIES
 from riskmart.operators.histogram import Histogram, sketched_quantiles
 from riskmart.operators.long_form import for_every_feature, melt
 
@@ -13,8 +14,8 @@ from riskmart.operators.long_form import for_every_feature, melt
 _SKETCH_POINTS = 1000
 
 
-def _ranked_scores(rows: DataFrame, by: Sequence[str], score: str, weight: str) -> DataFrame:
-    return Histogram.of(rows, by, score, {"bads": f"label * {weight}", "goods": f"(1 - label) * {weight}"}).ranked()
+def _ranked_scores(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    return Histogram.of(rows, by, score, {"bads": "label", "goods": "1 - label"}).ranked()
 
 
 def _with_roc_points(ranked: DataFrame) -> DataFrame:
@@ -34,18 +35,18 @@ def gini(auc: str) -> str:
 
 def roc_curve(rows: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
     """One point per group and distinct score: the bad and good rows that score at least that ``threshold``."""
-    points = _with_roc_points(_ranked_scores(rows, by, score, "1"))
+    points = _with_roc_points(_ranked_scores(rows, by, score))
     return points.selectExpr(*by, "value AS threshold", "bads_above", "goods_above", "tpr", "fpr")
 
 
-def separation(rows: DataFrame, by: Sequence[str], score: str = "score", weight: str = "1") -> DataFrame:
+def separation(rows: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
     """Exact ``auc``, ``gini`` and ``ks`` per group, with its rows ``n`` and ``bads``. Null scores are left out.
 
     AUC is the chance that a bad row outscores a good one, ties counting half. KS is one-sided, so an inverted
-    score gets 0. All three are null for a group with one class. ``weight`` says how many rows each stands for.
+    score gets 0. All three are null for a group with one class.
     """
     measured = (
-        _with_roc_points(_ranked_scores(rows, by, score, weight))
+        _with_roc_points(_ranked_scores(rows, by, score))
         .groupBy(*by)
         .agg(
             F.expr("sum(bads + goods) AS n"),
@@ -66,10 +67,10 @@ def sketched_separation(rows: DataFrame, by: Sequence[str], score: str = "score"
     """
     midpoints = [Fraction(2 * step + 1, 2 * _SKETCH_POINTS) for step in range(_SKETCH_POINTS)]
     classes = rows.groupBy(*by, "label").agg(
-        F.expr(f"count({score}) AS class_rows"), F.expr(f"{sketched_quantiles(score, midpoints)} AS quantiles")
+        F.expr(f"count({score}) AS {COPIES}"), F.expr(f"{sketched_quantiles(rows, score, midpoints)} AS quantiles")
     )
-    stand_ins = classes.selectExpr(*by, "label", "class_rows", "explode(quantiles) AS score")
-    return separation(stand_ins, by, weight="class_rows").selectExpr(
+    stand_ins = classes.selectExpr(*by, "label", COPIES, "explode(quantiles) AS score")
+    return separation(stand_ins, by).selectExpr(
         *by, f"n div {_SKETCH_POINTS} AS n", f"bads div {_SKETCH_POINTS} AS bads", "auc", "gini", "ks"
     )
 

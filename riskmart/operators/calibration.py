@@ -46,10 +46,11 @@ def sketched_calibration_table(outcomes: DataFrame, by: Sequence[str]) -> DataFr
 
     ``outcomes`` are read twice, and only sketches and sums are shuffled.
     """
+    deciles = sketched_quantiles(outcomes, "score", DECILE_POINTS[1:-1])
     groups = as_lookup(
         outcomes.groupBy(*by).agg(
             F.expr("count(1) AS total_rows"),
-            F.expr(f"array_append({sketched_quantiles('score', DECILE_POINTS[1:-1])}, max(score)) AS edges"),
+            F.expr(f"array_append({deciles}, max(score)) AS edges"),
         )
     )
     filled = (

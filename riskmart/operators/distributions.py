@@ -49,7 +49,7 @@ def sketch_percentiles(rows: DataFrame, features: Sequence[str], by: Sequence[st
         .agg(
             F.expr("count(value) AS n"),
             F.expr("count(1) - count(value) AS null_rows"),
-            F.expr(f"{sketched_quantiles('value', list(PERCENTILES.values()))} AS quantiles"),
+            F.expr(f"{sketched_quantiles(rows, 'value', list(PERCENTILES.values()))} AS quantiles"),
         )
     )
     return with_feature_names(sketches, features).selectExpr(*by, "feature", "n", "null_rows", *_PERCENTILE_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.literals import literal
 from riskmart.functions.windows import over, running
+from riskmart.operators.copies import COPIES, total
 from riskmart.operators.unions import stack
 from riskmart.scratch import checkpoint
 
@@ -39,7 +40,7 @@ class Histogram:
         The cells are checkpointed: range bounds are drawn from a sample, and all readers must see the same.
         """
         counts = counts or {"n": "1"}
-        sums = [F.expr(f"sum({weight}) AS {name}") for name, weight in counts.items()]
+        sums = [F.expr(f"{total(rows, counted)} AS {name}") for name, counted in counts.items()]
         cells = rows.groupBy(*by, value).agg(*sums).withColumnRenamed(value, "value")
         sliced = cells.repartitionByRange(*by, "value").selectExpr("*", "spark_partition_id() AS slice")
         return cls(checkpoint(sliced), tuple(by), tuple(counts))
@@ -69,7 +70,7 @@ class Histogram:
                 "value",
                 *self.counts,
                 *[f"sum({c}) {in_slice} - {c} AS {c}_below" for c in self.counts],
-                *[f"max({total}) {in_slice} AS {total}" for total in totals],
+                *[f"max({name}) {in_slice} AS {name}" for name in totals],
             )
             .where(f"value IS NOT NULL AND ({where or 'true'})")
         )
@@ -110,6 +111,8 @@ class Histogram:
         )
 
 
-def sketched_quantiles(value: str, points: Sequence[Fraction]) -> str:
+def sketched_quantiles(rows: DataFrame, value: str, points: Sequence[Fraction]) -> str:
     """Aggregate: an array of approximate quantiles from a small, mergeable sketch. Each is an actual value."""
+    if COPIES in rows.columns:
+        raise ValueError("a sketch takes no weights, so it needs every copy of a row")
     return f"percentile_approx({value}, {literal([float(point) for point in points])}, {SKETCH_ACCURACY})"

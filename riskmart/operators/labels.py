@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions.arrears import past_due_flag
+from riskmart.operators.copies import collapse
 
 LABEL_COLUMNS = {
     "loan_id": "string",
@@ -53,6 +54,14 @@ def label_store(loans: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     )
 
 
+def counted_labels(labels: DataFrame) -> DataFrame:
+    """Labels with repeats collapsed: at most two rows per loan and month, however often it was sent.
+
+    Join these whenever the pairs are only going to be summed up.
+    """
+    return collapse(labels.select("loan_id", "snapshot_date", "label"))
+
+
 def default_rates(labels: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """Labels, bad labels and their ratio by the month in which the loans started."""
     return labels.groupBy(F.expr(f"add_months(snapshot_date, -{rule.mob}) AS cohort_month")).agg(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskmart.functions.literals import literal, quoted
+from riskmart.operators.copies import select_with_copies
 from riskmart.sources.local import local_table
 
 
@@ -14,7 +15,7 @@ def melt(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) ->
     A position is far cheaper to hash, sort and shuffle than a name; names are put back on the small result.
     """
     values = ", ".join(f"double({quoted(feature)})" for feature in features)
-    return rows.selectExpr(*keep, f"posexplode(array({values})) AS (feature_no, value)")
+    return select_with_copies(rows, *keep, f"posexplode(array({values})) AS (feature_no, value)")
 
 
 def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.binning import DECILE_POINTS, count_edges, inner_edges
 from riskmart.functions.status import psi_status
+from riskmart.operators.copies import select_with_copies, total
 from riskmart.operators.histogram import Histogram, sketched_quantiles
 from riskmart.operators.joins import as_lookup
 
@@ -54,7 +55,7 @@ def exact_bins(baseline: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def sketched_bins(baseline: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``exact_bins`` with approximate deciles: two passes over the baseline, but no large shuffle."""
-    deciles = sketched_quantiles("value", DECILE_POINTS[1:-1])
+    deciles = sketched_quantiles(baseline, "value", DECILE_POINTS[1:-1])
     summary = baseline.groupBy(*by).agg(
         F.expr(f"concat(array(min(value)), {deciles}, array(max(value))) AS quantiles"),
         F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(value))) AS distinct_values"),
@@ -90,13 +91,9 @@ def count_into_bins(current: DataFrame, bins: DataFrame, by: Sequence[str], per:
 
     ``current`` may be a stream.
     """
-    slots = ", ".join(f"count_if(slot = {slot})" for slot in range(_SLOTS))
-    return (
-        current.join(bins, list(by))
-        .selectExpr(*per, *by, f"{_slot('value')} AS slot")
-        .groupBy(*per, *by)
-        .agg(F.expr(f"array({slots}) AS current_counts"))
-    )
+    slots = ", ".join(total(current, f"int(slot = {slot})") for slot in range(_SLOTS))
+    placed = select_with_copies(current.join(bins, list(by)), *per, *by, f"{_slot('value')} AS slot")
+    return placed.groupBy(*per, *by).agg(F.expr(f"array({slots}) AS current_counts"))
 
 
 def with_psi(counted: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.literals import literal
 from riskmart.months import add_months
+from riskmart.operators.copies import mean, select_with_copies, total
 from riskmart.operators.joins import join_splitting_hot_keys
 from riskmart.operators.labels import LABEL_LAG
 from riskmart.sources.local import local_table
@@ -48,7 +49,7 @@ def labelled_loans(features: DataFrame, labels: DataFrame, run_date: date | None
     if run_date is not None:
         labels = labels.where(f"snapshot_date <= {literal(run_date)}")
         features = features.where(f"snapshot_date <= {literal(add_months(run_date, -lag))}")
-    outcomes = labels.selectExpr("loan_id", "label", "snapshot_date AS label_date")
+    outcomes = select_with_copies(labels, "loan_id", "label", "snapshot_date AS label_date")
     return (
         join_splitting_hot_keys(features, outcomes, ["loan_id"])
         .selectExpr("*", f"greatest(label_date, add_months(snapshot_date, {lag})) AS usable_from")
@@ -83,9 +84,9 @@ def held_out_rows(labelled: DataFrame, lag: int = LABEL_LAG) -> DataFrame:
 def cohort_profile(training: DataFrame) -> DataFrame:
     """Rows, bad rate and clickstream coverage by origination month."""
     return training.groupBy("snapshot_date").agg(
-        F.expr("count(1) AS n"),
-        F.expr("avg(label) AS bad_rate"),
-        F.expr("avg(int(has_clickstream_history)) AS clickstream_coverage"),
+        F.expr(total(training)).alias("n"),
+        F.expr(mean(training, "label")).alias("bad_rate"),
+        F.expr(mean(training, "int(has_clickstream_history)")).alias("clickstream_coverage"),
     )
 
 
@@ -101,7 +102,7 @@ def split_summary(labelled: DataFrame, run_dates: Sequence[date]) -> DataFrame:
         bounds | {"split_name": "string"},
     )
     cohorts = labelled.groupBy("usable_from", "snapshot_date").agg(
-        F.expr("count(1) AS n"), F.expr("sum(label) AS bads")
+        F.expr(total(labelled)).alias("n"), F.expr(total(labelled, "label")).alias("bads")
     )
     seen = per_run(cohorts, run_dates).withColumnRenamed("run_date", "seen_on")
     in_split = F.expr(f"seen_on = run_date AND split_name = {_split_name('val_start', 'test_start')}")

@@ -9,8 +9,9 @@ from riskmart.models.champions import Champions
 from riskmart.models.decision_log import DecisionLog
 from riskmart.monitoring.performance import PERFORMANCE_ALERT_COLUMNS, PERFORMANCE_COLUMNS
 from riskmart.monitoring.stability import STABILITY_ALERT_COLUMNS, STABILITY_COLUMNS
+from riskmart.months import Months
 from riskmart.operators.features import BASE_FEATURE_COLUMNS, FEATURE_COLUMNS
-from riskmart.operators.labels import LABEL_COLUMNS
+from riskmart.operators.labels import LABEL_COLUMNS, counted_labels
 from riskmart.plans.progress import Progress
 from riskmart.session import tune
 from riskmart.sources.monthly_table import MonthlyTable
@@ -65,5 +66,9 @@ class DataMart:
     def read_silver(self) -> dict[Source, DataFrame]:
         return {source: table.read() for source, table in self.silver.items()}
 
+    def read_outcomes(self, months: Months = None) -> DataFrame:
+        """The labels as training and monitoring join them, with repeats counted instead of listed."""
+        return counted_labels(self.labels.read(months))
+
     def champions(self) -> Champions:
         return Champions.from_log(self.decisions.promoting_lines(), self.bank.read())

@@ -11,7 +11,11 @@ from riskmart.sources.schemas import ATTRIBUTES
 
 
 def _matured(book: LoanBook) -> DataFrame:
-    return performance.matured_cohort(book.scores(), book.labels())
+    return performance.matured_cohort(book.scores(), book.outcomes())
+
+
+def _scored(book: LoanBook) -> DataFrame:
+    return performance.scored_outcomes(book.scores(), book.outcomes())
 
 
 def scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +26,13 @@ def scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matured_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new labels beside the scores issued for those loans six months earlier."""
-    return _matured(LoanBook(spark, data_dir)).drop("customer_id")
+    book = LoanBook(spark, data_dir)
+    return performance.matured_cohort(book.scores(), book.labels()).drop("customer_id")
 
 
 def auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC, Gini and KS of the scores that each model version issued."""
-    return accuracy.separation(scored_outcomes(spark, data_dir), ["model_version"])
+    return accuracy.separation(_scored(LoanBook(spark, data_dir)), ["model_version"])
 
 
 def approx_cohort_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def approx_cohort_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's full ROC curve, for choosing a score cutoff."""
-    return accuracy.roc_curve(scored_outcomes(spark, data_dir), ["model_version"])
+    return accuracy.roc_curve(_scored(LoanBook(spark, data_dir)), ["model_version"])
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual default rates by score decile and overall."""
-    return calibration.calibration_table(scored_outcomes(spark, data_dir))
+    return calibration.calibration_table(_scored(LoanBook(spark, data_dir)))
 
 
 def approx_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +85,4 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretch of graded cohorts that each model mainly scored."""
-    return reports.champion_tenure(matured_cohort(spark, data_dir))
+    return reports.champion_tenure(_matured(LoanBook(spark, data_dir)))

@@ -11,7 +11,7 @@ from riskmart.models.champions import Champions
 from riskmart.months import month_range
 from riskmart.operators.cleaning import clean, landed
 from riskmart.operators.features import feature_store
-from riskmart.operators.labels import label_store
+from riskmart.operators.labels import counted_labels, label_store
 from riskmart.operators.training_set import labelled_loans, training_set
 from riskmart.plans.mart import DataMart
 from riskmart.scratch import scratch_folder
@@ -58,13 +58,21 @@ class LoanBook:
     def labels(self) -> DataFrame:
         return label_store(self.silver(LOANS))
 
+    def outcomes(self) -> DataFrame:
+        """The labels with repeats counted, for queries that only sum up what they are joined with."""
+        return counted_labels(self.labels())
+
     def features(self) -> DataFrame:
         return feature_store(self.all_silver())
 
     def labelled(self, run_date: date | None = RUN_DATE) -> DataFrame:
-        return labelled_loans(self.features(), self.labels(), run_date)
+        return labelled_loans(self.features(), self.outcomes(), run_date)
 
     def training_set(self) -> DataFrame:
+        return training_set(self.features(), self.outcomes(), RUN_DATE)
+
+    def training_rows(self) -> DataFrame:
+        """The training set with a row for every repeat, for queries that list or sketch it."""
         return training_set(self.features(), self.labels(), RUN_DATE)
 
     def scores(self) -> DataFrame:

@@ -9,6 +9,7 @@ from riskmart.models.inputs import MODEL_INPUTS
 from riskmart.models.model import load_models
 from riskmart.models.promotion import backtest, decision_table, hold_challenges
 from riskmart.months import months_in
+from riskmart.operators.copies import select_with_copies, total
 from riskmart.operators.labels import loans_at_mob
 from riskmart.operators.training_set import held_out_rows, split_summary
 from riskmart.plans.mart import DataMart
@@ -69,9 +70,9 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's challenge held again, against the champion that the log names for the day before."""
     book = LoanBook(spark, data_dir)
     labelled = book.labelled(run_date=None)
-    labelled = checkpoint(labelled.selectExpr("snapshot_date", "usable_from", "label", *MODEL_INPUTS))
+    labelled = checkpoint(select_with_copies(labelled, "snapshot_date", "usable_from", "label", *MODEL_INPUTS))
     decisions = hold_challenges(labelled, load_models(book.bank()), book.champions(), carry_forward=False)
-    sizes = held_out_rows(labelled).groupBy("run_date").agg(F.expr("count(1) AS test_rows"))
+    sizes = held_out_rows(labelled).groupBy("run_date").agg(F.expr(total(labelled)).alias("test_rows"))
     return (
         decision_table(spark, decisions)
         .join(sizes, "run_date", "left")

@@ -13,20 +13,20 @@ from riskmart.queries.book import LoanBook
 from riskmart.scratch import checkpoint
 
 
-def drift_monitor(book: LoanBook) -> DriftMonitor:
-    """A monitor over all months, with features and labels computed once for both sides."""
-    features, labels, champions = run_concurrently(
+def drift_monitor(book: LoanBook, labels: DataFrame | None = None) -> DriftMonitor:
+    """A monitor over all months, with the features computed once for both sides. Labels are counted by default."""
+    features, outcomes, champions = run_concurrently(
         book.spark,
         lambda: checkpoint(book.features().selectExpr(*MONITORED_COLUMNS)),
-        lambda: checkpoint(book.labels().select("loan_id", "label", "snapshot_date")),
+        lambda: checkpoint(book.outcomes() if labels is None else labels),
         book.champions,
     )
-    return DriftMonitor.of(features, labels, champions)
+    return DriftMonitor.of(features, outcomes, champions)
 
 
 def _coverage(book: LoanBook) -> DataFrame:
     features = checkpoint(book.features().select("loan_id", "snapshot_date", "has_clickstream_history"))
-    return DriftMonitor.of(features, book.labels(), book.champions()).coverage_shift()
+    return DriftMonitor.of(features, book.outcomes(), book.champions()).coverage_shift()
 
 
 def _live_mart(book: LoanBook) -> DataMart:
@@ -41,7 +41,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input drift with bins cut at approximate deciles, which are listed in ``edges``."""
-    compared = drift_monitor(LoanBook(spark, data_dir)).sharing_baseline().input_drift(psi.sketched_bins)
+    book = LoanBook(spark, data_dir)
+    compared = drift_monitor(book, book.labels()).sharing_baseline().input_drift(psi.sketched_bins)
     edges = "IF(is_discrete, NULL, slice(quantiles, 2, 9)) AS edges"
     return compared.selectExpr("snapshot_date", "feature", "baseline_rows", "current_rows", edges, "psi", "status")
 
@@ -104,7 +105,7 @@ def version_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the model first changes on the accuracy timeline and on the drift timeline."""
     book = LoanBook(spark, data_dir)
     timelines = {
-        "performance": main_versions(matured_cohort(book.scores(), book.labels()), ["cohort_month"]),
+        "performance": main_versions(matured_cohort(book.scores(), book.outcomes()), ["cohort_month"]),
         "stability": _coverage(book).select("snapshot_date", "model_version"),
     }
     return reports.first_switches(timelines)

@@ -3,7 +3,6 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskmart.models import preprocessing
 from riskmart.models.inputs import MODEL_INPUTS, NUMERIC_INPUTS
@@ -11,19 +10,20 @@ from riskmart.models.training_data import ROW_COLUMNS, TrainingData
 from riskmart.operators import distributions
 from riskmart.operators import training_set as splits
 from riskmart.operators.accuracy import feature_separation
+from riskmart.operators.copies import collapse
 from riskmart.operators.long_form import for_every_feature, melt, with_feature_names
 from riskmart.queries.book import RUN_DATE, TRAINING_RUNS, LoanBook
 from riskmart.scratch import checkpoint, scratch_folder
 from riskmart.sources.local import local_table
 
 
-def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _train_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return LoanBook(spark, data_dir).training_set().where("split_name = 'train'")
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last run's labelled loans with their split and unprocessed model inputs."""
-    return LoanBook(spark, data_dir).training_set().selectExpr(*ROW_COLUMNS, "has_clickstream_history", *MODEL_INPUTS)
+    return LoanBook(spark, data_dir).training_rows().selectExpr(*ROW_COLUMNS, "has_clickstream_history", *MODEL_INPUTS)
 
 
 def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each numeric input on the training split, with exact percentiles."""
-    return distributions.describe(_train_rows(spark, data_dir), NUMERIC_INPUTS)
+    return distributions.describe(_train_split(spark, data_dir), NUMERIC_INPUTS)
 
 
 def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,13 @@ def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each input alone separates bad from good loans on the training split."""
-    return feature_separation(_train_rows(spark, data_dir), MODEL_INPUTS)
+    return feature_separation(_train_split(spark, data_dir), MODEL_INPUTS)
 
 
 def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's caps, fill value and scaling, learned from the training split, saved and loaded again."""
     path = f"{scratch_folder(spark, 'preprocessor')}/statistics"
-    fitted = preprocessing.fit_preprocessor(_train_rows(spark, data_dir), MODEL_INPUTS)
+    fitted = preprocessing.fit_preprocessor(_train_split(spark, data_dir), MODEL_INPUTS)
     preprocessing.save_preprocessor(spark, fitted, path)
     reloaded = preprocessing.load_preprocessor(spark, path)
     return local_table(spark, map(asdict, reloaded), preprocessing.PREPROCESSOR_COLUMNS)
@@ -62,14 +62,15 @@ def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric inputs' preprocessing statistics with approximate caps and medians."""
-    values = melt(checkpoint(_train_rows(spark, data_dir).selectExpr(*NUMERIC_INPUTS)), NUMERIC_INPUTS)
+    train = LoanBook(spark, data_dir).training_rows().where("split_name = 'train'")
+    values = melt(checkpoint(train.selectExpr(*NUMERIC_INPUTS)), NUMERIC_INPUTS)
     fitted = for_every_feature(preprocessing.sketched_statistics(values, ["feature_no"]), NUMERIC_INPUTS)
     return fitted.selectExpr("feature", "coalesce(n - null_rows, 0) AS n", *preprocessing.STATISTICS)
 
 
 def preprocessor_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix of all three splits, preprocessed with the training split's statistics."""
-    data = TrainingData.of(LoanBook(spark, data_dir).training_set(), RUN_DATE)
+    data = TrainingData.of(LoanBook(spark, data_dir).training_rows(), RUN_DATE)
     inputs = preprocessing.fit_preprocessor(data.split("train"), MODEL_INPUTS)
     matrix = preprocessing.apply_preprocessor(data.rows, inputs, ROW_COLUMNS)
     preprocessing.check_matrix(matrix, inputs)
@@ -79,8 +80,7 @@ def preprocessor_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessor_refit_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled run's final preprocessing statistics. Values are counted once, then shared out to the runs."""
     values = melt(LoanBook(spark, data_dir).labelled(), NUMERIC_INPUTS, ["usable_from"])
-    counted = values.groupBy("usable_from", "feature_no", "value").agg(F.expr("count(1) AS copies"))
-    by_run = splits.per_run(counted, TRAINING_RUNS)
-    fitted = preprocessing.exact_statistics(by_run, ["run_date", "feature_no"], "copies")
+    by_run = splits.per_run(collapse(values), TRAINING_RUNS)
+    fitted = preprocessing.exact_statistics(by_run, ["run_date", "feature_no"])
     named = with_feature_names(fitted, NUMERIC_INPUTS)
     return named.select("run_date", "feature", "n", "null_rows", *preprocessing.STATISTICS)

@@ -12,7 +12,7 @@ from riskmart.monitoring.performance import GRADE_COLUMNS, escalate, grade_cohor
 from riskmart.months import months_in
 from riskmart.operators.cleaning import clean_loans, landed
 from riskmart.operators.features import feature_store
-from riskmart.operators.labels import label_store, loans_at_mob
+from riskmart.operators.labels import counted_labels, label_store, loans_at_mob
 from riskmart.plans.mart import DataMart
 from riskmart.plans.monitoring import publish_performance
 from riskmart.plans.scoring import champion_scores
@@ -69,7 +69,7 @@ def track_performance(mart: DataMart, ledger: DataFrame, scores: DataFrame, ever
     grades = mart.table("monitoring/cohort_grades", GRADE_COLUMNS)
 
     def regrade(rows: Mapping[str, DataFrame], months: Sequence[date], _: int) -> None:
-        graded = grade_cohorts(with_labels(rows["scores"], rows["labels"]), mart.bank.read())
+        graded = grade_cohorts(with_labels(rows["scores"], counted_labels(rows["labels"])), mart.bank.read())
         grades.replace(graded, regroup=False)
         publish_performance(mart, escalate(grades.read()).where(f"snapshot_date >= {literal(months[0])}"))
 

@@ -3,11 +3,14 @@ from datetime import date
 
 import pytest
 
+from riskmart.monitoring.performance import scored_outcomes
 from riskmart.months import month_range
+from riskmart.operators.accuracy import separation, sketched_separation
 from riskmart.operators.cleaning import clean, landed
 from riskmart.operators.features import BASE_FEATURE_COLUMNS, FEATURE_COLUMNS, base_features, feature_store
 from riskmart.operators.joins import as_lookup
-from riskmart.operators.training_set import SplitBounds, training_set
+from riskmart.operators.labels import counted_labels
+from riskmart.operators.training_set import SplitBounds, cohort_profile, training_set
 from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES
 from tests.builders import contents, delivered, month, plan_of, table
 
@@ -67,6 +70,23 @@ def test_a_customer_with_a_third_of_the_loans_is_split_over_tasks(spark, silver,
     assert "Broadcast" not in plan_of(features)
 
 
+def test_a_loan_id_that_is_hot_on_both_sides_is_counted_and_not_multiplied_out(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS loan_id", "int(id % 2) AS label")
+    labels = counted_labels(rows.selectExpr("*", "DATE '2024-07-01' AS snapshot_date"))
+    loans = rows.selectExpr(
+        "loan_id",
+        "DATE '2024-01-01' AS snapshot_date",
+        "true AS has_clickstream_history",
+        "'live' AS model_version",
+        "0.5D AS score",
+    )
+    pairs = 100_000**2 + 200_000
+    assert cohort_profile(training_set(loans, labels, month(9))).collect() == [(month(1), pairs, 0.5, 1.0)]
+    assert separation(scored_outcomes(loans, labels), []).collect() == [(pairs, pairs // 2, 0.5, 0.0, 0.0)]
+    with pytest.raises(ValueError, match="no weights"):
+        sketched_separation(scored_outcomes(loans, labels), [])
+
+
 def test_a_lookup_is_broadcast_only_below_its_limit(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(100)
