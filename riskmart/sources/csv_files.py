@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.errors import MissingSourceError
 from riskmart.functions.literals import ddl
+from riskmart.sources.arrivals import arriving_files
 from riskmart.sources.folders import Folder
 from riskmart.sources.schemas import SOURCES, Source
 
@@ -46,5 +47,4 @@ def read_extracts(spark: SparkSession, folder: str, sources: Sequence[Source] =
 
 def stream_extract(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """A source's rows as its CSV files arrive in the extract's folder."""
-    reader = spark.readStream.schema(ddl(source.raw_columns)).options(**READ_OPTIONS)
-    return reader.csv(extract_path(folder, source))
+    return arriving_files(spark, source.raw_columns).options(**READ_OPTIONS).csv(extract_path(folder, source))

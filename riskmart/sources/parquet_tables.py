@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.functions.literals import ddl
+from riskmart.sources.arrivals import arriving_files
 
 
 @dataclass(frozen=True)
@@ -20,4 +21,4 @@ class ParquetTables:
 
     def stream(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         # A stream accepts a single file only as a pattern, which the braces make of the name.
-        return self.spark.readStream.schema(ddl(columns)).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return arriving_files(self.spark, columns).parquet(f"{self.folder}/{{{name}.parquet}}")

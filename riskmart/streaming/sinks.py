@@ -126,6 +126,6 @@ class StreamJob:
                 merged = merge(table.read(months), changes).selectExpr(*table.columns)
                 entry = merged.withColumn("batch_no", F.lit(batch_no)).write.partitionBy("batch_no")
                 entry.mode("overwrite").options(**_JOURNAL_OPTIONS).parquet(journal.path)
-            table.replace(self.mart.spark.read.schema(ddl(table.columns)).parquet(journal.path))
+            table.replace(self.mart.spark.read.schema(ddl(table.columns)).parquet(journal.path), regroup=False)
 
         return handle
