@@ -18,14 +18,24 @@ from riskmart.plans.restatement import restate
 from riskmart.plans.scoring import score_months
 from riskmart.session import build_session
 from riskmart.sources.csv_files import read_extracts, stream_extract
-from riskmart.sources.schemas import FINANCIALS, LOANS, SOURCES
-from riskmart.streaming.datamart import land_deliveries
+from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES, Source
+from riskmart.streaming.datamart import join_profiles, label_ledger, land_deliveries, track_lookback, track_vintages
+from riskmart.streaming.models import score_originations
 from riskmart.streaming.sinks import await_streams
 
 Options = argparse.Namespace
 
+_STREAMS = {
+    "labels": (label_ledger, [LOANS]),
+    "vintages": (track_vintages, [LOANS]),
+    "lookback": (track_lookback, [CLICKSTREAM]),
+    "profiles": (join_profiles, [ATTRIBUTES, FINANCIALS]),
+    "scores": (score_originations, [LOANS]),
+}
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
+    "result": {"choices": ["bronze", *_STREAMS], "help": "what to keep current"},
     "--extracts": {"required": True, "help": "folder with the CSV extracts"},
     "--start": {**_DAY, "required": True, "help": "first month to work on"},
     "--end": {**_DAY, "help": "last month to work on (default: the first)"},
@@ -133,10 +143,17 @@ def _run(mart: DataMart, options: Options) -> None:
     _alerts(mart, options)
 
 
-def _stream_ingest(mart: DataMart, options: Options) -> None:
-    """Add newly delivered CSV files to bronze."""
-    delivered = {source: stream_extract(mart.spark, options.extracts, source) for source in SOURCES}
-    await_streams([land_deliveries(mart, source, rows, options.every) for source, rows in delivered.items()])
+def _stream(mart: DataMart, options: Options) -> None:
+    """Bring one result up to date with the CSV files that were delivered since the last time."""
+
+    def arriving(source: Source) -> DataFrame:
+        return stream_extract(mart.spark, options.extracts, source)
+
+    if options.result == "bronze":
+        await_streams([land_deliveries(mart, source, arriving(source), options.every) for source in SOURCES])
+    else:
+        start, sources = _STREAMS[options.result]
+        await_streams([start(mart, *map(arriving, sources), options.every)])
 
 
 _RANGE = ("--start", "--end")
@@ -146,7 +163,7 @@ _JOBS: dict[str, tuple[Callable[[DataMart, Options], None], Sequence[str]]] = {
     "label-backfill": (_label_backfill, ("--extracts", *_RANGE, "--dpd", "--mob")),
     "restate": (_restate, ("--extracts", "--received-from", "--through")),
     "ingest": (_ingest, ("--extracts", *_RANGE)),
-    "stream-ingest": (_stream_ingest, ("--extracts", "--every")),
+    "stream": (_stream, ("result", "--extracts", "--every")),
     "clean": (_clean, _RANGE),
     "labels": (_labels, (*_RANGE, "--dpd", "--mob")),
     "features": (_features, _RANGE),

@@ -1,7 +1,7 @@
 """The expected result of each exact query, stated independently in DuckDB SQL.
 
 A file in ``sql`` holds one ``SELECT`` over the loan book's tables. It may build on other files, which it names
-in a first line such as ``-- uses: silver_loans, gold_label_store``.
+in lines such as ``-- uses: silver_loans, gold_label_store``.
 """
 
 from functools import cache
@@ -22,8 +22,8 @@ def names() -> list[str]:
 
 
 def _with_prerequisites(name: str) -> list[str]:
-    first_line = _files()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
+    declarations = [line.removeprefix(_USES) for line in _files()[name].splitlines() if line.startswith(_USES)]
+    used = " ".join(declarations).replace(",", " ").split()
     return list(dict.fromkeys([*(step for other in used for step in _with_prerequisites(other)), name]))
 
 

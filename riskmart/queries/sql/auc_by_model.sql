@@ -5,7 +5,7 @@ WITH strips AS (
     FROM roc_curve
     WINDOW falling AS (PARTITION BY model_version ORDER BY threshold DESC)
 )
-SELECT model_version, max(bads_above + goods_above) AS n, max(bads_above) AS bads, sum(area) AS auc, 2 * auc - 1 AS gini,
-       max(tpr - fpr) AS ks
+SELECT model_version, max(bads_above + goods_above) AS n, max(bads_above) AS bads, sum(area) AS auc,
+       2 * auc - 1 AS gini, max(tpr - fpr) AS ks
 FROM strips
 GROUP BY model_version

@@ -4,7 +4,8 @@ WITH RECURSIVE challengers AS (
            results.auc_test AS challenger_test_auc
     FROM model_bank
 ), replay AS (
-    SELECT *, NULL::VARCHAR AS champion_before, NULL::DOUBLE AS champion_test_auc, true AS promoted, challenger AS champion_after
+    SELECT *, NULL::VARCHAR AS champion_before, NULL::DOUBLE AS champion_test_auc, true AS promoted,
+           challenger AS champion_after
     FROM challengers WHERE turn = 1
     UNION ALL
     SELECT c.*, r.champion_after, t.auc, coalesce(c.challenger_test_auc >= t.auc + 0.02, false) AS wins,

@@ -15,7 +15,8 @@ WITH cells AS (
            ('total_emi_per_month', false, 0, 2000)
 ), fates AS (
     SELECT column_name, snapshot_date,
-           try_cast(regexp_extract(cell, CASE WHEN column_name = 'age' THEN '\d+' ELSE '-?\d+\.?\d*' END) AS DOUBLE) AS number,
+           try_cast(regexp_extract(cell, CASE WHEN column_name = 'age' THEN '\d+' ELSE '-?\d+\.?\d*' END) AS DOUBLE)
+               AS number,
            CASE WHEN cell IS NULL THEN 'missing'
                 WHEN column_name <> 'age' AND regexp_matches(cell, '^__.*__$') THEN 'placeholder'
                 WHEN NOT regexp_matches(cell, '\d') THEN 'unreadable'
@@ -26,7 +27,8 @@ WITH cells AS (
 )
 SELECT column_name, snapshot_date, count(*) AS row_count,
        count(*) FILTER (fate = 'missing') AS missing_rows, count(*) FILTER (fate = 'placeholder') AS placeholder_rows,
-       count(*) FILTER (fate = 'unreadable') AS unreadable_rows, count(*) FILTER (fate = 'out of range') AS out_of_range_rows,
+       count(*) FILTER (fate = 'unreadable') AS unreadable_rows,
+       count(*) FILTER (fate = 'out of range') AS out_of_range_rows,
        count(*) FILTER (fate = 'kept') AS kept_rows
 FROM fates
 GROUP BY column_name, snapshot_date

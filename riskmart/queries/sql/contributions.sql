@@ -23,19 +23,27 @@ WITH explained_models AS (
 ), leaf_shares AS (
     SELECT model_version, row_id, feature,
            leaf_value * (met - share)
-               * coalesce((product(share) OVER rest + 4 * product((met + share) / 2) OVER rest + product(met) OVER rest) / 6, 1) AS part
+               * coalesce((product(share) OVER rest + 4 * product((met + share) / 2) OVER rest
+                   + product(met) OVER rest) / 6, 1) AS part
     FROM conditions
-    WINDOW rest AS (PARTITION BY row_id, leaf_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+    WINDOW rest AS (
+        PARTITION BY row_id, leaf_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    )
 ), shapley AS (
-    SELECT model_version, row_id, feature, sum(part::DECIMAL(18, 14))::DOUBLE AS shapley_value FROM leaf_shares GROUP BY ALL
+    SELECT model_version, row_id, feature,
+           sum(part::DECIMAL(18, 14))::DOUBLE AS shapley_value
+    FROM leaf_shares
+    GROUP BY ALL
 ), tree_means AS (
-    SELECT model_version, sum(leaf_value * coalesce(list_product(list_transform(path, lambda step: step.share)), 1)) AS tree_mean
+    SELECT model_version,
+           sum(leaf_value * coalesce(list_product(list_transform(path, lambda step: step.share)), 1)) AS tree_mean
     FROM tree_leaves
     GROUP BY model_version
 )
 SELECT model_version, model_type, row_id, loan_id, snapshot_date, feature, is_numeric, value, z,
        coalesce(coefficient * (z - mean_z), shapley_value, 0) AS contribution,
-       intercept + coalesce(sum(coefficient * mean_z) OVER (PARTITION BY model_version, row_id), tree_mean) AS base_value
+       intercept + coalesce(sum(coefficient * mean_z) OVER (PARTITION BY model_version, row_id), tree_mean)
+           AS base_value
 FROM inputs
 LEFT JOIN shapley USING (model_version, row_id, feature)
 LEFT JOIN tree_means USING (model_version)

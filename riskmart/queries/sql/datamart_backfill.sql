@@ -1,4 +1,5 @@
--- uses: bronze_loans, bronze_attributes, bronze_financials, bronze_clickstream, silver_loans, silver_attributes, silver_financials, silver_clickstream, gold_label_store, gold_feature_store, period_months
+-- uses: bronze_loans, bronze_attributes, bronze_financials, bronze_clickstream, silver_loans, silver_attributes
+-- uses: silver_financials, silver_clickstream, gold_label_store, gold_feature_store, period_months
 WITH stored AS (
     SELECT 'bronze_loans' AS table_name, snapshot_date, customer_id FROM bronze_loans
     UNION ALL SELECT 'bronze_attributes', snapshot_date, customer_id FROM bronze_attributes
@@ -12,7 +13,8 @@ WITH stored AS (
     UNION ALL SELECT 'gold_feature_store', snapshot_date, customer_id FROM gold_feature_store
 ), names AS (
     SELECT layer || '_' || subject AS table_name
-    FROM unnest(['bronze', 'silver']) AS l(layer), unnest(['loans', 'attributes', 'financials', 'clickstream']) AS s(subject)
+    FROM unnest(['bronze', 'silver']) AS l(layer),
+        unnest(['loans', 'attributes', 'financials', 'clickstream']) AS s(subject)
     UNION ALL VALUES ('gold_label_store'), ('gold_feature_store')
 )
 SELECT table_name, snapshot_date, count(stored.table_name) AS row_count, count(DISTINCT customer_id) AS customers

@@ -1,6 +1,7 @@
 -- uses: train_values, model_inputs
 WITH ranked AS (
-    SELECT *, rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS midrank
+    SELECT *, rank() OVER (PARTITION BY feature ORDER BY value)
+                  + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS midrank
     FROM train_values
     WHERE value IS NOT NULL
 )

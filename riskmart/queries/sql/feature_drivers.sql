@@ -1,7 +1,8 @@
 -- uses: champion_contributions
 WITH sizes AS (
     SELECT feature, model_version, feature_group, avg(abs(contribution)) AS mean_abs_contribution,
-           count(DISTINCT z) > 1 AND count(DISTINCT contribution) > 1 AND covar_pop(z, contribution) > 0 AS higher_value_raises_risk
+           count(DISTINCT z) > 1 AND count(DISTINCT contribution) > 1
+               AND covar_pop(z, contribution) > 0 AS higher_value_raises_risk
     FROM champion_contributions
     GROUP BY feature, model_version, feature_group
 ), shares AS (

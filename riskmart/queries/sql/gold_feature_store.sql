@@ -35,5 +35,6 @@ SELECT loan_id, customer_id, snapshot_date, age, occupation, f.* EXCLUDE (custom
 FROM silver_loans
 JOIN silver_attributes USING (customer_id, snapshot_date)
 JOIN silver_financials f USING (customer_id, snapshot_date)
-LEFT JOIN (SELECT * RENAME (target_month AS snapshot_date) FROM clickstream_lookback) c USING (customer_id, snapshot_date)
+LEFT JOIN (SELECT * RENAME (target_month AS snapshot_date) FROM clickstream_lookback) c
+    USING (customer_id, snapshot_date)
 WHERE mob = 0

@@ -1,7 +1,8 @@
 -- uses: silver_attributes, gold_label_store
 -- Performance per occupation and, with a null occupation, overall. Statuses are worked out month after month.
 WITH RECURSIVE pairs AS (
-    SELECT unnest([NULL, coalesce(a.occupation, 'Unknown')]) AS occupation, l.snapshot_date, s.snapshot_date AS cohort_month,
+    SELECT unnest([NULL, coalesce(a.occupation, 'Unknown')]) AS occupation, l.snapshot_date,
+           s.snapshot_date AS cohort_month,
            model_version, score, label
     FROM issued_scores s
     LEFT JOIN (SELECT customer_id, snapshot_date, min(occupation) AS occupation FROM silver_attributes GROUP BY ALL) a
@@ -18,7 +19,8 @@ WITH RECURSIVE pairs AS (
     SELECT occupation, snapshot_date, cohort_month,
            first(model_version ORDER BY version_rows DESC, model_version) AS scoring_model_version,
            count(*) AS n, avg(label) AS bad_rate,
-           1 - (sum(midrank * label) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS auc,
+           1 - (sum(midrank * label) - sum(label) * (sum(label) + 1) / 2)
+               / nullif(sum(label) * sum(1 - label), 0) AS auc,
            2 * auc - 1 AS gini, max(lead) AS ks
     FROM ranked
     GROUP BY occupation, snapshot_date, cohort_month

@@ -6,7 +6,8 @@ WITH labelled AS (
          unnest([30, 60, 90]) AS t(dpd_threshold)
     WHERE mob BETWEEN 1 AND 9
 )
-SELECT format('{}dpd_{}mob', dpd_threshold, mob) AS label_def, dpd_threshold, mob, count(*) AS row_count, avg(label) AS bad_rate,
+SELECT format('{}dpd_{}mob', dpd_threshold, mob) AS label_def, dpd_threshold, mob, count(*) AS row_count,
+       avg(label) AS bad_rate,
        count(*) FILTER (outcome = 1) AS final_bads, count(*) FILTER (outcome = 1 AND label = 1) AS caught,
        caught / nullif(final_bads, 0) AS capture_rate, count(*) FILTER (outcome = 0 AND label = 1) AS cured
 FROM labelled

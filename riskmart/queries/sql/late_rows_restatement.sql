@@ -31,7 +31,8 @@ SELECT m.snapshot_date,
        EXISTS (FROM new WHERE new.snapshot_date = m.snapshot_date AND source_table = 'loan_daily') AS labels_rebuilt,
        EXISTS (
            FROM new
-           WHERE CASE WHEN source_table = 'clickstream' THEN date_diff('month', new.snapshot_date, m.snapshot_date) IN (1, 2, 3)
+           WHERE CASE WHEN source_table = 'clickstream'
+               THEN date_diff('month', new.snapshot_date, m.snapshot_date) IN (1, 2, 3)
                       ELSE new.snapshot_date = m.snapshot_date END
        ) AS features_rebuilt,
        coalesce(COLUMNS('_before|_after'), 0)::BIGINT

@@ -5,7 +5,8 @@ WITH without_placeholders AS (
     FROM bronze_financials
 ), numbers AS (
     SELECT COLUMNS('customer_id|type_of_loan|credit_mix|credit_history_age|^payment_|snapshot_date'),
-           try_cast(regexp_extract(COLUMNS('income|monthly|^num_|rate|delay|limit|debt|ratio|emi'), '-?\d+\.?\d*') AS DOUBLE)
+           try_cast(regexp_extract(COLUMNS('income|monthly|^num_|rate|delay|limit|debt|ratio|emi'),
+               '-?\d+\.?\d*') AS DOUBLE)
     FROM without_placeholders
 )
 SELECT customer_id, annual_income, monthly_inhand_salary,

@@ -8,7 +8,8 @@ WITH observed AS (
     UNION ALL
     SELECT NULL, model_version, 'model_score', score FROM baseline_rows JOIN model_scores USING (model_version, row_id)
     UNION ALL
-    SELECT snapshot_date, c.model_version, 'model_score', score FROM issued_scores JOIN coverage_shift c USING (snapshot_date)
+    SELECT snapshot_date, c.model_version, 'model_score',
+           score FROM issued_scores JOIN coverage_shift c USING (snapshot_date)
 ), sorted AS (
     SELECT model_version, feature, coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) AS xs,
            count(value) - 1 AS last, count(DISTINCT value) <= 10 AS is_discrete

@@ -17,7 +17,9 @@ SELECT loan_id, customer_id,
        COLUMNS('_amt|balance')::DOUBLE,
        snapshot_date,
        coalesce(try_cast(trunc(installment_num) AS INT), 0) AS mob,
-       (CASE WHEN instalment > 0 THEN owed // instalment + (owed % instalment > 0)::INT ELSE 0 END)::INT AS installments_missed,
-       CASE WHEN installments_missed > 0 THEN (snapshot_date - to_months(installments_missed))::DATE END AS first_missed_date,
+       (CASE WHEN instalment > 0 THEN owed // instalment + (owed % instalment > 0)::INT ELSE 0 END)::INT
+           AS installments_missed,
+       CASE WHEN installments_missed > 0
+           THEN (snapshot_date - to_months(installments_missed))::DATE END AS first_missed_date,
        (CASE WHEN owed > 0 THEN snapshot_date - first_missed_date ELSE 0 END)::INT AS dpd
 FROM millionths

@@ -6,7 +6,8 @@ WITH acute AS (
     WHERE status = 'act'
     GROUP BY snapshot_date
 )
-SELECT snapshot_date, c.model_version, s.psi AS score_psi, current_share, baseline_share, coalesce(inputs, 0) AS act_inputs,
+SELECT snapshot_date, c.model_version, s.psi AS score_psi, current_share, baseline_share,
+       coalesce(inputs, 0) AS act_inputs,
        coalesce(names, []) AS top_features, coalesce(indexes, []) AS top_psi,
        coalesce(s.status = 'act', false) AS score_act, c.status = 'act' AS coverage_act,
        concat_ws('; ', printf('inputs drifted: %d beyond an index of 0.25', inputs),
@@ -15,4 +16,5 @@ SELECT snapshot_date, c.model_version, s.psi AS score_psi, current_share, baseli
 FROM coverage_shift c
 LEFT JOIN score_drift s USING (snapshot_date)
 LEFT JOIN acute USING (snapshot_date)
-WHERE snapshot_date IN (SELECT snapshot_date FROM stability_monitor WHERE feature = 'max_feature_psi' AND status = 'act')
+WHERE snapshot_date IN (SELECT snapshot_date FROM stability_monitor WHERE feature = 'max_feature_psi'
+    AND status = 'act')

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskmart import cli
 from riskmart.errors import DataCheckError
+from riskmart.monitoring.drift import DriftMonitor
 from riskmart.operators.lookback import LOOKBACK_COLUMNS
 from riskmart.queries import expected
 from riskmart.queries.book import LoanBook
@@ -127,6 +129,18 @@ def test_a_late_csv_delivery_adds_to_its_month(spark, mart, tmp_path):
     assert sorted(landed) == [(" Late ", month(1)), ("Two\nLines", month(1))]
 
 
+def test_the_command_line_starts_a_stream(book, book_dir, mart):
+    cli.main(["stream", "profiles", "--mart", mart.root, "--extracts", book.export_extracts([ATTRIBUTES, FINANCIALS])])
+    wanted = run_sql(expected.statement("stream_profile_join"), book_dir)
+    assert_same_rows(datamart.profile_table(mart).read().toArrow(), wanted)
+
+
+def test_score_drift_without_any_champion_stays_empty(book, mart):
+    monitor = DriftMonitor.of(mart.features.read(), mart.read_outcomes(), mart.champions())
+    models.track_score_drift(mart, monitor, book.arriving_scores()).awaitTermination()
+    assert models.score_drift_table(mart).read().isEmpty()
+
+
 def test_a_new_stream_refuses_a_table_that_already_has_rows(book):
     with pytest.raises(DataCheckError, match="did not write"):
         datamart.label_ledger(book.mart("labels"), book.arriving(LOANS))
