@@ -1,6 +1,7 @@
 """Compare a Spark result with DuckDB's, regardless of row order and float noise."""
 
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import numpy as np
@@ -14,7 +15,10 @@ TABLES = (*(source.name for source in SOURCES), "issued_scores", "model_bank", "
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement over the loan book in ``data_dir``."""
-    with duckdb.connect() as connection:
+    with (
+        TemporaryDirectory() as spill,
+        duckdb.connect(config={"memory_limit": "10GB", "temp_directory": spill}) as connection,
+    ):
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
