@@ -15,6 +15,8 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     # Free a checkpoint's files once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One training run generates more classes than the default of 100, and the next run needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
