@@ -6,13 +6,13 @@ _MONEY = "decimal(38, 18)"
 _MOST_MONTHS_BACK = 60_000_000
 
 
-def installments_missed(overdue: str, due: str) -> str:
+def installments_missed(overdue: str, due: str, overdue_text: str, due_text: str) -> str:
     """The ceiling of arrears over the instalment; 0 if nothing is due or the count exceeds 32 bits.
 
-    The division is done in decimals, since binary floats would make 300.30 / 100.10 four instalments.
+    The amounts' texts are divided as decimals, since binary floats would make 300.30 / 100.10 four instalments.
     Amounts that no decimal can hold fall back on floats.
     """
-    owed, instalment = f"try_cast({overdue} AS {_MONEY})", f"try_cast({due} AS {_MONEY})"
+    owed, instalment = f"try_cast({overdue_text} AS {_MONEY})", f"try_cast({due_text} AS {_MONEY})"
     ceiling = f"""
         CASE WHEN {due} <= 0 OR {overdue} = 0 THEN 0
              WHEN abs({overdue} / {due}) > 1e10 THEN NULL

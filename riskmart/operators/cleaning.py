@@ -48,12 +48,14 @@ def clean_loans(bronze: DataFrame) -> DataFrame:
     """
     values = {name: parsing.typed(name, kind) for name, kind in LOANS.fields.items()}
     numbers = {name: f"coalesce({values[name]}, 0)" for name, kind in LOANS.fields.items() if kind in ("int", "double")}
+    texts = {"overdue_text": "overdue_amt", "due_text": "due_amt"}
     return (
-        bronze.selectExpr(*aliased(values | numbers), "snapshot_date")
+        bronze.selectExpr(*aliased(values | numbers | texts), "snapshot_date")
         .selectExpr(
-            "*",
+            *values,
+            "snapshot_date",
             "installment_num AS mob",
-            f"{arrears.installments_missed('overdue_amt', 'due_amt')} AS installments_missed",
+            f"{arrears.installments_missed('overdue_amt', 'due_amt', *texts)} AS installments_missed",
         )
         .selectExpr("*", f"{arrears.first_missed_date('snapshot_date', 'installments_missed')} AS first_missed_date")
         .selectExpr("*", f"{arrears.days_past_due('snapshot_date', 'first_missed_date', 'overdue_amt')} AS dpd")
