@@ -21,6 +21,9 @@ BANK_COLUMNS = {
     "val_start": "date",
     "test_start": "date",
     "training_data": "struct<train_rows: bigint, val_rows: bigint, test_rows: bigint, refit_bad_rate: double>",
+    "candidates": "array<struct<model_type: string, hp_params: string, auc_val: double, auc_test: double>>",
+    "bad_rates": "map<string, double>",
+    "library_versions": "map<string, string>",
 }
 
 
@@ -42,10 +45,10 @@ class ModelBank:
             raise KeyError(f"no model {version} in {self.path}")
         return found[0]
 
-    def save(self, model: CreditModel) -> None:
-        """Store a model under its version, replacing an earlier one of that name."""
-        record = asdict(model) | asdict(SplitBounds.for_run(model.train_date))
-        self.save_rows(local_table(self.spark, [record], BANK_COLUMNS))
+    def save(self, *models: CreditModel) -> None:
+        """Store each model under its version, replacing an earlier one of that name."""
+        records = [asdict(model) | asdict(SplitBounds.for_run(model.train_date)) for model in models]
+        self.save_rows(local_table(self.spark, records, BANK_COLUMNS))
 
     def save_rows(self, rows: DataFrame) -> None:
         """Store models that are already table rows. Dates and counts that they lack read back as null."""

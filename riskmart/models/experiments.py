@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from riskmart.concurrency import map_concurrently
 from riskmart.errors import UntrainableError
-from riskmart.models.fitting import BoostedSetting, LogisticSetting, Setting
 from riskmart.models.model import CreditModel
+from riskmart.models.settings import BoostedSetting, LogisticSetting, Setting
 from riskmart.models.training_data import TrainingData
 from riskmart.models.tuning import GRID, best_per_family, run_trials, simplest_good_enough
 from riskmart.operators.training_set import SPLITS
@@ -57,7 +57,7 @@ _REFIT_COLUMNS = {
 def grid_report(data: TrainingData, grid: Sequence[Setting] = GRID) -> DataFrame:
     """Every setting's validation AUC, each family's best and the overall choice. Null AUCs if tuning is impossible."""
     try:
-        trials = run_trials(data, grid)
+        (trials,) = run_trials([data], grid)
     except UntrainableError as reason:
         log.warning("No setting was tried: %s", reason)
         trials = []
@@ -100,8 +100,9 @@ def ablation_report(
         model.model_version: {"model_type": model.model_type, "feature_set": name, "n_inputs": len(model.inputs)}
         for name, model in fitted
     }
-    grades = data.grade([model for _, model in fitted], SPLITS).values()
-    return local_table(spark, [described[grade.model_version] | grade.asDict() for grade in grades], _ABLATION_COLUMNS)
+    grades = data.grade([model for _, model in fitted], SPLITS)
+    rows = [described[version] | {"split_name": split} | grade.asDict() for (version, split), grade in grades.items()]
+    return local_table(spark, rows, _ABLATION_COLUMNS)
 
 
 def refit_report(data: TrainingData, settings: Sequence[Setting] = UNTUNED_SETTINGS) -> DataFrame:

@@ -51,6 +51,16 @@ class TreeNode:
 Tree = dict[int, TreeNode]
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A family's best setting in a run, with its validation AUC and the test AUC of its refit."""
+
+    model_type: str
+    hp_params: str
+    auc_val: float
+    auc_test: float
+
+
 @dataclass(frozen=True)
 class CreditModel:
     """A preprocessor with weights or trees, and what was recorded about them at training time."""
@@ -64,7 +74,10 @@ class CreditModel:
     hp_params: str = "{}"
     results: dict[str, float] = field(default_factory=dict)
     selection: dict[str, float] = field(default_factory=dict)
+    candidates: tuple[Candidate, ...] = ()
     training_data: dict[str, float] = field(default_factory=dict)
+    bad_rates: dict[str, float] = field(default_factory=dict)
+    library_versions: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_row(cls, row: Row) -> "CreditModel":
@@ -72,7 +85,8 @@ class CreditModel:
         stored = row.asDict(recursive=True)
         stored["inputs"] = tuple(ModelInput(**item) for item in stored["inputs"])
         stored["nodes"] = tuple(TreeNode(**item) for item in stored["nodes"])
-        return cls(**{each.name: stored[each.name] for each in fields(cls) if each.name in stored})
+        stored["candidates"] = tuple(Candidate(**item) for item in stored.get("candidates") or ())
+        return cls(**{each.name: stored[each.name] for each in fields(cls) if stored.get(each.name) is not None})
 
     @property
     def features(self) -> list[str]:

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.errors import DataCheckError
 from riskmart.functions.literals import aliased, ddl, literal, quoted
 from riskmart.models.inputs import NUMERIC_INPUTS
 from riskmart.models.model import ModelInput
+from riskmart.operators.copies import copies_of
 from riskmart.operators.histogram import Histogram, sketched_quantiles
 from riskmart.operators.joins import as_lookup
 from riskmart.operators.long_form import for_every_feature, melt
@@ -53,14 +54,16 @@ def standardised_inputs(inputs: Sequence[ModelInput]) -> dict[str, str]:
 
 
 def _with_scaling(counts: DataFrame, quantiles: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The five statistics, ``n`` and ``null_rows`` per group, from weighted values and their three quantiles.
+    """The five statistics, ``n`` and ``null_rows`` per group, from weighted values and their first three quantiles.
 
     Moments are taken about the median. That keeps them accurate, and exactly zero for a constant input.
     """
+    quantiles = as_lookup(quantiles)
     cuts = quantiles.selectExpr(*by, *[f"quantiles[{index}] AS {name}" for index, name in enumerate(_CUT_POINTS)])
+    further = f"slice(quantiles, {len(_CUT_POINTS) + 1}, size(quantiles)) AS further_quantiles"
     offset = f"({_clipped_and_filled('value', 'cap_low', 'cap_high', 'fill_value')} - fill_value)"
     return (
-        counts.join(as_lookup(cuts), list(by), "left")
+        counts.join(cuts, list(by), "left")
         .groupBy(*by, *_CUT_POINTS)
         .agg(
             F.expr("sum(n) AS n"),
@@ -70,20 +73,20 @@ def _with_scaling(counts: DataFrame, quantiles: DataFrame, by: Sequence[str]) ->
         )
         .selectExpr("*", "fill_value + shift AS center", "IF(square = 0, 1, sqrt(square - shift * shift)) AS spread")
         .select(*by, "n", "null_rows", *STATISTICS)
+        .join(quantiles.selectExpr(*by, further), list(by), "left")
     )
 
 
-def exact_statistics(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Preprocessing statistics of the ``value`` column per group, from a single pass over ``values``."""
+def exact_statistics(values: DataFrame, by: Sequence[str], further_points: Sequence[Fraction] = ()) -> DataFrame:
+    """Preprocessing statistics of ``value`` per group, and any ``further_quantiles``, from a single pass."""
     histogram = Histogram.of(values, by)
-    return _with_scaling(histogram.cells, histogram.quantiles(list(_CUT_POINTS.values())), by)
+    return _with_scaling(histogram.cells, histogram.quantiles([*_CUT_POINTS.values(), *further_points]), by)
 
 
 def sketched_statistics(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``exact_statistics`` with approximate caps and median: two passes, but no large shuffle."""
-    sketch = sketched_quantiles(values, "value", list(_CUT_POINTS.values()))
-    quantiles = values.groupBy(*by).agg(F.expr(f"{sketch} AS quantiles"))
-    return _with_scaling(values.selectExpr("*", "1 AS n"), quantiles, by)
+    quantiles = sketched_quantiles(values, by, list(_CUT_POINTS.values()))
+    return _with_scaling(values.selectExpr("*", f"{copies_of(values)} AS n"), quantiles, by)
 
 
 def fit_statistics(rows: DataFrame, features: Sequence[str], numeric: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
@@ -95,6 +98,13 @@ def fit_statistics(rows: DataFrame, features: Sequence[str], numeric: Sequence[s
     )
 
 
+def model_input(feature: str, statistics: Row) -> ModelInput:
+    """An input with a row of ``exact_statistics``, of which a flag keeps only the fill value."""
+    is_numeric = feature in NUMERIC_INPUTS
+    kept = {name: statistics[name] if is_numeric or name == "fill_value" else None for name in STATISTICS}
+    return ModelInput(feature, is_numeric, **kept)
+
+
 def fit_preprocessor(
     rows: DataFrame, features: Sequence[str], numeric: Sequence[str] = NUMERIC_INPUTS
 ) -> tuple[ModelInput, ...]:

@@ -58,19 +58,15 @@ def decide(challenger: CreditModel, champion: CreditModel | None, champion_auc:
     return Decision(challenger.train_date, challenger.model_version, auc, defender, champion_auc, promoted)
 
 
-def _test_aucs(
-    labelled: DataFrame, contenders: Mapping[date, Sequence[CreditModel]]
-) -> dict[tuple[date, str], float | None]:
-    """The AUC of each run's contenders on its test rows, by run date and version, from one pass."""
-    models = {model.model_version: model for of_run in contenders.values() for model in of_run}
-    if not models:
-        return {}
-    versions = {day: sorted({model.model_version for model in of_run}) for day, of_run in contenders.items() if of_run}
-    cases = " ".join(f"WHEN {literal(day)} THEN {literal(names)}" for day, names in versions.items())
-    test_rows = held_out_rows(in_months(labelled, shift_months(versions, [-LABEL_LAG])))
-    entries = test_rows.selectExpr("*", f"explode(CASE run_date {cases} END) AS model_version")
-    measured = separation(score_by_version(entries, list(models.values())), ["run_date", "model_version"])
-    return {(row.run_date, row.model_version): row.auc for row in measured.collect()}
+def _test_aucs(labelled: DataFrame, defenders: Mapping[date, CreditModel]) -> dict[tuple[date, str], float | None]:
+    """The AUC of each run's defender on its test rows, by run date and version, from one pass."""
+    models = {model.model_version: model for model in defenders.values()}
+    cases = " ".join(f"WHEN {literal(day)} THEN {literal(model.model_version)}" for day, model in defenders.items())
+    test_rows = held_out_rows(in_months(labelled, shift_months(defenders, [-LABEL_LAG])))
+    entries = test_rows.selectExpr("*", f"CASE run_date {cases} END AS model_version")
+    measured = separation(score_by_version(entries, list(models.values())), ["run_date"])
+    aucs = dict(measured.select("run_date", "auc").collect())
+    return {(day, model.model_version): aucs.get(day) for day, model in defenders.items()}
 
 
 def hold_challenges(
@@ -78,22 +74,18 @@ def hold_challenges(
 ) -> list[Decision]:
     """Let each challenger, oldest first, meet the champion of the day before its run.
 
-    With ``carry_forward`` a promotion changes whom later challengers meet. Everyone who could be champion at
-    a run is graded up front, so the loans are read once and only the decisions are taken one by one.
+    With ``carry_forward`` a promotion changes whom later challengers meet. The reigning models are graded on all
+    their runs in one pass, and only a promotion calls for another, over the runs that are left.
     """
     challengers = sorted(challengers, key=lambda model: model.train_date)
-    contenders = {}
+    decisions, aucs = [], {}
     for position, challenger in enumerate(challengers):
-        earlier = challengers[:position] if carry_forward else []
-        reigning = champions.before(challenger.train_date)
-        contenders[challenger.train_date] = [*earlier, reigning] if reigning else earlier
-    aucs = _test_aucs(labelled, contenders)
-
-    decisions = []
-    for challenger in challengers:
         champion = champions.before(challenger.train_date)
-        champion_auc = aucs.get((challenger.train_date, champion.model_version)) if champion else None
-        decisions.append(decide(challenger, champion, champion_auc))
+        key = (challenger.train_date, champion and champion.model_version)
+        if champion and key not in aucs:
+            left = {model.train_date: champions.before(model.train_date) for model in challengers[position:]}
+            aucs = _test_aucs(labelled, left)
+        decisions.append(decide(challenger, champion, aucs.get(key)))
         if carry_forward and decisions[-1].promoted:
             champions = champions.promoting(challenger.train_date, challenger)
     return decisions

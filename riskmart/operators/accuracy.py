@@ -1,18 +1,13 @@
 """How well a score separates bad loans (label 1) from good ones (label 0)."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.operators.copies import COPIES
-from riskmart.operators.histogram import Histogram, sketched_quantiles
+from riskmart.operators.histogram import Histogram, stand_ins
 from riskmart.operators.long_form import for_every_feature, melt
 
-# The sketched curve stands in for each class's scores with this many evenly spaced quantiles.
-_SKETCH_POINTS = 1000
-
 
 def _ranked_scores(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     return Histogram.of(rows, by, score, {"bads": "label", "goods": "1 - label"}).ranked()
@@ -61,18 +56,10 @@ def separation(rows: DataFrame, by: Sequence[str], score: str = "score") -> Data
 def sketched_separation(rows: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
     """``separation`` to within 0.002, shuffling a fixed amount per group however many scores it has.
 
-    Each class is replaced by a thousand of its own quantiles that share out its rows. Its distribution
-    function then moves by less than 0.001, wherever the scores bunch or tie, and AUC and KS move by at most
-    the sum for both classes. The counts stay exact.
+    Each class is replaced by its ``stand_ins``. Its distribution function then moves by less than 0.001, wherever
+    the scores bunch or tie, and AUC and KS move by at most the sum for both classes. The counts stay exact.
     """
-    midpoints = [Fraction(2 * step + 1, 2 * _SKETCH_POINTS) for step in range(_SKETCH_POINTS)]
-    classes = rows.groupBy(*by, "label").agg(
-        F.expr(f"count({score}) AS {COPIES}"), F.expr(f"{sketched_quantiles(rows, score, midpoints)} AS quantiles")
-    )
-    stand_ins = classes.selectExpr(*by, "label", COPIES, "explode(quantiles) AS score")
-    return separation(stand_ins, by).selectExpr(
-        *by, f"n div {_SKETCH_POINTS} AS n", f"bads div {_SKETCH_POINTS} AS bads", "auc", "gini", "ks"
-    )
+    return separation(stand_ins(rows, [*by, "label"], score), by, score)
 
 
 def feature_separation(rows: DataFrame, features: Sequence[str]) -> DataFrame:

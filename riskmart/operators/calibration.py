@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.binning import DECILE_POINTS, count_edges, inner_edges
 from riskmart.functions.literals import literal
+from riskmart.operators.copies import mean, select_with_copies, total
 from riskmart.operators.histogram import Histogram, sketched_quantiles
 from riskmart.operators.joins import as_lookup
 
@@ -46,18 +47,13 @@ def sketched_calibration_table(outcomes: DataFrame, by: Sequence[str]) -> DataFr
 
     ``outcomes`` are read twice, and only sketches and sums are shuffled.
     """
-    deciles = sketched_quantiles(outcomes, "score", DECILE_POINTS[1:-1])
-    groups = as_lookup(
-        outcomes.groupBy(*by).agg(
-            F.expr("count(1) AS total_rows"),
-            F.expr(f"array_append({deciles}, max(score)) AS edges"),
-        )
-    )
-    filled = (
-        outcomes.join(groups, list(by))
-        .selectExpr(*by, "score", "label", _decile("edges", "score"))
-        .groupBy(*by, "decile")
-        .agg(F.expr("count(1) AS n"), F.expr("avg(score) AS predicted"), F.expr("avg(label) AS actual"))
+    deciles = sketched_quantiles(outcomes, by, DECILE_POINTS[1:], "score")
+    groups = as_lookup(deciles.selectExpr(*by, "n + null_rows AS total_rows", "quantiles AS edges"))
+    placed = select_with_copies(outcomes.join(groups, list(by)), *by, "score", "label", _decile("edges", "score"))
+    filled = placed.groupBy(*by, "decile").agg(
+        F.expr(total(placed)).alias("n"),
+        F.expr(mean(placed, "score")).alias("predicted"),
+        F.expr(mean(placed, "label")).alias("actual"),
     )
     return (
         groups.selectExpr("*", "explode(sequence(1, 10)) AS decile")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 COPIES = "copies"
 
+_LISTED_AT_ONCE = 1_000_000
+
 
 def copies_of(rows: DataFrame) -> str:
     """SQL for the number of rows that each of ``rows`` stands for."""
@@ -28,6 +30,14 @@ def collapse(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr(f"{total(rows)} AS {COPIES}"))
 
 
+def listed(rows: DataFrame) -> DataFrame:
+    """Counted rows with a row for every copy. Batches of copies are dealt out, so many tasks list a hot row."""
+    batches = rows.selectExpr("*", f"explode(sequence(bigint({COPIES}), 1L, -{_LISTED_AT_ONCE}L)) AS copies_left")
+    dealt = batches.repartition(*rows.columns, "copies_left")
+    copies = dealt.selectExpr("*", f"explode(array_repeat(0, int(least(copies_left, {_LISTED_AT_ONCE})))) AS copy")
+    return copies.drop(COPIES, "copies_left", "copy")
+
+
 def total(rows: DataFrame, value: str = "1") -> str:
     """Aggregate: the sum of ``value`` over all copies, by default their number."""
     return f"sum(({value}) * {copies_of(rows)})"

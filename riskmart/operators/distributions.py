@@ -43,13 +43,5 @@ def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def sketch_percentiles(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Exact counts and approximate percentiles per group and feature, in one pass that shuffles only sketches."""
-    sketches = (
-        melt(rows, features, by)
-        .groupBy(*by, "feature_no")
-        .agg(
-            F.expr("count(value) AS n"),
-            F.expr("count(1) - count(value) AS null_rows"),
-            F.expr(f"{sketched_quantiles(rows, 'value', list(PERCENTILES.values()))} AS quantiles"),
-        )
-    )
+    sketches = sketched_quantiles(melt(rows, features, by), [*by, "feature_no"], list(PERCENTILES.values()))
     return with_feature_names(sketches, features).selectExpr(*by, "feature", "n", "null_rows", *_PERCENTILE_COLUMNS)

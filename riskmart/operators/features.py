@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riskmart.functions import encoding
 from riskmart.functions.literals import aliased
 from riskmart.months import Months, in_months
-from riskmart.operators.joins import join_splitting_hot_keys, never_broadcast
+from riskmart.operators.copies import COPIES, collapse
+from riskmart.operators.joins import join_splitting_hot_keys
 from riskmart.operators.labels import loans_at_mob
 from riskmart.operators.lookback import LOOKBACK_MONTHS, lookback_means
 from riskmart.operators.unions import stack
@@ -78,7 +79,28 @@ FEATURE_COLUMNS = {
 
 def applicant_profiles(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """Attributes beside the credit profile of the same customer and month; repeated rows multiply."""
-    return attributes.join(never_broadcast(financials), APPLICATION_KEY)
+    return join_splitting_hot_keys(attributes, financials, APPLICATION_KEY)
+
+
+def _joined(originations: DataFrame, attributes: DataFrame, financials: DataFrame, means: DataFrame) -> DataFrame:
+    """No key is unique in any of the tables, so each of the three joins is one that can be split."""
+    history = means.withColumnRenamed("target_month", "snapshot_date")
+    applicants = join_splitting_hot_keys(applicant_profiles(attributes, financials), history, APPLICATION_KEY, "left")
+    return join_splitting_hot_keys(originations, applicants, APPLICATION_KEY).selectExpr(
+        "* EXCEPT (clickstream_months_used)",
+        "coalesce(clickstream_months_used, 0) AS clickstream_months_used",
+        "clickstream_months_used IS NOT NULL AS has_clickstream_history",
+    )
+
+
+def _originations(loans: DataFrame) -> DataFrame:
+    return loans_at_mob(loans, 0).select("loan_id", *APPLICATION_KEY)
+
+
+def _model_ready() -> list[str]:
+    values = {name: name for name in FEATURE_COLUMNS}
+    values |= {measure: f"coalesce({measure}, 0)" for measure in CLICK_MEASURES}
+    return aliased(values | ENGINEERED | OCCUPATION_FLAGS | CREDIT_FLAGS)
 
 
 def base_features(
@@ -86,28 +108,26 @@ def base_features(
 ) -> DataFrame:
     """One row per loan started in ``months`` and matching profile, with the customer's recent clickstream.
 
-    Loans without a profile are lost; loans without clickstream are kept, with null means. The loans join
-    last, because one account may hold a large share of them and only that join has to be split.
+    Loans without a profile are lost; loans without clickstream are kept, with null means.
     """
     loans, attributes, financials = (in_months(silver[source], months) for source in (LOANS, ATTRIBUTES, FINANCIALS))
-    history = lookback_means(silver[CLICKSTREAM], months, lookback).withColumnRenamed("target_month", "snapshot_date")
-    applicants = applicant_profiles(attributes, financials).join(never_broadcast(history), APPLICATION_KEY, "left")
-    originations = loans_at_mob(loans, 0).select("loan_id", *APPLICATION_KEY)
-    values = {name: name for name in BASE_FEATURE_COLUMNS} | {
-        "clickstream_months_used": "coalesce(clickstream_months_used, 0)",
-        "has_clickstream_history": "clickstream_months_used IS NOT NULL",
-    }
-    return join_splitting_hot_keys(originations, applicants, APPLICATION_KEY).selectExpr(*aliased(values))
+    means = lookback_means(silver[CLICKSTREAM], months, lookback)
+    return _joined(_originations(loans), attributes, financials, means).selectExpr(*BASE_FEATURE_COLUMNS)
 
 
 def feature_store(
     silver: Mapping[Source, DataFrame], months: Months = None, lookback: int = LOOKBACK_MONTHS
 ) -> DataFrame:
     """The model-ready features: no personal identifiers, zeros for missing clickstream, ratios and flags."""
-    values = {name: name for name in FEATURE_COLUMNS}
-    values |= {measure: f"coalesce({measure}, 0)" for measure in CLICK_MEASURES}
-    values |= ENGINEERED | OCCUPATION_FLAGS | CREDIT_FLAGS
-    return base_features(silver, months, lookback).selectExpr(*aliased(values))
+    return base_features(silver, months, lookback).selectExpr(*_model_ready())
+
+
+def counted_feature_store(silver: Mapping[Source, DataFrame]) -> DataFrame:
+    """The feature store for queries that only sum it up: repeated source rows multiply ``copies``, not rows."""
+    sides = [_originations(silver[LOANS]), silver[ATTRIBUTES].drop(*PERSONAL_IDENTIFIERS), silver[FINANCIALS]]
+    counted = [collapse(rows).withColumnRenamed(COPIES, f"copies_{side}") for side, rows in enumerate(sides)]
+    joined = _joined(*counted, lookback_means(silver[CLICKSTREAM]))
+    return joined.selectExpr(*_model_ready(), f"copies_0 * copies_1 * copies_2 AS {COPIES}")
 
 
 def join_coverage(loans: DataFrame, attributes: DataFrame, financials: DataFrame) -> DataFrame:

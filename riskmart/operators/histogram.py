@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.literals import literal
 from riskmart.functions.windows import over, running
-from riskmart.operators.copies import COPIES, total
+from riskmart.operators.copies import COPIES, copies_of, total
 from riskmart.operators.unions import stack
 from riskmart.scratch import checkpoint
 
-# An approximate quantile's rank is off by at most the number of values divided by this.
-SKETCH_ACCURACY = 4000
+# A sketch's ranks are off by at most its rows divided by the first; the second is the number of its stand-ins.
+_SKETCH_ACCURACY = 10_000
+_STAND_INS = 2000
 
 
 @dataclass(frozen=True)
@@ -82,22 +83,24 @@ class Histogram:
         whole numbers, so a quantile that falls on a row is exactly that row's value. At most two cells per
         point are gathered.
         """
-        positions = [f"{point.numerator} * (n_total - 1) div {point.denominator}" for point in points]
+
+        def position(numerator: object, denominator: object) -> str:
+            return f"{numerator} * (n_total - 1) div {denominator}"
+
+        def value_at(place: str) -> str:
+            return f"array_max(filter(cells, cell -> cell.n_below <= {place})).value"
+
+        fractions = [[point.numerator, point.denominator] for point in points]
+        wanted = " OR ".join(f"{position(*each)} BETWEEN n_below - 1 AND n_below + n - 1" for each in fractions)
         neighbours = (
-            self.ranked(" OR ".join(f"{position} BETWEEN n_below - 1 AND n_below + n - 1" for position in positions))
+            self.ranked(wanted)
             .groupBy(*self.by, "n_total", "distinct_values")
             .agg(F.expr("collect_list(struct(n_below, value)) AS cells"))
         )
-
-        def value_at(position: str) -> str:
-            return f"array_max(filter(cells, cell -> cell.n_below <= {position})).value"
-
-        interpolated = [
-            f"{value_at(position)} + ({value_at(position + ' + 1')} - {value_at(position)})"
-            f" * ({point.numerator} * (n_total - 1) % {point.denominator} / {point.denominator})"
-            for point, position in zip(points, positions, strict=True)
-        ]
-        return neighbours.selectExpr(*self.by, f"array({', '.join(interpolated)}) AS quantiles", "distinct_values")
+        lower, upper = (value_at(f"{position('p[0]', 'p[1]')} + {step}") for step in (0, 1))
+        interpolated = f"{lower} + ({upper} - {lower}) * (p[0] * (n_total - 1) % p[1] / p[1])"
+        quantiles = f"transform({literal(fractions)}, p -> {interpolated}) AS quantiles"
+        return neighbours.selectExpr(*self.by, quantiles, "distinct_values")
 
     def _slices(self, cells: DataFrame) -> DataFrame:
         """Each group's slices with their counts, those below and the totals. Windows here have a row per slice."""
@@ -111,8 +114,46 @@ class Histogram:
         )
 
 
-def sketched_quantiles(rows: DataFrame, value: str, points: Sequence[Fraction]) -> str:
-    """Aggregate: an array of approximate quantiles from a small, mergeable sketch. Each is an actual value."""
-    if COPIES in rows.columns:
-        raise ValueError("a sketch takes no weights, so it needs every copy of a row")
-    return f"percentile_approx({value}, {literal([float(point) for point in points])}, {SKETCH_ACCURACY})"
+def stand_ins(rows: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
+    """A bounded number of counted rows per group whose distribution of ``value`` is within 0.001 of the true one.
+
+    Only mergeable sketches are shuffled. The least and greatest values, and the counts with and without a value,
+    are exact. A sketch takes no weights, so a row enters one sketch for each binary digit of its ``copies``.
+    """
+    copies = f"bigint({copies_of(rows)})"
+    digits = f"filter(sequence(0, int(log2({copies})) + 1), digit -> getbit({copies}, digit) = 1)"
+    midpoints = literal([(step + 0.5) / _STAND_INS for step in range(_STAND_INS)])
+    sketches = (
+        rows.selectExpr(*by, f"{value} AS value", f"explode(IF({copies} = 1, array(0), {digits})) AS digit")
+        .groupBy(*by, "digit", F.isnull("value"))
+        .agg(
+            F.expr("count(1) AS n"),
+            F.expr(f"least(count(1), {_STAND_INS}) AS steps"),
+            F.expr("min(value) AS lowest"),
+            F.expr("max(value) AS highest"),
+            F.expr(f"percentile_approx(value, {midpoints}, {_SKETCH_ACCURACY}) AS quantiles"),
+        )
+    )
+    middle = f"quantiles[int((2 * step + 1) * {_STAND_INS} div (2 * steps))]"
+    return sketches.selectExpr("*", "explode(sequence(0L, steps - 1)) AS step").selectExpr(
+        *by,
+        f"CASE step WHEN 0 THEN lowest WHEN steps - 1 THEN highest ELSE {middle} END AS {value}",
+        f"shiftleft((step + 1) * n div steps - step * n div steps, digit) AS {COPIES}",
+    )
+
+
+def sketched_quantiles(
+    rows: DataFrame, by: Sequence[str], points: Sequence[Fraction], value: str = "value"
+) -> DataFrame:
+    """Per group: ``quantiles`` that are within 0.001 of their ranks, and the exact ``n`` values and ``null_rows``.
+
+    Each quantile is an actual value. A group has too few ``stand_ins`` for its window to be a burden.
+    """
+    valued = f"IF({value} IS NULL, 0, {COPIES})"
+    ranked = stand_ins(rows, by, value).selectExpr(
+        "*", f"sum({valued}) {running(by, value)} AS reached", f"sum({valued}) {over(by)} AS n"
+    )
+    firsts = (f"min(IF(reached * {point.denominator} >= n * {point.numerator}, {value}, NULL))" for point in points)
+    return ranked.groupBy(*by, "n").agg(
+        F.expr(f"IF(n > 0, array({', '.join(firsts)}), NULL) AS quantiles"), F.expr(f"sum({COPIES}) - n AS null_rows")
+    )

@@ -10,6 +10,9 @@ from riskmart.scratch import checkpoint
 # Rows of per-group statistics are a few hundred bytes each, so this many take some tens of megabytes.
 BROADCAST_ROW_LIMIT = 100_000
 
+# A key filter is broadcast as at most this many rows of two longs, whatever the size of the data.
+_FILTER_WORDS = 1 << 20
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Ask for a sort-merge join, which spills, for rows that grow with the loan book.
@@ -32,6 +35,19 @@ def join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[st
     return hashed_left.join(never_broadcast(hashed_right), ["key_hash", *keys], how).drop("key_hash")
 
 
+def split_by_possible_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those that may share their ``keys`` with one of ``others``, and those that don't.
+
+    The test is a bit filter of bounded size. With tens of millions of keys it fills up and lets more rows through.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod({key_hash}, {_FILTER_WORDS})", f"shiftleft(1L, int(shiftrightunsigned({key_hash}, 58)))"
+    key_filter = others.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
+    probed = rows.join(F.broadcast(key_filter), F.expr(f"{word} = filter_word"), "left")
+    is_set = f"coalesce(filter_bits, 0) & {bit} != 0"
+    return tuple(probed.where(test).drop(*key_filter.columns) for test in (is_set, f"NOT ({is_set})"))
+
+
 def as_lookup(statistics: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute per-group statistics once, and mark them for broadcast if a count shows them to be small.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.binning import DECILE_POINTS, count_edges, inner_edges
 from riskmart.functions.status import psi_status
-from riskmart.operators.copies import select_with_copies, total
+from riskmart.operators.copies import copies_of, select_with_copies, total
 from riskmart.operators.histogram import Histogram, sketched_quantiles
 from riskmart.operators.joins import as_lookup
 
@@ -54,13 +54,10 @@ def exact_bins(baseline: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def sketched_bins(baseline: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``exact_bins`` with approximate deciles: two passes over the baseline, but no large shuffle."""
-    deciles = sketched_quantiles(baseline, "value", DECILE_POINTS[1:-1])
-    summary = baseline.groupBy(*by).agg(
-        F.expr(f"concat(array(min(value)), {deciles}, array(max(value))) AS quantiles"),
-        F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(value))) AS distinct_values"),
-    )
-    return _bins(baseline.selectExpr(*by, "value", "1 AS n"), summary, by)
+    """Like ``exact_bins`` with approximate deciles: three passes over the baseline, but no large shuffle."""
+    deciles = sketched_quantiles(baseline, by, DECILE_POINTS).select(*by, "quantiles")
+    variety = baseline.groupBy(*by).agg(F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(value))) distinct_values"))
+    return _bins(baseline.selectExpr(*by, "value", f"{copies_of(baseline)} AS n"), deciles.join(variety, list(by)), by)
 
 
 def _bins(counts: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -87,15 +84,18 @@ def _bins(counts: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame
 
 
 def count_into_bins(current: DataFrame, bins: DataFrame, by: Sequence[str], per: Sequence[str]) -> DataFrame:
-    """``current_counts`` per baseline ``by`` and period ``per``. Rows without a baseline are left out.
-
-    ``current`` may be a stream.
-    """
+    """``current_counts`` per baseline ``by`` and period ``per``. Rows without a baseline are left out."""
     slots = ", ".join(total(current, f"int(slot = {slot})") for slot in range(_SLOTS))
     placed = select_with_copies(current.join(bins, list(by)), *per, *by, f"{_slot('value')} AS slot")
     return placed.groupBy(*per, *by).agg(F.expr(f"array({slots}) AS current_counts"))
 
 
+def add_counts(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the ``count_into_bins`` rows that have the same ``keys``."""
+    slots = ", ".join(f"sum(current_counts[{slot}])" for slot in range(_SLOTS))
+    return counted.groupBy(*keys).agg(F.expr(f"array({slots}) AS current_counts"))
+
+
 def with_psi(counted: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put ``count_into_bins`` rows beside their bins and add both sides' sizes, ``psi`` and ``status``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskmart.functions import parsing
 from riskmart.functions.literals import literal, quoted
 from riskmart.operators import cleaning
+from riskmart.operators.copies import collapse
 from riskmart.operators.unions import stack
 
 _FATES = ("missing_rows", "placeholder_rows", "unreadable_rows", "out_of_range_rows", "kept_rows")
@@ -22,8 +23,7 @@ def key_checks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)
     totals = (
-        rows.groupBy(*rows.columns)
-        .agg(F.expr("count(1) AS copies"))
+        collapse(rows)
         .groupBy(*key)
         .agg(F.expr("sum(copies) AS copies"), F.expr("count(1) AS variants"))
         .selectExpr(

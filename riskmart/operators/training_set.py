@@ -32,11 +32,17 @@ class SplitBounds:
         val_start = add_months(test_start, -val_months)
         return cls(run_date, add_months(val_start, -1), val_start, test_start)
 
+    @property
+    def split_name(self) -> str:
+        """SQL for a row's split. It is null for a date between the bounds, so that losing a row can be noticed."""
+        return _split_name(literal(self.train_end), literal(self.val_start), literal(self.test_start))
 
-def _split_name(val_start: str, test_start: str) -> str:
+
+def _split_name(train_end: str, val_start: str, test_start: str) -> str:
     return f"""
         CASE WHEN snapshot_date >= {test_start} THEN 'test'
-             WHEN snapshot_date >= {val_start} THEN 'val' ELSE 'train' END"""
+             WHEN snapshot_date >= {val_start} THEN 'val'
+             WHEN snapshot_date <= {train_end} THEN 'train' END"""
 
 
 def labelled_loans(features: DataFrame, labels: DataFrame, run_date: date | None, lag: int = LABEL_LAG) -> DataFrame:
@@ -59,8 +65,8 @@ def labelled_loans(features: DataFrame, labels: DataFrame, run_date: date | None
 
 def temporal_split(labelled: DataFrame, bounds: SplitBounds) -> DataFrame:
     """The rows of ``labelled_loans`` that one run may see, each with its ``split_name``."""
-    split_name = _split_name(literal(bounds.val_start), literal(bounds.test_start))
-    return labelled.where(f"usable_from <= {literal(bounds.run_date)}").selectExpr("*", f"{split_name} AS split_name")
+    visible = labelled.where(f"usable_from <= {literal(bounds.run_date)}")
+    return visible.selectExpr("*", f"{bounds.split_name} AS split_name")
 
 
 def training_set(features: DataFrame, labels: DataFrame, run_date: date) -> DataFrame:
@@ -105,7 +111,7 @@ def split_summary(labelled: DataFrame, run_dates: Sequence[date]) -> DataFrame:
         F.expr(total(labelled)).alias("n"), F.expr(total(labelled, "label")).alias("bads")
     )
     seen = per_run(cohorts, run_dates).withColumnRenamed("run_date", "seen_on")
-    in_split = F.expr(f"seen_on = run_date AND split_name = {_split_name('val_start', 'test_start')}")
+    in_split = F.expr(f"seen_on = run_date AND split_name = {_split_name('train_end', 'val_start', 'test_start')}")
     return (
         splits.join(seen, in_split, "left")
         .groupBy("run_date", "split_name", "train_end", "val_start", "test_start")

@@ -14,6 +14,7 @@ from riskmart.operators.features import BASE_FEATURE_COLUMNS, FEATURE_COLUMNS
 from riskmart.operators.labels import LABEL_COLUMNS, counted_labels
 from riskmart.plans.progress import Progress
 from riskmart.session import tune
+from riskmart.sources.deliveries import DeliveryIndex
 from riskmart.sources.monthly_table import MonthlyTable
 from riskmart.sources.schemas import FINANCIALS, ISSUED_SCORES, SOURCES, Source
 
@@ -46,6 +47,7 @@ class DataMart:
         self.performance_alerts = self.table("monitoring/alerts/performance", PERFORMANCE_ALERT_COLUMNS, "json")
 
         self.progress = Progress(spark, f"{self.root}/progress")
+        self.deliveries = DeliveryIndex(spark, f"{self.root}/deliveries")
 
     def table(
         self, name: str, columns: Mapping[str, str], file_format: str = "parquet", month_column: str = "snapshot_date"

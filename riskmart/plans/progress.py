@@ -27,11 +27,21 @@ class Progress:
     spark: SparkSession
     path: str
 
-    def run(self, stages: Mapping[str, Stage], months: Sequence[date], *, resume: bool = False) -> None:
-        """Run the stages in order, each once over all of its months.
+    def run(
+        self,
+        stages: Mapping[str, Stage],
+        months: Sequence[date],
+        *,
+        resume: bool = False,
+        months_at_once: Mapping[str, int] | None = None,
+    ) -> None:
+        """Run the stages in order, each over ``months_at_once`` of its months at a time, or else over all.
 
         With ``resume`` a stage starts at the first month that it, or a stage before it, has not finished.
         Months about to be redone are marked unfinished first, so a half-replaced table is never trusted.
+
+        A failure has the effect that it would have month by month: all stages finish the months before the one
+        that fails, and then its error is raised.
         """
         entries = self._entries()
         finished = {(entry.stage, entry.month): entry.finished for entry in entries}
@@ -45,11 +55,25 @@ class Progress:
         redone = [(name, month) for name in stages for month in todo[name] if finished.get((name, month))]
         self._append(next(numbers), redone, finished=False)
 
+        failed_month, failure = date.max, None
         for name, stage in stages.items():
-            if todo[name]:
-                log.info("Running %s for %s to %s", name, todo[name][0], todo[name][-1])
-                stage(todo[name])
-                self._append(next(numbers), [(name, month) for month in todo[name]], finished=True)
+            left = [month for month in todo[name] if month < failed_month]
+            at_once = (months_at_once or {}).get(name, len(left))
+            while some := left[:at_once]:
+                log.info("Running %s for %s to %s", name, some[0], some[-1])
+                try:
+                    stage(some)
+                except Exception as error:
+                    if len(some) == 1:
+                        failed_month, failure = some[0], error
+                        break
+                    log.warning("Halving the months to find the one that fails in %s: %r", name, error)
+                    at_once = len(some) // 2
+                else:
+                    self._append(next(numbers), [(name, month) for month in some], finished=True)
+                    left = left[len(some) :]
+        if failure:
+            raise failure
 
     def _entries(self) -> list[Row]:
         if not Folder(self.spark, self.path).exists():

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.monitoring import performance, reports
 from riskmart.operators import accuracy, calibration
+from riskmart.operators.copies import select_with_copies
 from riskmart.plans.monitoring import monitor_performance
 from riskmart.queries.book import LoanBook
 from riskmart.scratch import checkpoint
@@ -37,7 +38,7 @@ def auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cohort_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and KS of each matured cohort, estimated from sketches."""
-    return accuracy.sketched_separation(matured_cohort(spark, data_dir), ["cohort_month"])
+    return accuracy.sketched_separation(_matured(LoanBook(spark, data_dir)), ["cohort_month"])
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual default rates for each model version, by approximate score decile."""
-    outcomes = checkpoint(scored_outcomes(spark, data_dir).select("model_version", "score", "label"))
+    outcomes = checkpoint(select_with_copies(_scored(LoanBook(spark, data_dir)), "model_version", "score", "label"))
     return calibration.sketched_calibration_table(outcomes, ["model_version"])
 
 

@@ -10,7 +10,7 @@ from riskmart.functions.literals import literal
 from riskmart.models.champions import Champions
 from riskmart.months import month_range
 from riskmart.operators.cleaning import clean, landed
-from riskmart.operators.features import feature_store
+from riskmart.operators.features import counted_feature_store, feature_store
 from riskmart.operators.labels import counted_labels, label_store
 from riskmart.operators.training_set import labelled_loans, training_set
 from riskmart.plans.mart import DataMart
@@ -65,6 +65,9 @@ class LoanBook:
     def features(self) -> DataFrame:
         return feature_store(self.all_silver())
 
+    def counted_features(self) -> DataFrame:
+        return counted_feature_store(self.all_silver())
+
     def labelled(self, run_date: date | None = RUN_DATE) -> DataFrame:
         return labelled_loans(self.features(), self.outcomes(), run_date)
 
@@ -72,7 +75,7 @@ class LoanBook:
         return training_set(self.features(), self.outcomes(), RUN_DATE)
 
     def training_rows(self) -> DataFrame:
-        """The training set with a row for every repeat, for queries that list or sketch it."""
+        """The training set with a row for every repeat, for queries that list it."""
         return training_set(self.features(), self.labels(), RUN_DATE)
 
     def scores(self) -> DataFrame:

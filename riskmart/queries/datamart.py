@@ -10,6 +10,8 @@ from riskmart.functions.literals import literal
 from riskmart.months import month_range, month_spine
 from riskmart.operators import profiling
 from riskmart.operators.cleaning import clean, clean_financials, unlanded
+from riskmart.operators.copies import COPIES
+from riskmart.operators.features import join_coverage
 from riskmart.operators.labels import LabelRule
 from riskmart.operators.lookback import lookback_means
 from riskmart.operators.unions import per_table, stack
@@ -209,5 +211,7 @@ def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the four sources and two gold stores have rows in each month of the period."""
     book = LoanBook(spark, data_dir)
     inputs = {source.name: book.bronze(source) for source in SOURCES}
-    outputs = {"gold_label_store": book.labels(), "gold_feature_store": book.features()}
+    coverage = join_coverage(*map(book.silver, (LOANS, ATTRIBUTES, FINANCIALS)))
+    features = coverage.selectExpr("snapshot_date", f"feature_rows AS {COPIES}")
+    outputs = {"gold_label_store": book.labels(), "gold_feature_store": features}
     return profiling.partition_audit(inputs | outputs, ALL_MONTHS)

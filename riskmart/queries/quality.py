@@ -38,7 +38,7 @@ def data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver_financials": quality.key_checks(book.silver(FINANCIALS), APPLICATION_KEY),
         "silver_clickstream": quality.key_checks(book.silver(CLICKSTREAM), APPLICATION_KEY),
         "gold_label_store": quality.key_checks(book.labels(), ["loan_id"]),
-        "gold_feature_store": quality.key_checks(book.features(), ["loan_id"]),
+        "gold_feature_store": quality.key_checks(book.counted_features(), ["loan_id"]),
         "issued_scores": quality.key_checks(book.scores(), loan_month),
     }
     return per_table(checked, "table_name")

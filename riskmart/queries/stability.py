@@ -13,12 +13,12 @@ from riskmart.queries.book import LoanBook
 from riskmart.scratch import checkpoint
 
 
-def drift_monitor(book: LoanBook, labels: DataFrame | None = None) -> DriftMonitor:
-    """A monitor over all months, with the features computed once for both sides. Labels are counted by default."""
+def drift_monitor(book: LoanBook) -> DriftMonitor:
+    """A monitor over all months, with the features computed once for both sides."""
     features, outcomes, champions = run_concurrently(
         book.spark,
         lambda: checkpoint(book.features().selectExpr(*MONITORED_COLUMNS)),
-        lambda: checkpoint(book.outcomes() if labels is None else labels),
+        lambda: checkpoint(book.outcomes()),
         book.champions,
     )
     return DriftMonitor.of(features, outcomes, champions)
@@ -41,8 +41,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input drift with bins cut at approximate deciles, which are listed in ``edges``."""
-    book = LoanBook(spark, data_dir)
-    compared = drift_monitor(book, book.labels()).sharing_baseline().input_drift(psi.sketched_bins)
+    compared = drift_monitor(LoanBook(spark, data_dir)).sharing_baseline().input_drift(psi.sketched_bins)
     edges = "IF(is_discrete, NULL, slice(quantiles, 2, 9)) AS edges"
     return compared.selectExpr("snapshot_date", "feature", "baseline_rows", "current_rows", edges, "psi", "status")
 

@@ -10,7 +10,7 @@ from riskmart.models.training_data import ROW_COLUMNS, TrainingData
 from riskmart.operators import distributions
 from riskmart.operators import training_set as splits
 from riskmart.operators.accuracy import feature_separation
-from riskmart.operators.copies import collapse
+from riskmart.operators.copies import COPIES, collapse, listed, select_with_copies
 from riskmart.operators.long_form import for_every_feature, melt, with_feature_names
 from riskmart.queries.book import RUN_DATE, TRAINING_RUNS, LoanBook
 from riskmart.scratch import checkpoint, scratch_folder
@@ -43,7 +43,8 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of each numeric input in every month of the feature store."""
-    return distributions.sketch_percentiles(LoanBook(spark, data_dir).features(), NUMERIC_INPUTS, ["snapshot_date"])
+    features = LoanBook(spark, data_dir).counted_features()
+    return distributions.sketch_percentiles(features, NUMERIC_INPUTS, ["snapshot_date"])
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +63,18 @@ def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric inputs' preprocessing statistics with approximate caps and medians."""
-    train = LoanBook(spark, data_dir).training_rows().where("split_name = 'train'")
-    values = melt(checkpoint(train.selectExpr(*NUMERIC_INPUTS)), NUMERIC_INPUTS)
+    values = melt(checkpoint(select_with_copies(_train_split(spark, data_dir), *NUMERIC_INPUTS)), NUMERIC_INPUTS)
     fitted = for_every_feature(preprocessing.sketched_statistics(values, ["feature_no"]), NUMERIC_INPUTS)
     return fitted.selectExpr("feature", "coalesce(n - null_rows, 0) AS n", *preprocessing.STATISTICS)
 
 
 def preprocessor_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix of all three splits, preprocessed with the training split's statistics."""
-    data = TrainingData.of(LoanBook(spark, data_dir).training_rows(), RUN_DATE)
+    data = TrainingData.of(LoanBook(spark, data_dir).training_set(), RUN_DATE)
     inputs = preprocessing.fit_preprocessor(data.split("train"), MODEL_INPUTS)
-    matrix = preprocessing.apply_preprocessor(data.rows, inputs, ROW_COLUMNS)
+    matrix = preprocessing.apply_preprocessor(data.rows, inputs, [*ROW_COLUMNS, COPIES])
     preprocessing.check_matrix(matrix, inputs)
-    return matrix
+    return listed(matrix)
 
 
 def preprocessor_refit_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """CSV with a header, in the dialect of RFC 4180."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.errors import MissingSourceError
+from riskmart.errors import DataCheckError, MissingSourceError
 from riskmart.functions.literals import ddl
 from riskmart.sources.arrivals import arriving_files
 from riskmart.sources.folders import Folder
@@ -16,7 +17,7 @@ _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
 # Empty text is written like null, so both read back as null. Files are kept to a size that one task reads quickly.
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": "1000000"}
 
-# Fields may hold line breaks, so a file is read by one task: large extracts should come as many files.
+# Fields may hold line breaks, so a file is read by one task, unless its source is declared splittable.
 # A header that differs from the declared columns is an error, rather than values in the wrong columns.
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 
@@ -37,12 +38,44 @@ def extract_path(folder: str, source: Source) -> str:
     return f"{folder}/{source.name}.csv"
 
 
-def read_extracts(spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES) -> dict[Source, DataFrame]:
+@dataclass(frozen=True)
+class Extracts:
+    """The folder in which the sources are delivered.
+
+    The sources named in ``splittable`` promise one line per row, so that many tasks can share a file of theirs.
+    """
+
+    folder: str
+    splittable: Collection[str] = ()
+
+    @classmethod
+    def of(cls, extracts: "Extracts | str") -> "Extracts":
+        return cls(extracts) if isinstance(extracts, str) else extracts
+
+    def require(self, spark: SparkSession, sources: Sequence[Source]) -> None:
+        missing = [source.name for source in sources if not Folder(spark, extract_path(self.folder, source)).names()]
+        if missing:
+            raise MissingSourceError(f"no extract in {self.folder} for: {', '.join(missing)}")
+
+    def read(self, spark: SparkSession, source: Source, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a source, or of some of its ``files``. A broken promise of one line per row is an error."""
+        paths = list(files or [extract_path(self.folder, source)])
+        reader = spark.read.options(**READ_OPTIONS)
+        if source.name in self.splittable:
+            quotes = """length(value) - length(replace(value, '"'))"""
+            if torn := spark.read.text(paths).where(f"({quotes}) % 2 = 1").select("_metadata.file_path").take(1):
+                raise DataCheckError(f"{source.name} is declared splittable, but a row of {torn[0][0]} spans lines")
+            reader = reader.option("multiLine", "false")
+        return reader.csv(paths, schema=ddl(source.raw_columns))
+
+
+def read_extracts(
+    spark: SparkSession, extracts: Extracts | str, sources: Sequence[Source] = SOURCES
+) -> dict[Source, DataFrame]:
     """The delivered rows of each source. Stops before anything is read if one of them is missing."""
-    missing = [source.name for source in sources if not Folder(spark, extract_path(folder, source)).names()]
-    if missing:
-        raise MissingSourceError(f"no extract in {folder} for: {', '.join(missing)}")
-    return {source: read_csv(spark, extract_path(folder, source), source.raw_columns) for source in sources}
+    extracts = Extracts.of(extracts)
+    extracts.require(spark, sources)
+    return {source: extracts.read(spark, source) for source in sources}
 
 
 def stream_extract(spark: SparkSession, folder: str, source: Source) -> DataFrame:

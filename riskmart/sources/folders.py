@@ -28,6 +28,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
 
+    def data_files(self) -> list[tuple[str, int, int]]:
+        """Path, size and time of last change of each data file directly inside, or of this path if it is a file."""
+        statuses = (status for status in self.file_system.listStatus(self.hadoop_path) if status.isFile())
+        files = [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses]
+        return [file for file in files if not file[0].rpartition("/")[2].startswith(("_", "."))]
+
     def any_data_file(self, name: str) -> str | None:
         """The relative path of one data file in the subfolder ``name``, without listing them all."""
         statuses = self.file_system.listStatusIterator(self._child(name))

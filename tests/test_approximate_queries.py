@@ -1,9 +1,14 @@
 """The sketch-based queries against the exact rows behind them."""
 
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from riskmart.operators.copies import listed
+from riskmart.operators.histogram import sketched_quantiles
 from riskmart.queries import accuracy, quality, stability, training_data
 from tests.brute_force import assert_near_rank, pairwise_auc, stepwise_ks
 
@@ -31,19 +36,47 @@ def test_preprocessor(spark, book_dir, exact):
         assert (row.n, row.center, row.spread) == pytest.approx((values.count(), prepared.mean(), prepared.std(ddof=0)))
 
 
-def test_feature_drift(spark, book_dir, exact):
+def test_weighted_sketches_keep_their_rank_error(spark):
+    draw = np.random.default_rng(3)
+    rows = pd.DataFrame({"value": draw.lognormal(size=60_000).round(3), "copies": draw.zipf(2, 60_000).clip(0, 10**5)})
+    rows.loc[::50, "value"] = None
+    points = [Fraction(step, 200) for step in range(201)]
+    found = sketched_quantiles(spark.createDataFrame(pa.Table.from_pandas(rows)).repartition(5), [], points).first()
+    values = rows.value.repeat(rows.copies)
+    assert (found.n, found.null_rows) == (values.count(), values.isna().sum())
+    assert (found.quantiles[0], found.quantiles[-1]) == (values.min(), values.max())
+    for point, quantile in zip(points, found.quantiles, strict=True):
+        assert_near_rank(values.dropna(), float(point), quantile)
+
+
+def psi_at(deciles: list[float], baseline: pd.Series, current: pd.Series) -> float:
+    edges = np.unique([baseline.min(), *deciles, baseline.max()])[1:-1]
+    slots = (np.where(side.isna(), 11, np.searchsorted(edges, side + 1e-9, "right")) for side in (baseline, current))
+    before, after = (np.maximum(np.bincount(side, minlength=12) / len(side), 1e-4) for side in slots)
+    return ((after - before) * np.log(after / before)).sum()
+
+
+def test_feature_drift(spark, book, book_dir, exact):
     wanted = exact("psi_totals").query("feature != 'model_score'").set_index(["snapshot_date", "feature"])
     found = stability.approx_feature_drift(spark, book_dir).collect()
     assert len(found) == len(wanted)
     assert {row.edges is None for row in found} == {True, False}
+    labelled, store, champions = listed(book.labelled()).toPandas(), exact("gold_feature_store"), book.champions()
     for row in found:
         same = wanted.loc[row.snapshot_date, row.feature]
         assert (row.baseline_rows, row.current_rows) == (same.baseline_rows, same.current_rows)
         if row.edges is None:
             assert row.psi == pytest.approx(same.psi)
-        else:
-            assert len(row.edges) == 9
-            assert row.edges == sorted(row.edges)
+            continue
+        trained = labelled[labelled.usable_from <= champions.on(row.snapshot_date).train_date]
+        baseline, current = (
+            rows[row.feature][rows.has_clickstream_history | (not row.feature.startswith("fe_"))].astype(float)
+            for rows in (trained, store[store.snapshot_date == row.snapshot_date])
+        )
+        assert len(baseline) == row.baseline_rows and row.edges == sorted(row.edges)
+        for decile, edge in zip(range(1, 10), row.edges, strict=True):
+            assert_near_rank(baseline.dropna(), decile / 10, edge)
+        assert row.psi == pytest.approx(psi_at(row.edges, baseline, current), abs=1e-6)
 
 
 def test_cohort_auc(spark, book_dir, exact):

@@ -2,15 +2,25 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskmart.monitoring.performance import scored_outcomes
 from riskmart.months import month_range
+from riskmart.operators import features
 from riskmart.operators.accuracy import separation, sketched_separation
+from riskmart.operators.calibration import sketched_calibration_table
 from riskmart.operators.cleaning import clean, landed
-from riskmart.operators.features import BASE_FEATURE_COLUMNS, FEATURE_COLUMNS, base_features, feature_store
+from riskmart.operators.features import (
+    BASE_FEATURE_COLUMNS,
+    FEATURE_COLUMNS,
+    base_features,
+    counted_feature_store,
+    feature_store,
+)
 from riskmart.operators.joins import as_lookup
 from riskmart.operators.labels import counted_labels
 from riskmart.operators.training_set import SplitBounds, cohort_profile, training_set
+from riskmart.scratch import checkpoint
 from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES
 from tests.builders import contents, delivered, month, plan_of, table
 
@@ -64,10 +74,34 @@ def test_a_customer_with_a_third_of_the_loans_is_split_over_tasks(spark, silver,
         "DATE '2024-05-01' AS snapshot_date",
         "0 AS mob",
     )
-    features = feature_store(silver | {LOANS: loans.checkpoint()}).select("loan_id", "fe_1")
-    assert len(features.collect()) == 20_000
-    assert re.search(r"SortMergeJoin\(skew=true\) \[key_hash", plan_of(features))
-    assert "Broadcast" not in plan_of(features)
+    store = feature_store(silver | {LOANS: checkpoint(loans)}).select("loan_id", "fe_1")
+    assert len(store.collect()) == 20_000
+    assert re.search(r"SortMergeJoin\(skew=true\) \[key_hash", plan_of(store))
+    assert "Broadcast" not in plan_of(store)
+
+
+@pytest.mark.parametrize("hot_source", [ATTRIBUTES, FINANCIALS], ids=lambda source: source.subject)
+def test_a_customer_with_a_third_of_the_profiles_is_split_in_all_three_joins(silver, configure, monkeypatch, hot_source):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+
+    def for_many_customers(source):
+        customer = f"IF(id % 3 = 0 AND ({source == hot_source} OR id = 0), 'hot', string(id)) AS customer_id"
+        one_row = silver[source].where("snapshot_date >= DATE '2024-04-01'").drop("customer_id")
+        values = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(one_row.first(), one_row.dtypes)]
+        rows = one_row.sparkSession.range(0, 60_000, numPartitions=16).select(F.expr(customer), *values, "id")
+        return rows.withColumns({name: F.hash("id") for name in {"age", "interest_rate"} & {*rows.columns}}).drop("id")
+
+    joins, join = [], features.join_splitting_hot_keys
+    monkeypatch.setattr(features, "join_splitting_hot_keys", lambda *sides: joins.append(join(*sides)) or joins[-1])
+    feature_store({source: checkpoint(for_many_customers(source)) for source in SOURCES})
+    assert len(joins) == 3
+    for joined in joins:
+        per_task = [count for _, count in checkpoint(joined).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 60_000 and max(per_task) < 20_000 / 3
 
 
 def test_a_loan_id_that_is_hot_on_both_sides_is_counted_and_not_multiplied_out(spark):
@@ -83,8 +117,15 @@ def test_a_loan_id_that_is_hot_on_both_sides_is_counted_and_not_multiplied_out(s
     pairs = 100_000**2 + 200_000
     assert cohort_profile(training_set(loans, labels, month(9))).collect() == [(month(1), pairs, 0.5, 1.0)]
     assert separation(scored_outcomes(loans, labels), []).collect() == [(pairs, pairs // 2, 0.5, 0.0, 0.0)]
-    with pytest.raises(ValueError, match="no weights"):
-        sketched_separation(scored_outcomes(loans, labels), [])
+    assert sketched_separation(scored_outcomes(loans, labels), []).collect() == [(pairs, pairs // 2, 0.5, 0.0, 0.0)]
+    deciles = sketched_calibration_table(scored_outcomes(loans, labels), ["model_version"]).where("n > 0")
+    assert deciles.collect() == [("live", 1, pairs, 0.5, pairs, 0.5, 0.5)]
+
+
+def test_repeated_source_rows_are_counted_and_not_multiplied_out(silver):
+    repeated = {source: rows.selectExpr("*", "explode(sequence(1, 1000)) n").drop("n") for source, rows in silver.items()}
+    counted = counted_feature_store(repeated | {CLICKSTREAM: silver[CLICKSTREAM]})
+    assert contents(counted) == contents(feature_store(silver).selectExpr("*", "1000000000L AS copies"))
 
 
 def test_a_lookup_is_broadcast_only_below_its_limit(spark, configure):
@@ -102,9 +143,9 @@ def test_split_bounds():
 def test_a_run_sees_neither_later_labels_nor_young_loans(spark):
     starts = {"old": 1, "val": 2, "test": 3, "young": 4, "late": 1, None: 1}
     known = [("old", 7), ("old", 8), ("val", 8), ("test", 9), ("young", 9), ("late", 10), (None, 7)]
-    features = table(spark, "loan_id string, snapshot_date date", [(loan, month(at)) for loan, at in starts.items()])
+    loans = table(spark, "loan_id string, snapshot_date date", [(loan, month(at)) for loan, at in starts.items()])
     labels = table(spark, "loan_id string, snapshot_date date, label int", [(loan, month(at), 1) for loan, at in known])
-    assert sorted(training_set(features, labels, month(9)).select("loan_id", "split_name").collect()) == [
+    assert sorted(training_set(loans, labels, month(9)).select("loan_id", "split_name").collect()) == [
         ("old", "train"),
         ("old", "train"),
         ("test", "test"),
