@@ -17,26 +17,37 @@ from riskmart.plans.monthly import run_schedule
 from riskmart.plans.restatement import restate
 from riskmart.plans.scoring import score_months
 from riskmart.session import build_session
-from riskmart.sources.csv_files import read_extracts, stream_extract
-from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES, Source
+from riskmart.sources.arrivals import arriving_files
+from riskmart.sources.csv_files import Extracts, read_extracts, stream_extract
+from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, ISSUED_SCORES, LOANS, SOURCES, Source
 from riskmart.streaming.datamart import join_profiles, label_ledger, land_deliveries, track_lookback, track_vintages
-from riskmart.streaming.models import score_originations
+from riskmart.streaming.models import score_originations, track_performance, track_score_drift
 from riskmart.streaming.sinks import await_streams
 
 Options = argparse.Namespace
 
+_SCORES = "issued_scores"
 _STREAMS = {
     "labels": (label_ledger, [LOANS]),
     "vintages": (track_vintages, [LOANS]),
     "lookback": (track_lookback, [CLICKSTREAM]),
     "profiles": (join_profiles, [ATTRIBUTES, FINANCIALS]),
     "scores": (score_originations, [LOANS]),
+    "score-drift": (track_score_drift, [_SCORES]),
+    "performance": (track_performance, [LOANS, _SCORES]),
 }
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "result": {"choices": ["bronze", *_STREAMS], "help": "what to keep current"},
     "--extracts": {"required": True, "help": "folder with the CSV extracts"},
+    "--splittable": {
+        "nargs": "+",
+        "default": (),
+        "choices": [source.name for source in SOURCES],
+        "help": "sources that have one line per row, so that many tasks can share a file",
+    },
+    "--scores": {"help": f"folder where issued scores arrive as Parquet files (default: {_SCORES} among the extracts)"},
     "--start": {**_DAY, "required": True, "help": "first month to work on"},
     "--end": {**_DAY, "help": "last month to work on (default: the first)"},
     "--resume": {"action": "store_true", "help": "skip what an earlier, stopped run has finished"},
@@ -53,6 +64,10 @@ def _months(options: Options) -> list[date]:
     return month_range(options.start, options.end or options.start)
 
 
+def _extracts(options: Options) -> Extracts:
+    return Extracts(options.extracts, options.splittable)
+
+
 def _print(report: DataFrame) -> None:
     """Print a report of a few rows per month or input as JSON lines."""
     for (line,) in report.selectExpr("to_json(struct(*))").collect():
@@ -61,7 +76,7 @@ def _print(report: DataFrame) -> None:
 
 def _ingest(mart: DataMart, options: Options) -> None:
     """Land the CSV extracts in bronze."""
-    datamart.build_bronze(mart, read_extracts(mart.spark, options.extracts), _months(options))
+    datamart.ingest(mart, _extracts(options), _months(options))
 
 
 def _clean(mart: DataMart, options: Options) -> None:
@@ -86,17 +101,17 @@ def _base_features(mart: DataMart, options: Options) -> None:
 
 def _backfill(mart: DataMart, options: Options) -> None:
     """Build bronze, silver and gold from the extracts."""
-    datamart.backfill(mart, options.extracts, _months(options), resume=options.resume)
+    datamart.backfill(mart, _extracts(options), _months(options), resume=options.resume)
 
 
 def _label_backfill(mart: DataMart, options: Options) -> None:
     """Build only the loan tables and the label store from the ledger extract."""
-    datamart.backfill_labels(mart, options.extracts, _months(options), LabelRule(options.dpd, options.mob))
+    datamart.backfill_labels(mart, _extracts(options), _months(options), LabelRule(options.dpd, options.mob))
 
 
 def _restate(mart: DataMart, options: Options) -> None:
     """Rebuild the months that late rows affect."""
-    restate(mart, read_extracts(mart.spark, options.extracts), options.received_from, options.through)
+    restate(mart, read_extracts(mart.spark, _extracts(options)), options.received_from, options.through)
 
 
 def _audit(mart: DataMart, options: Options) -> None:
@@ -139,14 +154,16 @@ def _explain(mart: DataMart, options: Options) -> None:
 
 def _run(mart: DataMart, options: Options) -> None:
     """Run the whole schedule for a month or a range, then list its alerts."""
-    run_schedule(mart, options.extracts, _months(options), models_from=options.models_from, resume=options.resume)
+    run_schedule(mart, _extracts(options), _months(options), models_from=options.models_from, resume=options.resume)
     _alerts(mart, options)
 
 
 def _stream(mart: DataMart, options: Options) -> None:
-    """Bring one result up to date with the CSV files that were delivered since the last time."""
+    """Bring one result up to date with the files that were delivered since the last time."""
 
-    def arriving(source: Source) -> DataFrame:
+    def arriving(source: Source | str) -> DataFrame:
+        if source == _SCORES:
+            return arriving_files(mart.spark, ISSUED_SCORES).parquet(options.scores or f"{options.extracts}/{_SCORES}")
         return stream_extract(mart.spark, options.extracts, source)
 
     if options.result == "bronze":
@@ -157,13 +174,14 @@ def _stream(mart: DataMart, options: Options) -> None:
 
 
 _RANGE = ("--start", "--end")
+_EXTRACTS = ("--extracts", "--splittable")
 _JOBS: dict[str, tuple[Callable[[DataMart, Options], None], Sequence[str]]] = {
-    "run": (_run, ("--extracts", *_RANGE, "--models-from", "--resume")),
-    "backfill": (_backfill, ("--extracts", *_RANGE, "--resume")),
-    "label-backfill": (_label_backfill, ("--extracts", *_RANGE, "--dpd", "--mob")),
-    "restate": (_restate, ("--extracts", "--received-from", "--through")),
-    "ingest": (_ingest, ("--extracts", *_RANGE)),
-    "stream": (_stream, ("result", "--extracts", "--every")),
+    "run": (_run, (*_EXTRACTS, *_RANGE, "--models-from", "--resume")),
+    "backfill": (_backfill, (*_EXTRACTS, *_RANGE, "--resume")),
+    "label-backfill": (_label_backfill, (*_EXTRACTS, *_RANGE, "--dpd", "--mob")),
+    "restate": (_restate, (*_EXTRACTS, "--received-from", "--through")),
+    "ingest": (_ingest, (*_EXTRACTS, *_RANGE)),
+    "stream": (_stream, ("result", "--extracts", "--scores", "--every")),
     "clean": (_clean, _RANGE),
     "labels": (_labels, (*_RANGE, "--dpd", "--mob")),
     "features": (_features, _RANGE),

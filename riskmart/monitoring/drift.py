@@ -76,15 +76,16 @@ class DriftMonitor:
         scored = score_by_version(self._baseline(), self.champions.models)
         return psi.exact_bins(select_with_copies(scored, "model_version", "score AS value"), ["model_version"])
 
-    def count_scores(self, scores: DataFrame, bins: DataFrame) -> DataFrame:
-        """Bin all scores of each monitored month, whichever model issued them. ``scores`` may be a stream."""
-        monitored = in_months(scores.selectExpr("snapshot_date", "score AS value"), months_in(self.current))
+    def count_scores(self, scores: DataFrame, bins: DataFrame, months: Months = None) -> DataFrame:
+        """Bin all scores of each monitored month among ``months``, whichever model issued them."""
+        with_loans = months_in(in_months(self.current, months))
+        monitored = in_months(scores.selectExpr("snapshot_date", "score AS value"), with_loans)
         return psi.count_into_bins(self.champions.assign(monitored), bins, ["model_version"], ["snapshot_date"])
 
     def score_drift(self, scores: DataFrame) -> DataFrame:
         """The stability index of each monitored month that has ``scores``."""
         bins = self.score_bins()
-        return score_drift_from_counts(self.count_scores(scores, bins), bins)
+        return psi.with_psi(self.count_scores(scores, bins), bins, ["model_version"]).selectExpr(*SCORE_DRIFT_COLUMNS)
 
     def coverage_shift(self) -> DataFrame:
         """Per monitored month, the share of loans without clickstream against that share in training."""
@@ -113,11 +114,6 @@ class DriftMonitor:
         return values.where(f"has_clickstream_history OR {always_real}[feature_no]")
 
 
-def score_drift_from_counts(counted: DataFrame, bins: DataFrame) -> DataFrame:
-    """Turn the result of ``DriftMonitor.count_scores`` into score drift rows."""
-    return psi.with_psi(counted, bins, ["model_version"]).selectExpr(*SCORE_DRIFT_COLUMNS)
-
-
 def most_drifted(input_drift: DataFrame, count: int) -> DataFrame:
     """Each month's ``count`` inputs with the highest index, beside their index a month earlier.
 

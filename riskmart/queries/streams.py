@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.concurrency import map_concurrently
 from riskmart.operators import profiling
-from riskmart.operators.lookback import LOOKBACK_COLUMNS
 from riskmart.operators.unions import per_table
 from riskmart.queries.book import LoanBook
-from riskmart.queries.stability import drift_monitor
 from riskmart.sources.csv_files import stream_extract
 from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, SOURCES
 from riskmart.streaming import datamart, models
@@ -45,7 +43,7 @@ def stream_clickstream_lookback(spark: SparkSession, data_dir: str) -> DataFrame
     book = LoanBook(spark, data_dir)
     mart = book.mart()
     datamart.track_lookback(mart, book.arriving(CLICKSTREAM)).awaitTermination()
-    return datamart.lookback_table(mart).read().selectExpr(*LOOKBACK_COLUMNS)
+    return datamart.current_lookback(mart)
 
 
 def stream_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +67,8 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's score drift, updated while scores are being issued."""
     book = LoanBook(spark, data_dir)
-    mart = book.mart()
-    models.track_score_drift(mart, drift_monitor(book), book.arriving_scores()).awaitTermination()
+    mart = book.mart("labels", "features", "bank", "decisions")
+    models.track_score_drift(mart, book.arriving_scores()).awaitTermination()
     return models.score_drift_table(mart).read()
 
 

@@ -1,7 +1,7 @@
 """A table stored as one folder per month."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -85,6 +85,21 @@ class MonthlyTable:
         folder = Folder(self.spark, self.path)
         return [each for each in self.stored_months() if folder.holds(f"{self._folder_of(each)}/batch_no={batch_no}")]
 
+    def batches_of(self, month: date) -> list[int]:
+        """The numbers of the appended batches that hold the rows of ``month``."""
+        names = Folder(self.spark, f"{self.path}/{self._folder_of(month)}").names()
+        return [int(name.removeprefix("batch_no=")) for name in names if name.startswith("batch_no=")]
+
+    def read_numbered(self, months: Months = None) -> DataFrame:
+        """The appended rows of ``months``, each with its ``batch_no``."""
+        return replace(self, columns={**self.columns, "batch_no": "bigint"}).read(months)
+
+    def replace_batches(self, rows: DataFrame, month: date, batch_no: int) -> None:
+        """Make ``month`` consist of one batch with its share of ``rows``."""
+        batch = in_months(rows, [month], self.month_column).selectExpr(*self.columns, f"{batch_no} AS batch_no")
+        writer = self._writer(batch.drop(self.month_column)).option("partitionOverwriteMode", "static")
+        writer.partitionBy("batch_no").save(f"{self.path}/{self._folder_of(month)}")
+
     def _folder_of(self, month: date) -> str:
         return f"{self.month_column}={month.isoformat()}"
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskmart.concurrency import run_concurrently
+from riskmart.months import Months
 from riskmart.operators.cleaning import clean_attributes, clean_clickstream, clean_financials, clean_loans, landed
 from riskmart.operators.curves import VINTAGE_COLUMNS, vintage_curves
-from riskmart.operators.features import PERSONAL_IDENTIFIERS, PROFILE_COLUMNS, applicant_profiles
+from riskmart.operators.features import APPLICATION_KEY, PERSONAL_IDENTIFIERS, PROFILE_COLUMNS, applicant_profiles
 from riskmart.operators.labels import DEFAULT_RULE, LabelRule, label_store
 from riskmart.operators.lookback import (
     LOOKBACK_COLUMNS,
@@ -23,7 +23,7 @@ from riskmart.operators.unions import stack
 from riskmart.plans.mart import DataMart
 from riskmart.sources.monthly_table import MonthlyTable
 from riskmart.sources.schemas import LOANS, Source
-from riskmart.streaming.sinks import StreamJob, replacing_by
+from riskmart.streaming.sinks import StreamJob, new_pairings, replacing_by
 
 
 def vintage_table(mart: DataMart) -> MonthlyTable:
@@ -31,11 +31,20 @@ def vintage_table(mart: DataMart) -> MonthlyTable:
 
 
 def lookback_table(mart: DataMart) -> MonthlyTable:
-    """The means, and the sums and counts that they are updated from."""
-    columns = LOOKBACK_COLUMNS | dict.fromkeys(LOOKBACK_TOTALS, "bigint")
+    """The sums and counts that each batch added to a customer's month."""
+    columns = {name: LOOKBACK_COLUMNS[name] for name in LOOKBACK_KEY} | dict.fromkeys(LOOKBACK_TOTALS, "bigint")
     return mart.table("gold/clickstream_lookback", columns, month_column="target_month")
 
 
+def _add_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*LOOKBACK_KEY).agg(*[F.expr(f"sum({name}) AS {name}") for name in LOOKBACK_TOTALS])
+
+
+def current_lookback(mart: DataMart, months: Months = None) -> DataFrame:
+    """The means that ``track_lookback`` keeps current, for the target ``months`` or all."""
+    return with_lookback_means(_add_totals(lookback_table(mart).read(months))).selectExpr(*LOOKBACK_COLUMNS)
+
+
 def profile_table(mart: DataMart) -> MonthlyTable:
     return mart.table("gold/applicant_profiles", PROFILE_COLUMNS)
 
@@ -49,16 +58,15 @@ def label_ledger(
     mart: DataMart, ledger: DataFrame, every: str | None = None, rule: LabelRule = DEFAULT_RULE
 ) -> StreamingQuery:
     """Append cleaned ledger rows to silver, and the labels among them to the label store."""
-    silver = mart.silver[LOANS]
+    job, silver = StreamJob(mart, "labels", every), mart.silver[LOANS]
+    add_loans, add_labels = job.appender(silver), job.appender(mart.labels)
 
     def store(loans: DataFrame, batch_no: int) -> None:
-        run_concurrently(
-            mart.spark,
-            lambda: silver.append_batch(loans, batch_no),
-            lambda: mart.labels.append_batch(label_store(loans, rule), batch_no),
-        )
+        add_loans(loans, batch_no)
+        cleaned = silver.read_numbered(silver.months_of_batch(batch_no)).where(f"batch_no = {batch_no}")
+        add_labels(label_store(cleaned, rule), batch_no)
 
-    return StreamJob(mart, "labels", every).start(clean_loans(landed(ledger)), store, [silver, mart.labels])
+    return job.start(clean_loans(landed(ledger)), store, [silver, mart.labels])
 
 
 def track_vintages(mart: DataMart, ledger: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -68,41 +76,31 @@ def track_vintages(mart: DataMart, ledger: DataFrame, every: str | None = None)
     return job.start(points, job.upserter(table, replacing_by(["cohort_month", "mob"])), [table], "update")
 
 
-def _add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    both = stored.selectExpr(*arrived.columns).unionByName(arrived)
-    sums = [F.expr(f"sum({name}) AS {name}") for name in LOOKBACK_TOTALS]
-    return with_lookback_means(both.groupBy(*LOOKBACK_KEY).agg(*sums))
-
-
 def track_lookback(mart: DataMart, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep every customer's lookback means current.
+    """Keep every customer's lookback means current; ``current_lookback`` reads them.
 
-    The stored table is the state: a batch's sums are added to it. A state store would hold a second copy of
-    every customer and month for ever, whereas old months of the table just rest in their files.
+    A batch upserts by storing only what it adds to the sums. These are merged when read, and for good when a month
+    is compacted. A state store would hold every customer and month for ever, whereas old months rest in their files.
     """
     job, table = StreamJob(mart, "clickstream_lookback", every), lookback_table(mart)
-    upsert = job.upserter(table, _add_totals)
-
-    def add(batch: DataFrame, batch_no: int) -> None:
-        upsert(lookback_totals(batch), batch_no)
-
-    return job.start(clean_clickstream(landed(clicks)), add, [table])
+    add = job.appender(table, _add_totals)
+    activity = clean_clickstream(landed(clicks))
+    return job.start(activity, lambda batch, batch_no: add(lookback_totals(batch), batch_no), [table])
 
 
 def join_profiles(
     mart: DataMart, attributes: DataFrame, financials: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append a profile as soon as both of its halves have arrived. Personal identifiers are never stored."""
-    table = profile_table(mart)
+    job, table = StreamJob(mart, "applicant_profiles", every), profile_table(mart)
+    add = job.appender(table)
 
     def pair_up(halves: Mapping[str, DataFrame], _: Sequence[date], batch_no: int) -> None:
-        new, old = f"batch_no = {batch_no}", f"batch_no < {batch_no}"
-        stated, credit = halves["attributes"], halves["financials"]
-        completed = [(stated.where(new), credit), (stated.where(old), credit.where(new))]
-        table.append_batch(stack(applicant_profiles(*pair).drop("batch_no") for pair in completed), batch_no)
+        completed = new_pairings(halves["attributes"], halves["financials"], APPLICATION_KEY, batch_no)
+        add(stack(applicant_profiles(*sides) for sides in completed), batch_no)
 
     feeds = {
         "attributes": clean_attributes(landed(attributes)).drop(*PERSONAL_IDENTIFIERS),
         "financials": clean_financials(landed(financials)),
     }
-    return StreamJob(mart, "applicant_profiles", every).gather(feeds, pair_up, [table])
+    return job.gather(feeds, pair_up, [table])

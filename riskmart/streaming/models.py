@@ -1,31 +1,53 @@
 """Streams that score loans and watch the scores."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmart.functions.literals import literal
-from riskmart.monitoring.drift import SCORE_DRIFT_COLUMNS, DriftMonitor, score_drift_from_counts
+from riskmart.monitoring.drift import SCORE_DRIFT_COLUMNS, DriftMonitor
 from riskmart.monitoring.performance import GRADE_COLUMNS, escalate, grade_cohorts, scores_by_due_month, with_labels
 from riskmart.months import months_in
+from riskmart.operators import psi
 from riskmart.operators.cleaning import clean_loans, landed
+from riskmart.operators.copies import COPIES, collapse
 from riskmart.operators.features import feature_store
 from riskmart.operators.labels import counted_labels, label_store, loans_at_mob
+from riskmart.operators.unions import stack
 from riskmart.plans.mart import DataMart
 from riskmart.plans.monitoring import publish_performance
 from riskmart.plans.scoring import champion_scores
 from riskmart.scratch import checkpoint
+from riskmart.sources.local import local_table
 from riskmart.sources.monthly_table import MonthlyTable
 from riskmart.sources.schemas import LOANS
-from riskmart.streaming.sinks import StreamJob, replacing_by
+from riskmart.streaming.sinks import StreamJob, new_pairings
+
+_BIN_COLUMNS = {"is_discrete": "boolean", "cuts": "array<double>", "baseline_counts": "array<bigint>"}
+_PAIR_COUNT_COLUMNS = {
+    "snapshot_date": "date",
+    "cohort_month": "date",
+    "model_version": "string",
+    "score": "double",
+    "label": "int",
+    COPIES: "bigint",
+}
 
 
 def score_drift_table(mart: DataMart) -> MonthlyTable:
     return mart.table("monitoring/score_drift", SCORE_DRIFT_COLUMNS)
 
 
+def _score_drift_state(mart: DataMart) -> MonthlyTable:
+    """The same files, with the bins and counts that the next batch continues from."""
+    state = {**_BIN_COLUMNS, "current_counts": "array<bigint>", "through_batch": "bigint"}
+    return replace(score_drift_table(mart), columns=SCORE_DRIFT_COLUMNS | state)
+
+
 def score_originations(mart: DataMart, ledger: DataFrame, every: str | None = None) -> StreamingQuery:
     """Score each origination row as it arrives, with the champion of its own month. Nothing is quarantined.
 
@@ -42,39 +64,85 @@ def score_originations(mart: DataMart, ledger: DataFrame, every: str | None = No
     return StreamJob(mart, "scoring", every).start(new_loans, score, [mart.predictions])
 
 
-def track_score_drift(
-    mart: DataMart, monitor: DriftMonitor, scores: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep each month's score drift current. The state is twelve counters per month.
-
-    Baselines and monitored months are fixed when the stream starts, so start it again after a month's
-    features and promotion are in and before its scores are delivered.
+class _ScoreDrift:
+    """Brings the drift table up to date with the kept scores, and with the mart's features and champions."""
+
+    def __init__(self, mart: DataMart, kept: MonthlyTable):
+        self.mart, self.kept, self.table = mart, kept, _score_drift_state(mart)
+        self.basis = self.monitor = self.bins = None
+
+    def refresh(self, batch_no: float = inf) -> None:
+        """Counts that already include ``batch_no`` may stem from half of it, and are not built on."""
+        newest = {month: max(self.kept.batches_of(month), default=-1) for month in self.kept.stored_months()}
+        champions = self.mart.champions().live_in(list(newest))
+        if not champions.models:
+            return
+        basis = (champions, self.mart.features.stored_months(), self.mart.labels.stored_months())
+        if basis != self.basis:
+            self.monitor = DriftMonitor.of(self.mart.features.read(), self.mart.read_outcomes(), champions)
+            self.basis, self.bins = basis, self.monitor.score_bins()
+
+        # There is a row per champion and per month. Counts stay valid for as long as their bins do.
+        bins = {row.model_version: [row[name] for name in _BIN_COLUMNS] for row in self.bins.collect()}
+        versions = {month: model.model_version for month in newest if (model := champions.on(month))}
+        valid = {
+            row.snapshot_date: row
+            for row in self.table.read().collect()
+            if row.model_version == versions.get(row.snapshot_date) and row.through_batch < batch_no
+            if [row[name] for name in _BIN_COLUMNS] == bins.get(row.model_version)
+        }
+        counted_to = {month: valid[month].through_batch if month in valid else -1 for month in versions}
+        if not (stale := [month for month in versions if counted_to[month] < newest[month]]):
+            return
+        uncounted = self.kept.read_numbered(stale).where(f"batch_no > {_by_month(counted_to)}")
+        earlier = local_table(self.mart.spark, [valid[month] for month in stale if month in valid], self.table.columns)
+        counts = stack([self.monitor.count_scores(uncounted, self.bins, stale), earlier])
+        drift = psi.with_psi(psi.add_counts(counts, ["snapshot_date", "model_version"]), self.bins, ["model_version"])
+        self.table.replace(drift.selectExpr("*", f"{_by_month(newest)} AS through_batch"), stale, regroup=False)
+
+
+def _by_month(numbers: Mapping[date, int]) -> str:
+    return f"CASE snapshot_date {' '.join(f'WHEN {literal(month)} THEN {n}L' for month, n in numbers.items())} END"
+
+
+def track_score_drift(mart: DataMart, scores: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep each month's score drift current, against the mart's features, labels and champions.
+
+    Every score is kept, and a batch adds only its own to its months' counters. A month whose features land after
+    its scores, or whose champion changes, is counted afresh by the next batch or when the stream next starts.
     """
-    bins = monitor.score_bins()
-    job, table = StreamJob(mart, "score_drift", every), score_drift_table(mart)
-    upsert = job.upserter(table, replacing_by(["snapshot_date"]))
+    job = StreamJob(mart, "score_drift", every)
+    kept = MonthlyTable(mart.spark, f"{job.folder}/rows", {"snapshot_date": "date", "score": "double"})
+    keep, drift = job.appender(kept), _ScoreDrift(mart, kept)
 
-    def publish(counted: DataFrame, batch_no: int) -> None:
-        upsert(score_drift_from_counts(counted, bins), batch_no)
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        keep(batch, batch_no)
+        drift.refresh(batch_no)
 
-    return job.start(monitor.count_scores(scores, bins), publish, [table], "update")
+    drift.refresh()
+    return job.start(scores.selectExpr(*kept.columns), publish, [kept, drift.table])
 
 
 def track_performance(mart: DataMart, ledger: DataFrame, scores: DataFrame, every: str | None = None) -> StreamingQuery:
     """Pair labels with earlier scores, whichever comes first, and keep performance and its alerts current.
 
-    An exact AUC can't be updated from counters, so a batch regrades the months that it adds rows to, and only
-    those. Escalation is then redone from the first of them on, which needs just the grades.
+    A batch joins only the pairs that it completes, and adds them to each cohort's counts by score and label. The
+    cohorts that gained any are regraded from those counts, and escalation is redone from the first of them on.
     """
-    grades = mart.table("monitoring/cohort_grades", GRADE_COLUMNS)
-
-    def regrade(rows: Mapping[str, DataFrame], months: Sequence[date], _: int) -> None:
-        graded = grade_cohorts(with_labels(rows["scores"], counted_labels(rows["labels"])), mart.bank.read())
-        grades.replace(graded, regroup=False)
-        publish_performance(mart, escalate(grades.read()).where(f"snapshot_date >= {literal(months[0])}"))
+    job, grades = StreamJob(mart, "performance", every), mart.table("monitoring/cohort_grades", GRADE_COLUMNS)
+    counts = MonthlyTable(mart.spark, f"{job.folder}/counts", _PAIR_COUNT_COLUMNS)
+    add_counts = job.appender(counts, collapse)
+
+    def regrade(rows: Mapping[str, DataFrame], _: Sequence[date], batch_no: int) -> None:
+        completed = new_pairings(rows["scores"], rows["labels"], ["loan_id", "snapshot_date"], batch_no)
+        pairs = stack(with_labels(due, counted_labels(labels)) for due, labels in completed)
+        add_counts(collapse(pairs.selectExpr(*counts.columns)), batch_no)
+        if months := counts.months_of_batch(batch_no):
+            grades.replace(grade_cohorts(counts.read(months), mart.bank.read()), regroup=False)
+            publish_performance(mart, escalate(grades.read()).where(f"snapshot_date >= {literal(months[0])}"))
 
     feeds = {
         "scores": scores_by_due_month(scores).drop("customer_id"),
         "labels": label_store(clean_loans(landed(ledger))).select("loan_id", "snapshot_date", "label"),
     }
-    return StreamJob(mart, "performance", every).gather(feeds, regrade, [grades])
+    return job.gather(feeds, regrade, [grades])

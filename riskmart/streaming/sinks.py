@@ -1,16 +1,16 @@
 """Exactly-once delivery of a stream's batches into monthly tables."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmart.errors import DataCheckError
 from riskmart.functions.literals import ddl, literal
 from riskmart.months import months_in
+from riskmart.operators.joins import split_by_possible_match
 from riskmart.operators.unions import per_table
 from riskmart.plans.mart import DataMart
 from riskmart.scratch import checkpoint
@@ -26,14 +26,32 @@ FeedsHandler = Callable[[Mapping[str, DataFrame], Sequence[date], int], None]
 # Combines the stored rows of the months that a batch touches with the batch, giving those months' new rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# After this many batches, the months that have gathered a quarter as many are each compacted into one.
+BATCHES_PER_COMPACTION = 64
+
 _JOURNAL_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def replacing_by(key: Sequence[str]) -> Merge:
     """A merge in which a batch row takes the place of the stored row with the same key."""
     return lambda stored, changes: stored.join(changes, list(key), "left_anti").unionByName(changes)
 
 
+def new_pairings(left: DataFrame, right: DataFrame, keys: Sequence[str], batch_no: int) -> list[tuple[DataFrame, ...]]:
+    """Two pairs of sides whose joins on ``keys`` hold, once each, the matches that the batch completed.
+
+    Of the rows of earlier batches, only those that may have one of this batch's keys get as far as a shuffle.
+    """
+    new_left, new_right = (rows.where(f"batch_no = {batch_no}") for rows in (left, right))
+    old_left, _ = split_by_possible_match(left.where(f"batch_no < {batch_no}"), new_right, keys)
+    any_right, _ = split_by_possible_match(right, new_left, keys)
+    return [tuple(rows.drop("batch_no") for rows in sides) for sides in ((new_left, any_right), (old_left, new_right))]
+
+
 def await_streams(streams: Sequence[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
     running = list(streams)
@@ -83,7 +101,24 @@ class StreamJob:
 
     def append(self, rows: DataFrame, table: MonthlyTable) -> StreamingQuery:
         """Add every row to its month of ``table``."""
-        return self.start(rows, table.append_batch, [table])
+        return self.start(rows, self.appender(table), [table])
+
+    def appender(self, table: MonthlyTable, combine: Callable[[DataFrame], DataFrame] = _unchanged) -> BatchHandler:
+        """A handler that adds each batch to ``table`` as new files, and so costs only what the batch brings.
+
+        Now and then it first rewrites the months that have many batches, with ``combine`` applied to their rows.
+        """
+
+        def handle(batch: DataFrame, batch_no: int) -> None:
+            if batch_no and batch_no % BATCHES_PER_COMPACTION == 0:
+                crowded = [m for m in table.stored_months() if 4 * len(table.batches_of(m)) >= BATCHES_PER_COMPACTION]
+                earlier = table.read_numbered(crowded).where(f"batch_no < {batch_no}").drop("batch_no")
+                compact = self._journalled(table, batch_no, combine(earlier).hint("rebalance", table.month_column))
+                for month in months_in(compact, table.month_column):
+                    table.replace_batches(compact, month, batch_no - 1)
+            table.append_batch(batch, batch_no)
+
+        return handle
 
     def gather(
         self, feeds: Mapping[str, DataFrame], handle: FeedsHandler, owns: Sequence[MonthlyTable]
@@ -96,12 +131,12 @@ class StreamJob:
         """
         rows = per_table(feeds, "feed")
         kept = MonthlyTable(self.mart.spark, f"{self.folder}/rows", dict(rows.dtypes))
-        numbered = replace(kept, columns={**kept.columns, "batch_no": "bigint"})
+        keep = self.appender(kept)
 
         def keep_and_handle(batch: DataFrame, batch_no: int) -> None:
-            kept.append_batch(batch, batch_no)
+            keep(batch, batch_no)
             if months := kept.months_of_batch(batch_no):
-                so_far = numbered.read(months)
+                so_far = kept.read_numbered(months)
                 by_feed = {
                     name: so_far.where(f"feed = {literal(name)}").selectExpr(*feed.columns, "batch_no")
                     for name, feed in feeds.items()
@@ -111,21 +146,22 @@ class StreamJob:
         return self.start(rows, keep_and_handle, [kept, *owns])
 
     def upserter(self, table: MonthlyTable, merge: Merge) -> BatchHandler:
-        """A handler that merges each batch into the months of ``table`` that it touches.
-
-        The merged months go to a journal first. If the job stops while the table is being replaced, the
-        retried batch finishes from the journal instead of merging into a half-written table.
-        """
-        journal = Folder(self.mart.spark, f"{self.folder}/journal")
+        """A handler that merges each checkpointed batch into the months of a small ``table`` that it touches."""
 
         def handle(changes: DataFrame, batch_no: int) -> None:
-            changes = checkpoint(changes)
-            if not (months := months_in(changes, table.month_column)):
-                return
-            if not (journal.holds(f"batch_no={batch_no}") and journal.holds("_SUCCESS")):
-                merged = merge(table.read(months), changes).selectExpr(*table.columns)
-                entry = merged.withColumn("batch_no", F.lit(batch_no)).write.partitionBy("batch_no")
-                entry.mode("overwrite").options(**_JOURNAL_OPTIONS).parquet(journal.path)
-            table.replace(self.mart.spark.read.schema(ddl(table.columns)).parquet(journal.path), regroup=False)
+            if months := months_in(changes, table.month_column):
+                table.replace(self._journalled(table, batch_no, merge(table.read(months), changes)), regroup=False)
 
         return handle
+
+    def _journalled(self, table: MonthlyTable, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Rows that are about to replace those they were made from, as stored by the batch's first attempt.
+
+        If the job stops while the table is being replaced, the retry finishes from this journal instead of
+        reading a half-written table.
+        """
+        journal = Folder(self.mart.spark, f"{self.folder}/journal/{table.path.rpartition('/')[2]}")
+        if not (journal.holds(f"batch_no={batch_no}") and journal.holds("_SUCCESS")):
+            entry = rows.selectExpr(*table.columns, f"{batch_no} AS batch_no").write.partitionBy("batch_no")
+            entry.mode("overwrite").options(**_JOURNAL_OPTIONS).parquet(journal.path)
+        return self.mart.spark.read.schema(ddl(table.columns)).parquet(journal.path).selectExpr(*table.columns)

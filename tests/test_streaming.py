@@ -9,16 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from riskmart import cli
 from riskmart.errors import DataCheckError
-from riskmart.monitoring.drift import DriftMonitor
-from riskmart.operators.lookback import LOOKBACK_COLUMNS
+from riskmart.months import months_in
 from riskmart.queries import expected
 from riskmart.queries.book import LoanBook
-from riskmart.queries.stability import drift_monitor
 from riskmart.sources.csv_files import extract_path, stream_extract
 from riskmart.sources.monthly_table import MonthlyTable
 from riskmart.sources.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
-from riskmart.streaming import datamart, models
-from tests.builders import month
+from riskmart.streaming import datamart, models, sinks
+from tests.builders import data_files, month
 from tests.comparison import assert_same_rows, run_sql
 
 STREAMED_TABLES = ("loan_daily", "customer_attributes", "customer_financials", "clickstream", "issued_scores")
@@ -45,8 +43,7 @@ def vintage_curves(book, inbox):
 
 def clickstream_lookback(book, inbox):
     mart = book.mart()
-    table = datamart.lookback_table(mart)
-    return lambda: datamart.track_lookback(mart, inbox.arriving(CLICKSTREAM)), lambda: table.read()[[*LOOKBACK_COLUMNS]]
+    return lambda: datamart.track_lookback(mart, inbox.arriving(CLICKSTREAM)), lambda: datamart.current_lookback(mart)
 
 
 def profile_join(book, inbox):
@@ -63,8 +60,8 @@ def scoring(book, inbox):
 
 
 def score_drift(book, inbox):
-    mart, monitor = book.mart(), drift_monitor(book)
-    return lambda: models.track_score_drift(mart, monitor, inbox.arriving_scores()), models.score_drift_table(mart).read
+    mart = book.mart("labels", "features", "bank", "decisions")
+    return lambda: models.track_score_drift(mart, inbox.arriving_scores()), models.score_drift_table(mart).read
 
 
 def performance_monitor(book, inbox):
@@ -97,26 +94,62 @@ def test_deliveries_and_restarts_do_not_change_the_result(job, final_tables, boo
 
 
 @pytest.mark.parametrize(
-    ("job", "write"), [(label_store, "append_batch"), (vintage_curves, "replace"), (clickstream_lookback, "replace")]
+    ("job", "write"),
+    [
+        (label_store, "append_batch"),
+        (vintage_curves, "replace"),
+        (clickstream_lookback, "append_batch"),
+        (clickstream_lookback, "replace_batches"),
+        (score_drift, "append_batch"),
+    ],
 )
 def test_a_crash_during_a_write_loses_and_doubles_nothing(job, write, spark, book, book_dir, tmp_path, monkeypatch):
+    if write == "replace_batches":
+        monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 1)
     deliver(book_dir, tmp_path, 0)
     start, read = job(book, LoanBook(spark, str(tmp_path)))
     start().awaitTermination()
     deliver(book_dir, tmp_path, 1)
     write_all = getattr(MonthlyTable, write)
 
-    def write_half_and_crash(table, rows, *arguments):
-        write_all(table, rows.sample(0.5, seed=1), *arguments)
+    def write_half_and_crash(table, rows, *arguments, **options):
+        write_all(table, rows.sample(0.5, seed=1), *arguments, **options)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(MonthlyTable, write, write_half_and_crash)
         start().awaitTermination()
     start().awaitTermination()
     assert_same_rows(read().toArrow(), run_sql(expected.statement(f"stream_{job.__name__}"), book_dir))
 
 
+def test_scores_that_arrive_before_their_month_is_built_are_not_lost(book, book_dir, tmp_path):
+    mart = book.mart("labels", "features", "bank", "decisions", before=month(3))
+    options = ["stream", "score-drift", "--mart", mart.root, "--extracts", str(tmp_path)]
+    for part in range(2):
+        deliver(book_dir, tmp_path, part)
+        cli.main([*options, "--scores", f"{tmp_path}/issued_scores.parquet"])
+    assert max(months_in(models.score_drift_table(mart).read())) == month(2)
+
+    mart.labels.replace(book.labels())
+    mart.features.replace(book.features())
+    mart.bank.save_rows(book.bank())
+    mart.decisions.record(book.promotion_log())
+    cli.main([*options, "--scores", f"{tmp_path}/issued_scores.parquet"])
+    found = models.score_drift_table(mart).read().toArrow()
+    assert_same_rows(found, run_sql(expected.statement("score_drift"), book_dir))
+
+
+def test_a_small_late_batch_adds_its_own_rows_and_rewrites_none(spark, book_dir, mart, tmp_path):
+    deliver(book_dir, tmp_path, 0)
+    clicks, table = LoanBook(spark, str(tmp_path)).arriving(CLICKSTREAM), datamart.lookback_table(mart)
+    datamart.track_lookback(mart, clicks).awaitTermination()
+    files, rows = data_files(table.path), table.read().count()
+    pq.write_table(pq.read_table(f"{book_dir}/clickstream.parquet")[-5:], tmp_path / "clickstream.parquet/late.parquet")
+    datamart.track_lookback(mart, clicks).awaitTermination()
+    assert files < data_files(table.path) and table.read().count() <= rows + 3 * 5
+
+
 def test_a_late_csv_delivery_adds_to_its_month(spark, mart, tmp_path):
     folder = Path(extract_path(str(tmp_path), ATTRIBUTES))
     folder.mkdir()
@@ -136,8 +169,7 @@ def test_the_command_line_starts_a_stream(book, book_dir, mart):
 
 
 def test_score_drift_without_any_champion_stays_empty(book, mart):
-    monitor = DriftMonitor.of(mart.features.read(), mart.read_outcomes(), mart.champions())
-    models.track_score_drift(mart, monitor, book.arriving_scores()).awaitTermination()
+    models.track_score_drift(mart, book.arriving_scores()).awaitTermination()
     assert models.score_drift_table(mart).read().isEmpty()
 
 
