@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.operators.joins import join_splitting_hot_keys
+from riskmart.operators.joins import join_splitting_hot_keys, split_by_possible_match
 
 DOC_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
-# The filter in `attach` is broadcast as at most 2**20 rows of two longs, whatever the size of the data.
-_FILTER_WORDS = 1 << 20
 _ROWS_PER_SLICE = 100_000
 
 
@@ -40,20 +38,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join (``left`` or ``inner``) wide rows to checkpointed facts that concern only some of them.
-
-    A bit filter of bounded size finds most rows without a fact, and those are not shuffled. With tens of
-    millions of facts the filter fills up, and this turns gradually into the plain join.
-    """
-    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
-    bit_filter = facts.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
-    probed = rows.join(F.broadcast(bit_filter), word == F.col("filter_word"), "left")
-    may_match = F.coalesce("filter_bits", F.lit(0)).bitwiseAND(bit) != 0
-    joined = join_splitting_hot_keys(probed.where(may_match).select(rows.columns), facts, [key], how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(probed.where(~may_match).select(rows.columns), allowMissingColumns=True)
+    """Join (``left`` or ``inner``) wide rows to checkpointed facts about some of them, shuffling only those."""
+    concerned, others = split_by_possible_match(rows, facts, [key])
+    joined = join_splitting_hot_keys(concerned, facts, [key], how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def keep_one_of_each(docs: DataFrame, losers: DataFrame) -> DataFrame:

@@ -1,11 +1,7 @@
 """Run this package's NumPy code on the executors, a bounded piece of data at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-import riskmart
-from riskmart.scratch import scratch_folder
-from riskmart.sources.folders import Folder
+from riskmart.executors import ship_package
+from riskmart.session import tune
 
 # Arrays with eight bytes for each byte of this much text still fit a processor's cache.
 CHUNK_BYTES = 1 << 17
@@ -25,22 +20,6 @@ CHUNK_BYTES = 1 << 17
 Batches = Iterable[pa.RecordBatch]
 
 
-@cache
-def _ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, from an archive in the shared folder."""
-    root = Path(riskmart.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(root.rglob("*.py")):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(spark, "code")
-    target = Folder(spark, f"{folder}/{folder.rpartition('/')[2]}.zip")
-    stream = target.file_system.create(target.hadoop_path)
-    stream.write(content.getvalue())
-    stream.close()
-    spark.sparkContext.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
-
-
 def in_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``chunk_bytes`` in their ``text`` column. No row is cut."""
     for batch in batches:
@@ -79,7 +58,7 @@ def map_chunks(
     **arguments,
 ) -> DataFrame:
     """Apply ``function(chunk, **arguments)``, which returns the columns of ``schema``, to all chunks of ``rows``."""
-    _ship_package(rows.sparkSession)
+    ship_package(tune(rows.sparkSession))
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
@@ -94,7 +73,7 @@ def map_chunks(
 
 def text_function(function: Callable[..., Sequence], data_type: str, **arguments) -> Callable[[Column | str], Column]:
     """``function(texts, **arguments)``, which returns a value per text, as a function of a column. Null is empty."""
-    _ship_package(SparkSession.active())
+    ship_package(tune(SparkSession.active()))
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     def each_batch(texts: pa.Array) -> pa.Array:
