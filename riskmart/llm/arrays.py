@@ -1,12 +1,13 @@
 """Bytes, words and hashes of a chunk of texts as flat NumPy arrays."""
 
-from functools import lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
+_BLOCK = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -41,19 +42,31 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
-@lru_cache(maxsize=3)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+@cache
+def _powers(base: int) -> np.ndarray:
+    """The powers of ``base`` from the first to `_BLOCK`, modulo 2**64."""
+    return np.cumprod(np.full(_BLOCK, base, np.uint64))
+
+
+def _times_powers(values: np.ndarray, base: int) -> np.ndarray:
+    """Multiply the values in place by the first, second and further powers of ``base``."""
+    for start in range(0, len(values), _BLOCK):
+        block = values[start : start + _BLOCK]
+        block *= _powers(base)[: len(block)]
+        if start:
+            block *= np.uint64(pow(base, start, 1 << 64))
+    return values
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A polynomial hash of each ``data[start:end]``, in a time that doesn't depend on the spans' lengths."""
-    powers, inverses = _powers(max(18, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.add(data, np.uint64(1), out=sums[1:], dtype=np.uint64)
-    sums[1:] *= powers[1 : len(data) + 1]
-    np.cumsum(sums, out=sums)
-    return (sums[ends] - sums[starts]) * inverses[starts]
+    np.cumsum(_times_powers(sums, _BASE), out=sums)
+    hashes = sums[ends] - sums[starts]
+    sums.fill(1)
+    hashes *= _times_powers(sums, pow(_BASE, -1, 1 << 64))[starts]
+    return hashes
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

@@ -30,6 +30,7 @@ from riskmart.scratch import checkpoint
 _RUNS = f"seed long, text binary, doc {DOC_TYPE}, start long, copies long"
 # A byte of a run can stand for most of a window, so this much text is up to 20 MB of windows to sort.
 _SORTED_BYTES = 1 << 16
+_WINDOWS_AT_ONCE = 1 << 20
 
 
 def _seed_lengths(length: int) -> list[int]:
@@ -40,30 +41,45 @@ def _seed_lengths(length: int) -> list[int]:
     return lengths
 
 
+def _merged(*positions: np.ndarray) -> np.ndarray:
+    """The distinct values of ascending arrays, in order."""
+    together = np.sort(np.concatenate(positions), kind="stable")
+    return together[run_bounds(together)[:-1]]
+
+
+def _seed_changes(data: np.ndarray, start: int, length: int, seed_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of a block of windows from ``start``: those whose seed lies elsewhere than the last one's, and their seeds."""
+    data = data[start : start + _WINDOWS_AT_ONCE + length - 1]
+    size = max(len(data) - seed_length + 1, 0)
+    hashes = span_hashes(data, slice(0, size), slice(seed_length, seed_length + size))
+    # The position in the low bits breaks ties towards the left, and is found along with the minimum.
+    position_mask = np.uint64((1 << 32) - 1)
+    least = hashes & ~position_mask | np.arange(size, dtype=np.uint64)
+    covered, choices = 1, length - seed_length + 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    changes = run_bounds(least)[:-1]
+    return start + changes, hashes[least[changes] & position_mask].view(np.int64)
+
+
 class _Runs:
-    """The windows of a chunk's texts, as maximal runs that share one occurrence of a seed.
+    """The windows of a chunk's texts, as runs that share one occurrence of a seed.
 
     Run ``i`` is ``counts[i]`` windows from byte ``starts[i]`` of ``data``, in text ``rows[i]``.
     """
 
     def __init__(self, texts: pa.Array, length: int, seed_length: int):
         self.data, self.bounds = flat_bytes(texts)
-        size = max(len(self.data) - seed_length + 1, 0)
-        hashes = span_hashes(self.data, slice(0, size), slice(seed_length, seed_length + size))
-        # The position in the low bits breaks ties towards the left, and is found along with the minimum.
-        position_mask = np.uint64((1 << 32) - 1)
-        least = hashes & ~position_mask | np.arange(size, dtype=np.uint64)
-        covered, choices = 1, length - seed_length + 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
         window_ends = np.maximum(self.bounds[1:] - length + 1, self.bounds[:-1])
-        cuts = np.unique(np.concatenate([run_bounds(least), self.bounds, window_ends]))
+        blocks = range(0, max(len(self.data), 1), _WINDOWS_AT_ONCE)
+        found = [_seed_changes(self.data, start, length, seed_length) for start in blocks]
+        changes, seeds = map(np.concatenate, zip(*found, strict=True))
+        cuts = _merged(changes, self.bounds, window_ends)
         rows = np.searchsorted(self.bounds, cuts[:-1], "right") - 1
         within_text = cuts[:-1] < window_ends[rows]
         self.rows, self.starts, self.counts = rows[within_text], cuts[:-1][within_text], np.diff(cuts)[within_text]
-        self.seeds = hashes[least[self.starts] & position_mask].view(np.int64)
+        self.seeds = seeds[np.searchsorted(changes, self.starts, "right") - 1]
 
     def restrict(self, wanted: pa.ListArray) -> "_Runs":
         """Keep the runs whose seed is listed for their text."""
@@ -90,9 +106,9 @@ def _cut_runs(chunk: pa.RecordBatch, length: int, seed_length: int):
     if "seeds" in chunk.schema.names:
         runs.restrict(chunk["seeds"])
     data, distinct = runs.data.tobytes(), {}
-    spans = np.column_stack([runs.rows, runs.starts, runs.starts + runs.counts + length - 1]).tolist()
-    same_as = [distinct.setdefault((row, data[start:end]), run) for run, (row, start, end) in enumerate(spans)]
-    first, repeats = np.unique(np.array(same_as, np.int64), return_counts=True)
+    spans = zip(*map(memoryview, (runs.rows, runs.starts, runs.starts + runs.counts + length - 1)), strict=True)
+    same_as = (distinct.setdefault((row, data[start:end]), run) for run, (row, start, end) in enumerate(spans))
+    first, repeats = np.unique(np.fromiter(same_as, np.int64), return_counts=True)
     rows = runs.rows[first]
     return (
         runs.seeds[first],
@@ -148,7 +164,7 @@ def _remove_spans(chunk: pa.RecordBatch, length: int, seed_length: int):
     survivors = bounds[pc.list_parent_indices(chunk["survivors"]).to_numpy()] + offsets
     is_repeat = _covered(starts, starts + runs.counts, len(data)) & ~_covered(survivors, survivors + counts, len(data))
 
-    edges = np.union1d(run_bounds(is_repeat), bounds)
+    edges = _merged(run_bounds(is_repeat), bounds)
     repeats = np.flatnonzero(is_repeat[edges[:-1]])
     starts, ends = edges[repeats], edges[repeats + 1] + length - 1
     rows = np.searchsorted(bounds, starts, "right") - 1

@@ -82,6 +82,14 @@ def test_odd_rows_and_empty_tables(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
 
+def test_repeats_are_found_anywhere_in_texts_of_megabytes(spark):
+    long = random.Random(0).randbytes(1_500_000).hex()
+    middle = 2**20
+    rows = [(1, long), (2, f"<{long[middle - 300 : middle + 300]}>"), (3, f"<{long[-400:]}"), (4, "a" * 2_000_000)]
+    found = remove_repeated_spans(documents(spark, rows), keep_first=False).drop("kept")
+    assert sorted(found.collect()) == [(1, 3_000_000, 1000, 2), (2, 602, 600, 1), (3, 401, 400, 1), (4, *[2_000_000] * 2, 1)]
+
+
 def test_the_corpus_loses_every_copy_of_its_repeats(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = queries.read_table(spark, folder, "documents").collect()
