@@ -1,3 +1,3 @@
 """Credit-risk data mart, default models and model monitoring on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
