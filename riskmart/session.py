@@ -11,6 +11,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keep a sketch per input and model in memory, instead of sorting all values once there are 128 sketches.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "256",
+    # Batches for Python are held outside the heap, several times over. Small ones cost no speed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 STARTUP_SETTINGS = {
     # Free a checkpoint's files once no DataFrame refers to it.
