@@ -1,9 +1,11 @@
 """Join documents by the Jaccard similarity of their word shingles, with a MinHash LSH forest.
 
 After Bawa, Condie and Ganesan (2005). Each tree labels a document with a string of MinHash digits, and the sorted
-labels form a prefix trie. A search starts at the leaves and shortens the matched prefix, in all trees together,
-until the chance of having met any partner reaches the target recall. How far that is depends on the threshold and
-on the document. Everything met on the way is then verified on the whole shingle sets.
+labels form a prefix trie. A search starts at the leaves and shortens the matched prefixes until the chance of having
+met any one partner reaches the target recall. Everything met on the way is verified on the whole shingle sets.
+
+The search adapts to the document. How far it climbs depends on the weakest link that the document can have, and it
+spares the few trees where it would meet the largest crowds, as all pages with the same boilerplate would.
 
 No search climbs above a known depth, so the sub-tries below it are independent, and Spark deals them to the tasks.
 """
@@ -11,6 +13,7 @@ No search climbs above a known depth, so the sub-tries below it are independent,
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskmart.llm.arrays import Words, bounds_of, mix, ranges, sorted_sets
-from riskmart.llm.neighbourhoods import SKETCHES, linked_classes, verified
+from riskmart.llm.neighbourhoods import SKETCHES, Similarity, linked_classes
 from riskmart.llm.tables import doc_key, keep_one_of_each, whole_text
 from riskmart.llm.workers import map_chunks
 from riskmart.scratch import checkpoint
@@ -45,19 +48,23 @@ class Forest:
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.99999
-    trees: int = 32
+    trees: int = 50
+    spare_trees: int = 3
     depth: int = 8
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and min(self.shingle_words, self.depth) > 0):
+        sizes = (self.shingle_words, self.depth, self.spare_trees + 1, self.trees - self.spare_trees)
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and min(sizes) > 0):
             raise ValueError(f"{self} has a setting out of range")
         if not self.root_depth:
             raise ValueError(f"{self.trees} trees can't reach a recall of {self.recall} at {self.threshold}")
 
     def stopping_depths(self, similarities: np.ndarray) -> np.ndarray:
-        """The longest prefix that two sets of each similarity share in some tree with the target probability."""
-        reached = 1 - (1 - similarities[:, None] ** np.arange(1, self.depth + 1)) ** self.trees >= self.recall
-        return reached.sum(axis=1)
+        """The longest prefix that sets of each similarity share in more than the spare trees, at the target recall."""
+        chance = similarities[:, None] ** np.arange(1, self.depth + 1)
+        too_few = range(self.spare_trees + 1)
+        missed = sum(comb(self.trees, n) * chance**n * (1 - chance) ** (self.trees - n) for n in too_few)
+        return (1 - missed >= self.recall).sum(axis=1)
 
     @property
     def root_depth(self) -> int:
@@ -97,11 +104,10 @@ def _sketch(chunk: pa.RecordBatch, forest: Forest):
     return chunk["doc"], [sha256(members).digest()[:16] for members in sets], buckets
 
 
-def _search_forest(chunk: pa.RecordBatch, forest: Forest):
-    sets = shingle_sets(chunk["text"], forest.shingle_words)
+def _search_forest(chunk: pa.RecordBatch, sets: list[np.ndarray], forest: Forest):
     nodes = _trie_nodes(forest.labels(sets, forest.depth))
     stops = forest.stopping_depths(forest.weakest_links(np.array([len(members) for members in sets])))
-    # The trees whose sub-trie, for this row, belongs to a neighbourhood with a lesser leader.
+    # By tree and row: whether the row searches that tree in this neighbourhood, or in one with a lesser leader.
     rows = pc.list_parent_indices(chunk["leaders"]).to_numpy()
     trees, leaders = (column.to_numpy() for column in chunk["leaders"].flatten().flatten())
     led_earlier = np.zeros((forest.trees, len(chunk)), bool)
@@ -110,26 +116,29 @@ def _search_forest(chunk: pa.RecordBatch, forest: Forest):
     led_here[trees, rows] = leaders == chunk["leader"].to_numpy()[rows]
     root_depth = forest.root_depth
 
-    def links_between(left: np.ndarray, right: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    def candidates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         def same_node(depth: int) -> np.ndarray:
             return nodes[depth - 1][:, left, None] == nodes[depth - 1][:, None, right]
 
-        met = np.zeros_like(allowed)
+        met = np.zeros((len(left), len(right)), bool)
         for depth in range(forest.depth, max(stops[left].min(), stops[right].min()) - 1, -1):
             met |= same_node(depth).any(axis=0) & (stops[left, None] <= depth) & (stops[right] <= depth)
         # A pair belongs to the least leader of the sub-tries that it shares, and so is counted once.
         same_root = same_node(root_depth)
-        here, earlier = ((same_root & led[:, left, None]).any(axis=0) for led in (led_here, led_earlier))
-        candidates = allowed & met & here & ~earlier
-        return verified(candidates, [sets[row] for row in left], [sets[row] for row in right], forest.threshold)
+        here, earlier = (
+            (same_root & led[:, left, None] & led[:, None, right]).any(axis=0) for led in (led_here, led_earlier)
+        )
+        return met & here & ~earlier
 
-    return links_between
+    return candidates
 
 
-def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
+def _classes(docs: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     texts = docs.select(doc_key(), whole_text())
     sketches = map_chunks(texts, _sketch, SKETCHES, forest=forest)
-    return linked_classes(texts, sketches, partial(_search_forest, forest=forest))
+    sets_of, search = partial(shingle_sets, width=forest.shingle_words), partial(_search_forest, forest=forest)
+    similarity = Similarity(sets_of, forest.threshold, search, forest.spare_trees)
+    return linked_classes(texts, sketches, similarity, count_links)
 
 
 def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -137,18 +146,18 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     Words are separated by ASCII white space and compared in lower case. A text with fewer words than a shingle,
     or with none, is linked only to texts with the same words. Repeated rows are linked like any other copies.
-    Copies are merged before the search. Counting the links in a group of different near copies takes time in
-    proportion to their pairs; that work is spread over the tasks and writes no pair down.
+    Copies are merged before the search, and the links among many close copies are counted without comparing them.
+    A looser group takes time in proportion to its pairs; that work is spread over the tasks.
 
     Returns ``doc_id``, ``class_id`` (the class's least id, null last), ``class_size`` and ``n_links``, the number
     of other rows that are linked to this one directly.
     """
-    classes = _classes(docs, forest)
+    classes = _classes(docs, forest, count_links=True)
     return classes.selectExpr("doc.doc_id AS doc_id", "first.doc_id AS class_id", "class_size", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row of each of the `similarity_classes`, the one with the least id, with all its columns."""
-    repeats = _classes(docs, forest).where("class_size > 1").groupBy("doc", "first").count()
+    repeats = _classes(docs, forest, count_links=False).where("class_size > 1").groupBy("doc", "first").count()
     losers = repeats.where("doc != first OR count > 1").selectExpr("doc", "doc = first AS one_stays")
     return keep_one_of_each(docs, checkpoint(losers))

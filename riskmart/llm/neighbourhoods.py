@@ -3,9 +3,13 @@
 A bucket is led by its least node, and the buckets with the same leader make up a *neighbourhood*. Near copies
 share many buckets but few leaders, so a text travels a few times instead of once per bucket or partner. A large
 neighbourhood is cut into blocks, and each pair of blocks is a *tile*: a bounded job for one task.
+
+Where a leader has many followers, each is first compared with the leader alone. Those close enough to it form a
+*core* whose members need no comparing with each other, so a huge group of close copies takes linear time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -14,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.functions.windows import over, running
 from riskmart.llm.arrays import bounds_of, rows_of
 from riskmart.llm.components import connected_components
 from riskmart.llm.tables import DOC_TYPE, attach, shuffle_partitions
 from riskmart.llm.workers import in_whole_groups, map_chunks, run_bounds
 from riskmart.operators.joins import join_splitting_hot_keys
+from riskmart.operators.unions import stack
 from riskmart.scratch import checkpoint
 
 # What an operator works out for each document: a digest of its set, and the buckets in which to look for partners.
@@ -28,9 +34,31 @@ _BLOCK_DOCUMENTS = 256
 _BLOCK_BYTES = 1 << 21
 _COLUMNS_AT_ONCE = 4096
 _TILE = ["leader", "low", "high"]
+_NO_CORE = -1
+
+
+def _all_pairs(chunk: pa.RecordBatch, sets: Sequence[np.ndarray]) -> Callable:
+    return lambda left, right: True
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if the sets that ``sets_of`` makes of them have a Jaccard similarity of ``threshold`` or more.
+
+    ``search(chunk, sets)`` prepares some tiles. It returns a function of a tile's left and right rows that gives the
+    matrix of the pairs to verify. Links can be counted only if it offers each pair in just one neighbourhood.
+
+    Each document leaves out its ``spare_buckets`` most crowded buckets. All rank the buckets alike, so a pair that
+    shares more buckets than that still meets, in the least crowded one.
+    """
 
+    sets_of: Callable[[pa.Array], list[np.ndarray]]
+    threshold: float
+    search: Callable = _all_pairs
+    spare_buckets: int = 0
 
-def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+
+def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The size of the intersection of each left set with each right set, as products of indicator matrices."""
     left_values, right_values = np.concatenate(left), np.concatenate(right)
     values, columns = np.unique(np.concatenate([left_values, right_values]), return_inverse=True)
@@ -52,7 +80,7 @@ def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndar
     return total
 
 
-def verified(candidates: np.ndarray, left: list, right: list, threshold: float) -> np.ndarray:
+def _verified(candidates: np.ndarray, left: list, right: list, threshold: float) -> np.ndarray:
     """Which candidate pairs of non-empty sets have a Jaccard similarity of ``threshold`` or more.
 
     Pairs whose sizes alone rule that out are pruned first, and sets without a pair left are not compared.
@@ -62,7 +90,7 @@ def verified(candidates: np.ndarray, left: list, right: list, threshold: float)
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
     shared = np.zeros(candidates.shape, np.int64)
     if len(rows):
-        shared[np.ix_(rows, columns)] = overlaps([left[row] for row in rows], [right[column] for column in columns])
+        shared[np.ix_(rows, columns)] = _overlaps([left[row] for row in rows], [right[column] for column in columns])
     return candidates & (shared / (left_sizes + right_sizes - shared) >= threshold)
 
 
@@ -85,71 +113,112 @@ def _tile_sides(chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
             yield left, right
 
 
-def _compare_tiles(chunk: pa.RecordBatch, comparison):
+def _compare_tiles(chunk: pa.RecordBatch, similarity: Similarity):
     """Sum up each tile's links by row: how many documents it is linked to, and the least node it is connected to."""
-    links_between = comparison(chunk)
+    sets = similarity.sets_of(chunk["text"])
+    candidates = similarity.search(chunk, sets)
     nodes, copies = chunk["node"].to_numpy(), chunk["copies"].to_numpy()
     partners, least = np.zeros(len(chunk), np.int64), nodes.copy()
     for left, right in _tile_sides(chunk):
-        itself = left[:, None] == right
-        links = links_between(left, right, ~itself)
+        itself, sides = left[:, None] == right, ([sets[row] for row in side] for side in (left, right))
+        links = _verified(candidates(left, right) & ~itself, *sides, similarity.threshold)
         partners[left], partners[right] = links @ copies[right], copies[left] @ links
         least[left], least[right] = _least_connected(links | itself, nodes[left], nodes[right])
     return nodes[partners > 0], least[partners > 0], partners[partners > 0]
 
 
-def _tiles(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each text that shares a bucket, once for every tile that it is in, with the ``leaders`` of its buckets."""
+def _close_to_leader(chunk: pa.RecordBatch, similarity: Similarity, at_least: float):
+    own, leaders = (similarity.sets_of(chunk[name]) for name in ("text", "leader_text"))
+    shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(own, leaders, strict=True)])
+    either = np.array([len(first) + len(second) for first, second in zip(own, leaders, strict=True)]) - shared
+    return chunk.select(["node", "core", "copies"]).filter(shared / either >= at_least).columns
+
+
+def _members(texts: DataFrame, sets: DataFrame, spare_buckets: int) -> DataFrame:
+    """Each node that shares a bucket, with its ``text``, its ``copies`` and the ``leaders`` of those buckets."""
     entries = sets.select("node", F.posexplode("buckets").alias("place", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = checkpoint(buckets.where("leader != last").drop("last"))
-    led = attach(entries, shared, "bucket", "inner").groupBy("node")
-    led = led.agg(F.collect_list(F.struct("place", "leader")).alias("leaders"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("crowd"))
+    by_node = attach(entries, checkpoint(buckets.where("crowd > 1")), "bucket", "inner").groupBy("node")
+    ranked = by_node.agg(F.sort_array(F.collect_list(F.struct("crowd", "bucket", "place", "leader"))).alias("shared"))
+    searched = f"slice(shared, 1, size(shared) - {spare_buckets})"
+    led = ranked.where(F.size("shared") > spare_buckets).selectExpr(
+        "node", f"transform({searched}, each -> struct(each.place, each.leader)) AS leaders"
+    )
     candidates = checkpoint(led.join(sets.select("node", "doc", "copies").hint("merge"), "node"))
     # A row may be repeated, and its text is wanted once.
-    members = checkpoint(attach(texts, candidates, "doc", "inner").drop("doc").distinct())
+    return checkpoint(attach(texts, candidates, "doc", "inner").drop("doc").distinct())
+
+
+def _cores(members: DataFrame, similarity: Similarity, at_least: float) -> DataFrame:
+    """The ``core`` of each member that is ``at_least`` similar to its least leader, if that has many followers."""
+    followers = members.select("node", "copies", "text", F.array_min("leaders.leader").alias("core"))
+    crowded = checkpoint(followers.groupBy("core").count().where(F.col("count") > _BLOCK_DOCUMENTS).select("core"))
+    if crowded.isEmpty():
+        return followers.select("node", "core", "copies").limit(0)
+    leaders = members.selectExpr("node AS core", "text AS leader_text").join(crowded, "core")
+    beside = join_splitting_hot_keys(followers, leaders, ["core"])
+    schema = "node long, core long, copies long"
+    return checkpoint(map_chunks(beside, _close_to_leader, schema, similarity=similarity, at_least=at_least))
+
 
+def _tiles(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each member once for every tile that it is in. The blocks of one core face all blocks but each other."""
+    members = members.join(cores.select("node", "core"), "node", "left").fillna({"core": _NO_CORE})
     members = members.withColumn("leader", F.explode(F.array_distinct("leaders.leader")))
     load = F.greatest(F.count("*") / _BLOCK_DOCUMENTS, F.sum(F.octet_length("text")) / _BLOCK_BYTES)
-    sizes = members.groupBy("leader").agg(F.ceil(load).alias("blocks"))
-    dealt = join_splitting_hot_keys(members, sizes, ["leader"]).selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+    parts = members.groupBy("leader", "core").agg(F.ceil(load).alias("own"))
+    parts = parts.selectExpr(
+        "*", f"sum(own) {running(['leader'], 'core')} - own AS earlier", f"sum(own) {over(['leader'])} AS blocks"
+    )
+    dealt = join_splitting_hot_keys(members, parts, ["leader", "core"]).selectExpr(
+        "*", "earlier + pmod(xxhash64(node), own) AS block", f"IF(core = {_NO_CORE}, 0, own) AS skipped"
+    )
     # Spread the members before they are copied to their tiles, so that many tasks share the copying.
     return (
-        dealt.repartition("node")
-        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS facing")
-        .selectExpr("* EXCEPT (blocks, facing)", "least(block, facing) AS low", "greatest(block, facing) AS high")
+        dealt.where("blocks > skipped")
+        .repartition("node")
+        .selectExpr("*", "explode(sequence(0L, blocks - skipped - 1)) AS turn")
+        .selectExpr("*", "IF(turn < earlier, turn, turn + skipped) AS facing")
+        .selectExpr(*members.columns, "block", "least(block, facing) AS low", "greatest(block, facing) AS high")
     )
 
 
-def linked_classes(texts: DataFrame, sketches: DataFrame, comparison) -> DataFrame:
+def _links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Rows of ``node``, an ``other`` node that it is connected to, and some of its ``partners``."""
+    # Jaccard distance is a metric, so any two sets within half the allowed distance of a third are linked.
+    cores = _cores(members, similarity, (1 + similarity.threshold) / 2 if count_links else similarity.threshold)
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
+    within_cores = join_splitting_hot_keys(cores, totals, ["core"]).selectExpr("node", "core", "total - copies")
+    # A stated number of partitions isn't merged by size, which would ignore how much work a tile is.
+    within_tiles = map_chunks(
+        _tiles(members, cores).repartition(shuffle_partitions(members), *_TILE).sortWithinPartitions(*_TILE),
+        _compare_tiles,
+        "node long, other long, partners long",
+        partial(in_whole_groups, keys=_TILE),
+        similarity=similarity,
+    )
+    return checkpoint(within_tiles.union(within_cores))
+
+
+def linked_classes(texts: DataFrame, sketches: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Link the documents (``doc``, ``text``) within their buckets, and close the links into classes.
 
     ``sketches`` has the columns of `SKETCHES`. Documents with one digest are linked without being compared.
-    ``comparison(chunk)`` prepares some tiles and returns a function of (left rows, right rows, allowed pairs)
-    that gives the matrix of links. Partners are counted rightly if it links each pair in one neighbourhood only.
-
-    Returns, for each row, ``doc``, the ``first`` document of its class (least id, null last), ``class_size`` and
-    ``n_links``.
+    Returns, for each row, ``doc``, the ``first`` document of its class (least id, null last), ``class_size`` and,
+    if asked for, ``n_links``. Without that count, a core takes in everything that is linked to its leader.
     """
     sketches = checkpoint(sketches)
     rank = F.struct(F.isnull("doc.doc_id").alias("no_id"), "doc")
     sets = sketches.groupBy("digest", "buckets").agg(F.min(rank)["doc"].alias("doc"), F.count("*").alias("copies"))
     sets = checkpoint(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    # A stated number of partitions isn't merged by size, which would ignore how much work a tile is.
-    found = map_chunks(
-        _tiles(texts, sets).repartition(shuffle_partitions(texts), *_TILE).sortWithinPartitions(*_TILE),
-        _compare_tiles,
-        "node long, other long, partners long",
-        partial(in_whole_groups, keys=_TILE),
-        comparison=comparison,
-    )
-    found = checkpoint(found)
-    components = connected_components(found.where("node != other").drop("partners"))
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    links = _links(_members(texts, sets, similarity.spare_buckets), similarity, count_links)
+    components = connected_components(links.where("node != other").drop("partners"))
+    found = stack([links.drop("other"), components]).groupBy("node")
+    found = found.agg(F.sum("partners").alias("partners"), F.max("component").alias("component"))
     nodes = checkpoint(
-        sets.join(components.hint("merge"), "node", "left")
-        .join(partners.hint("merge"), "node", "left")
+        sets.join(found.hint("merge"), "node", "left")
+        .where("component IS NOT NULL OR copies > 1")
         .selectExpr(
             "digest",
             "doc",
@@ -157,7 +226,6 @@ def linked_classes(texts: DataFrame, sketches: DataFrame, comparison) -> DataFra
             "coalesce(component, node) AS component",
             "coalesce(partners, 0) + copies - 1 AS n_links",
         )
-        .where("n_links > 0")
     )
     classes = nodes.groupBy("component").agg(F.min(rank)["doc"].alias("first"), F.sum("copies").alias("class_size"))
     by_digest = join_splitting_hot_keys(nodes.drop("doc"), classes, ["component"])
@@ -165,5 +233,5 @@ def linked_classes(texts: DataFrame, sketches: DataFrame, comparison) -> DataFra
         "doc",
         "coalesce(first, doc) AS first",
         "coalesce(class_size, 1L) AS class_size",
-        "coalesce(n_links, 0L) AS n_links",
+        *["coalesce(n_links, 0L) AS n_links"] * count_links,
     )

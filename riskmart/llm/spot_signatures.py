@@ -7,7 +7,7 @@ describe a page's content rather than its frame.
 import base64
 import string
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.arrays import Words, bounds_of, mix, sorted_sets
-from riskmart.llm.neighbourhoods import linked_classes, verified
+from riskmart.llm.neighbourhoods import Similarity, linked_classes
 from riskmart.llm.tables import DOC_TYPE, doc_key, whole_text
 from riskmart.llm.workers import map_chunks, text_function
 from riskmart.operators.joins import join_splitting_hot_keys
@@ -117,11 +117,6 @@ def _signature_lists(chunk: pa.RecordBatch, spots: Spots):
     return chunk["doc"], [sha256(members).digest()[:16] for members in sets], lists
 
 
-def _compare_signatures(chunk: pa.RecordBatch, spots: Spots, threshold: float):
-    sets = spots.sets(chunk["text"])
-    return lambda left, right, allowed: verified(allowed, [sets[i] for i in left], [sets[i] for i in right], threshold)
-
-
 def matching_classes(docs: DataFrame, threshold: float = 0.7, spots: Spots = Spots()) -> DataFrame:
     """Classes of documents connected by a `likeness` of ``threshold`` or more. No such pair is missed.
 
@@ -148,5 +143,5 @@ def matching_classes(docs: DataFrame, threshold: float = 0.7, spots: Spots = Spo
     keys = F.transform(shared, lambda one: F.array(F.xxhash64(one, partition), F.xxhash64(one, partition + 1)))
     index = by_rarity.select("digest", F.flatten(keys).alias("buckets"))
     sketches = join_splitting_hot_keys(listed.drop("signatures"), index, ["digest"], "left")
-    classes = linked_classes(texts, sketches, partial(_compare_signatures, spots=spots, threshold=threshold))
+    classes = linked_classes(texts, sketches, Similarity(spots.sets, threshold), count_links=False)
     return classes.selectExpr("doc.doc_id AS doc_id", "first.doc_id AS class_id", "class_size")

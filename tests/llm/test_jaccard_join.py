@@ -43,12 +43,30 @@ def test_every_link_is_counted_once_whatever_the_tiles(spark, monkeypatch, block
     assert bag(similarity_classes(with_clashing_columns(documents(spark, rows)))) == bag(by_comparing_all_pairs(rows))
 
 
+def test_a_third_of_the_rows_as_close_copies_needs_no_tiles(spark, monkeypatch):
+    text = f"IF(id % 3 = 0, '{prose('hot', 100)} ' || id, repeat(md5(string(id)) || ' ', 6))"
+    tiles, deal = [], neighbourhoods._tiles
+    monkeypatch.setattr(neighbourhoods, "_tiles", lambda *arguments: tiles.append(deal(*arguments)) or tiles[0])
+    found = similarity_classes(spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text"))
+    assert bag(found.select("class_size", "n_links")) == {(1, 0): 20_000, (10_000, 9_999): 10_000}
+    assert tiles[0].isEmpty()
+
+
+def test_a_passage_in_every_document_makes_next_to_no_candidates(spark, monkeypatch):
+    own_words = "array_join(transform(sequence(1, 70), n -> xxhash64(id, n)), ' ')"
+    members, gather = [], neighbourhoods._members
+    monkeypatch.setattr(neighbourhoods, "_members", lambda *arguments: members.append(gather(*arguments)) or members[0])
+    docs = spark.range(10_000).selectExpr("id AS doc_id", f"'{prose('notice', 34)} ' || {own_words} AS text")
+    assert similarity_classes(docs).where("class_size = 1").count() == 10_000
+    assert members[0].count() < 100
+
+
 def test_a_lower_threshold_shortens_the_prefixes(spark):
     forest, rows = Forest(threshold=0.6, shingle_words=3), with_near_copies()
     assert forest.root_depth < Forest().root_depth < Forest(threshold=0.95).root_depth
     assert bag(similarity_classes(documents(spark, rows), forest)) == bag(by_comparing_all_pairs(rows, 0.6, 3))
     with pytest.raises(ValueError, match="can't reach"):
-        Forest(threshold=0.1, trees=2)
+        Forest(threshold=0.1, trees=4)
 
 
 def test_prefixes_match_as_often_as_the_similarity_says():
@@ -56,10 +74,11 @@ def test_prefixes_match_as_often_as_the_similarity_says():
     first, second = (Forest().labels(list(part), 5) for part in (members[:, :45], members[:, 5:]))
     matches = (first == second).all(axis=0)
     assert matches.mean() == pytest.approx(0.8**5, abs=0.01)
-    assert matches.sum(axis=0).var() == pytest.approx(32 * 0.8**5 * (1 - 0.8**5), rel=0.15)
+    assert matches.sum(axis=0).var() == pytest.approx(Forest().trees * 0.8**5 * (1 - 0.8**5), rel=0.15)
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "_BLOCK_DOCUMENTS", 5)
     rows = with_near_copies()
     docs = with_clashing_columns(documents(spark, rows))
     left = drop_near_duplicates(docs)
