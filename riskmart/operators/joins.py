@@ -11,7 +11,7 @@ from riskmart.scratch import checkpoint
 BROADCAST_ROW_LIMIT = 100_000
 
 # A key filter is broadcast as at most this many rows of two longs, whatever the size of the data.
-_FILTER_WORDS = 1 << 20
+_FILTER_WORDS = 1 << 18
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[st
 def split_by_possible_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Without shuffling ``rows``: those that may share their ``keys`` with one of ``others``, and those that don't.
 
-    The test is a bit filter of bounded size. With tens of millions of keys it fills up and lets more rows through.
+    The test is a bit filter of bounded size. With many millions of keys it fills up and lets more rows through.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     word, bit = f"pmod({key_hash}, {_FILTER_WORDS})", f"shiftleft(1L, int(shiftrightunsigned({key_hash}, 58)))"
