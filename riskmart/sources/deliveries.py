@@ -18,6 +18,8 @@ from riskmart.sources.local import local_table
 from riskmart.sources.schemas import Source
 
 _INDEX_COLUMNS = {"path": "string", "size": "bigint", "changed_at": "bigint", "months": "array<date>"}
+_PATTERN_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
+_SCHEME_AND_HOST = re.compile(r"^[\w+.-]+:(//[^/]*)?")
 
 
 @dataclass(frozen=True)
@@ -34,24 +36,26 @@ class DeliveryIndex:
         The months of the new files are observed during that read, so indexing them costs no pass of its own.
         """
         known = self._months_by_file(source)
-        files = Folder(self.spark, extract_path(extracts.folder, source)).data_files()
+        delivered = Folder(self.spark, extract_path(extracts.folder, source)).data_files()
+        files = [(path, size, changed_at) for path, size, changed_at in delivered if size]
         wanted = [file for file in files if months is None or file not in known or known[file] & set(months)]
         if not wanted or months is not None and not months:
             yield local_table(self.spark, [], source.raw_columns)
             return
-        rows = extracts.read(self.spark, source, [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path, _, _ in wanted])
-        month = f"IF({is_month_start('snapshot_date')}, try_cast(snapshot_date AS date), NULL)"
-        seen = Observation()
-        named = rows.withColumn("file_name", F.col("_metadata.file_name"))
-        yield named.observe(seen, F.expr(f"collect_set(struct(file_name, {month})) AS found")).drop("file_name")
-
-        new = {file[0].rpartition("/")[2]: (*file, []) for file in wanted if file not in known}
-        for name, found in seen.get["found"] if new else ():
-            if found and unquote(name) in new:
-                new[unquote(name)][-1].append(found)
-        if new:
-            entries = local_table(self.spark, new.values(), _INDEX_COLUMNS)
-            entries.coalesce(1).write.mode("append").json(f"{self.path}/{source.name}")
+        rows = extracts.read(self.spark, source, [_PATTERN_CHARACTERS.sub(r"\\\g<0>", file[0]) for file in wanted])
+        if not (new := [file for file in wanted if file not in known]):
+            yield rows
+            return
+        month, seen = f"IF({is_month_start('snapshot_date')}, try_cast(snapshot_date AS date), NULL)", Observation()
+        located = rows.withColumn("uri", F.col("_metadata.file_path"))
+        yield located.observe(seen, F.expr(f"collect_set(struct(uri, {month})) AS found")).drop("uri")
+
+        held = {_SCHEME_AND_HOST.sub("", file[0]): set() for file in wanted}
+        for uri, found in seen.get["found"]:
+            held[_SCHEME_AND_HOST.sub("", unquote(uri))].add(found)
+        entries = [(*file, sorted(held[_SCHEME_AND_HOST.sub("", file[0])] - {None})) for file in new]
+        writer = local_table(self.spark, entries, _INDEX_COLUMNS).coalesce(1).write
+        writer.mode("append").json(f"{self.path}/{source.name}")
 
     def _months_by_file(self, source: Source) -> dict[tuple[str, int, int], set]:
         folder = Folder(self.spark, f"{self.path}/{source.name}")

@@ -7,7 +7,7 @@ class Folder:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.spark, self.path = spark, path
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,10 +29,16 @@ class Folder:
         return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
 
     def data_files(self) -> list[tuple[str, int, int]]:
-        """Path, size and time of last change of each data file directly inside, or of this path if it is a file."""
-        statuses = (status for status in self.file_system.listStatus(self.hadoop_path) if status.isFile())
-        files = [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses]
-        return [file for file in files if not file[0].rpartition("/")[2].startswith(("_", "."))]
+        """Path, size and time of last change of each file at or below this path that isn't hidden from Spark."""
+        files = []
+        for status in self.file_system.listStatus(self.hadoop_path):
+            if (path := status.getPath().toString()).rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isFile():
+                files.append((path, status.getLen(), status.getModificationTime()))
+            else:
+                files += Folder(self.spark, path).data_files()
+        return files
 
     def any_data_file(self, name: str) -> str | None:
         """The relative path of one data file in the subfolder ``name``, without listing them all."""
