@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskmart.llm.arrays import Words, bounds_of, mix, ranges, rows_of
 from riskmart.llm.tables import doc_key, running_totals, whole_row
 from riskmart.llm.workers import Batches, map_chunks, text_function
-from riskmart.operators.joins import join_splitting_hot_keys
+from riskmart.operators.joins import join_splitting_hot_keys, split_by_possible_match
 from riskmart.scratch import checkpoint
 from riskmart.sources.local import local_table
 
@@ -155,15 +155,19 @@ class Mixture:
             .groupBy(*one_pass, "skipped", F.struct("doc", "source").alias("key"), "size")
             .agg(F.min("first_word").cast("int").alias("first_word"), F.sum("n_words").cast("int").alias("n_words"))
         )
-        # Repeated rows have passages of their own, so each needs just one of the rows.
-        rows = docs.select(F.struct(doc_key(), "source").alias("key"), whole_row(docs))
-        rows = rows.groupBy("key").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
         words = F.regexp_extract_all("row.text", F.lit(_WORD_AND_SPACE), 0)
         passage = F.array_join(F.slice(words, F.col("first_word") + 1, "n_words"), "")
         text = F.when(F.col("n_words") == F.col("size"), F.col("row.text")).otherwise(passage)
-        joined = join_splitting_hot_keys(passages, rows, ["key"])
+        joined = join_splitting_hot_keys(passages, self._one_row_per_key(docs), ["key"])
         return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
+    def _one_row_per_key(self, docs: DataFrame) -> DataFrame:
+        """Rows that agree in id, text and source have passages of their own, and the least row stands for all."""
+        counted = self.documents.groupBy(F.struct("doc", "source").alias("key")).count()
+        rows = docs.select(F.struct(doc_key(), "source").alias("key"), whole_row(docs))
+        repeated, single = split_by_possible_match(rows, checkpoint(counted.where("count > 1")), ["key"])
+        return single.union(repeated.groupBy("key").agg(F.min_by("row", F.to_json("row"))))
+
 
 def mix_sources(
     docs: DataFrame,
