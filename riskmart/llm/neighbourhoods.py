@@ -155,31 +155,35 @@ def _cores(members: DataFrame, similarity: Similarity, at_least: float) -> DataF
     crowded = checkpoint(followers.groupBy("core").count().where(F.col("count") > _BLOCK_DOCUMENTS).select("core"))
     if crowded.isEmpty():
         return followers.select("node", "core", "copies").limit(0)
-    leaders = members.selectExpr("node AS core", "text AS leader_text").join(crowded, "core")
-    beside = join_splitting_hot_keys(followers, leaders, ["core"])
+    leaders = attach(members.selectExpr("node AS core", "text AS leader_text"), crowded, "core", "inner")
+    beside = attach(followers, checkpoint(leaders), "core", "inner")
     schema = "node long, core long, copies long"
     return checkpoint(map_chunks(beside, _close_to_leader, schema, similarity=similarity, at_least=at_least))
 
 
 def _tiles(members: DataFrame, cores: DataFrame) -> DataFrame:
     """Each member once for every tile that it is in. The blocks of one core face all blocks but each other."""
-    members = members.join(cores.select("node", "core"), "node", "left").fillna({"core": _NO_CORE})
-    members = members.withColumn("leader", F.explode(F.array_distinct("leaders.leader")))
-    load = F.greatest(F.count("*") / _BLOCK_DOCUMENTS, F.sum(F.octet_length("text")) / _BLOCK_BYTES)
-    parts = members.groupBy("leader", "core").agg(F.ceil(load).alias("own"))
-    parts = parts.selectExpr(
-        "*", f"sum(own) {running(['leader'], 'core')} - own AS earlier", f"sum(own) {over(['leader'])} AS blocks"
+    sized = members.selectExpr("node", "array_distinct(leaders.leader) AS leaders", "octet_length(text) AS bytes")
+    seats = sized.join(cores.hint("merge"), "node", "left").selectExpr(
+        "node", "bytes", f"coalesce(core, {_NO_CORE}) AS core", "explode(leaders) AS leader"
     )
-    dealt = join_splitting_hot_keys(members, parts, ["leader", "core"]).selectExpr(
-        "*", "earlier + pmod(xxhash64(node), own) AS block", f"IF(core = {_NO_CORE}, 0, own) AS skipped"
+    load = F.greatest(F.count("*") / _BLOCK_DOCUMENTS, F.sum("bytes") / _BLOCK_BYTES)
+    parts = seats.groupBy("leader", "core").agg(F.ceil(load).alias("own"))
+    parts = parts.selectExpr(
+        "*",
+        f"sum(own) {running(['leader'], 'core')} - own AS earlier",
+        f"sum(own) {over(['leader'])} AS blocks",
+        f"IF(core = {_NO_CORE}, 0, own) AS skipped",
     )
-    # Spread the members before they are copied to their tiles, so that many tasks share the copying.
+    seat = F.expr("struct(leader, earlier + pmod(xxhash64(node), own) AS block, earlier, skipped, blocks)")
+    dealt = join_splitting_hot_keys(seats, parts.where("blocks > skipped"), ["leader", "core"])
+    # The texts join by node, which also spreads the copying for a large neighbourhood over many tasks.
     return (
-        dealt.where("blocks > skipped")
-        .repartition("node")
+        members.join(dealt.groupBy("node").agg(F.collect_list(seat).alias("seats")).hint("merge"), "node")
+        .selectExpr(*members.columns, "inline(seats)")
         .selectExpr("*", "explode(sequence(0L, blocks - skipped - 1)) AS turn")
         .selectExpr("*", "IF(turn < earlier, turn, turn + skipped) AS facing")
-        .selectExpr(*members.columns, "block", "least(block, facing) AS low", "greatest(block, facing) AS high")
+        .selectExpr(*members.columns, "leader", "block", "least(block, facing) low", "greatest(block, facing) high")
     )
 
 
