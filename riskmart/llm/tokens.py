@@ -8,54 +8,75 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from riskmart.llm.arrays import binary_array, bounds_of, ranges, rows_of
 from riskmart.llm.tables import doc_id, whole_text
 from riskmart.llm.workers import in_chunks, map_chunks
 
 _CHUNK_BYTES = 1 << 22
-_CACHE_BYTES = 1 << 26
+_CACHE_BYTES = 1 << 25
 
 
-class _Encoder:
-    """A tokenizer that returns ids as little-endian 32-bit integers, and can remember them by word."""
+def _tokenizer(definition: Broadcast) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition.value)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+class _TextEncoder:
+    """Gives each text's ids as little-endian 32-bit integers."""
+
+    def __init__(self, definition: Broadcast):
+        self.tokenizer = _tokenizer(definition)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.array([_ids(self.tokenizer, text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+
+class _WordEncoder:
+    """The same, for a tokenizer that treats each word on its own. It remembers the words that it has seen."""
 
     def __init__(self, definition: Broadcast):
-        self.tokenizer = Tokenizer.from_str(definition.value)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        # As a token of its own, a line feed keeps words apart and shows where their ids end.
+        self.tokenizer = _tokenizer(definition)
+        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self.separator = self.tokenizer.token_to_id("\n")
         self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
-    def whole(self, texts: pa.Array) -> pa.Array:
-        encoded = [pa.array([], pa.binary())]
-        for start in range(0, len(texts), 256):
-            some = self.tokenizer.encode_batch_fast(texts[start : start + 256].to_pylist(), add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in some], pa.list_(pa.uint32()))
-            encoded.append(binary_array(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()))
-        return pa.concat_arrays([part.cast(pa.binary()) for part in encoded])
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        lines = ("\n".join([*words[start : start + 256].to_pylist(), ""]) for start in range(0, len(words) + 1, 256))
+        ids = np.concatenate([_ids(self.tokenizer, some) for some in lines])
+        ends = np.flatnonzero(ids == self.separator) - np.arange(len(words))
+        return binary_array(ids[ids != self.separator], np.append(0, ends)).cast(pa.binary())
 
-    def by_word(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.values.dictionary_encode()
         places = pc.index_in(self.known["word"], value_set=coded.dictionary)
         old, old_ids = places.drop_null().to_numpy(), self.known["ids"].filter(places.is_valid())
         new = np.delete(np.arange(len(coded.dictionary)), old)
         new_words = coded.dictionary.take(new)
-        new_ids = self.whole(new_words)
+        new_ids = self._encode_words(new_words)
         # Frequent words come early, so a full cache is simply left as it is.
-        if self.known.nbytes < _CACHE_BYTES:
+        if len(new) and self.known.nbytes < _CACHE_BYTES:
             self.known = pa.concat_tables([self.known, pa.table([new_words, new_ids], schema=self.known.schema)])
         ids = pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.concatenate([old, new])))
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _encoder(definition: Broadcast, by_word: bool) -> _TextEncoder | _WordEncoder:
+    return _WordEncoder(definition) if by_word else _TextEncoder(definition)
 
 
 def _tokenize(chunk: pa.RecordBatch, definition: Broadcast, by_word: bool, end_id: int, capacity: int):
-    encoder = _encoder(definition)
-    encoded = encoder.by_word(chunk["text"]) if by_word else encoder.whole(chunk["text"])
+    encoded = _encoder(definition, by_word).encode(chunk["text"])
     ending = end_id.to_bytes(4, "little")
     ids = np.frombuffer(ending.join([*encoded.to_pylist(), b""]), "<u4")
     sizes = pc.binary_length(encoded).to_numpy() // 4 + 1

@@ -1,8 +1,10 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +75,16 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     assert bag(pieces) == bag(expected_pieces(rows, tokenizer_path(name), 64))
 
 
+def test_words_are_tokenized_alike_before_and_after_the_cache_is_full(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 20_000)
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    by_word, whole = tokens._WordEncoder(definition), tokens._TextEncoder(definition)
+    for seed in (0, 1, 0, 2, 3, 4, 3):
+        texts = pa.array([prose(seed, 400), "", prose(seed + 1, 30)])
+        assert by_word.encode(texts) == whole.encode(texts)
+    assert 20_000 <= by_word.known.nbytes < 30_000
+
+
 def test_the_corpus_is_packed_without_gaps_into_nearly_the_fewest_sequences(spark, corpus_dir, corpus_rows):
     packed = queries.best_fit_packing(spark, corpus_dir).collect()
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(corpus_rows, tokenizer_path(), 4096)]
