@@ -4,7 +4,7 @@
 2. An owner answers each message with a bitmap of the fingerprints that it received more than once.
 3. Only these *suspects* are shuffled with their texts, and are grouped by the bytes themselves.
 
-A document without a copy costs about six bytes of shuffle, and a collision of fingerprints only costs time.
+A document without a copy costs a few bytes of shuffle, and a collision of fingerprints only costs time.
 """
 
 from functools import partial

@@ -96,7 +96,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict. The labels of the ``held_out`` fifth are not learned from."""
+    """Each document's quality score and predicted label. The labels of the ``held_out`` fifth are not learned from."""
     docs = read_table(spark, data_dir, "documents")
     score = learned_quality(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", in_fold(5, 0).alias("held_out"), score.alias("score"))

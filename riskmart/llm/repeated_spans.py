@@ -239,9 +239,9 @@ def remove_repeated_spans(
     )
     by_doc = survivors.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("survivors"))
     suspected = suspects.select("doc", F.concat("rare", "crowded").alias("seeds"))
-    verdicts = suspected.join(by_doc.hint("merge"), "doc", "left")
+    findings = suspected.join(by_doc.hint("merge"), "doc", "left")
     return map_chunks(
-        attach(texts, checkpoint(verdicts), "doc"),
+        attach(texts, checkpoint(findings), "doc"),
         _remove_spans,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
         **sizes,

@@ -15,7 +15,7 @@ def by_counting(pages: list[tuple], max_ratio: float, min_pages: int) -> list[tu
 
     totals = Counter(host for _, host, _ in pages)
     counts = Counter((host, line) for _, host, text in pages for line in set(map(compared, (text or "").split("\n"))))
-    dropped = {key for key, count in counts.items() if key[1] and count >= min_pages and count / totals[key[0]] > max_ratio}
+    dropped = {key for key, n in counts.items() if key[1] and n >= min_pages and n / totals[key[0]] > max_ratio}
     results = []
     for page_id, host, text in pages:
         lines = text.split("\n") if text else []
@@ -54,7 +54,8 @@ def test_hosts_and_lines_are_taken_from_urls_and_markup(spark):
         "<p>" * 20_000 + "deep<style>never closed": "deep",
         None: None,
     }
-    assert dict(spark.createDataFrame([(html,) for html in pages], "html string").select("*", html_lines("html")).collect()) == pages
+    markup = spark.createDataFrame([(html,) for html in pages], "html string")
+    assert dict(markup.select("*", html_lines("html")).collect()) == pages
 
 
 def test_the_pages_are_cleaned_without_python(spark, corpus_dir):

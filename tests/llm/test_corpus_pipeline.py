@@ -37,7 +37,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_
     expected = by_counting([(row.doc_id, row.source, row.text) for row in good], 0.02, 3)
     assert bag((row.doc_id, row.text, row.n_chars) for row in cleaned) == bag((r[0], r[2], len(r[2])) for r in expected)
     assert bag(row[:1] for row in distinct) == bag({row[1:2] for row in by_comparing_all_pairs(cleaned)})
-    assert words_by_source(mixed) == pytest.approx(by_resharing(words_by_source(distinct), ([1, 2, 3] * 7)[:20]), abs=0.5)
+    targets = by_resharing(words_by_source(distinct), ([1, 2, 3] * 7)[:20])
+    assert words_by_source(mixed) == pytest.approx(targets, abs=0.5)
     assert bag(row[:4] for row in packed) == bag(piece[:4] for piece in expected_pieces(mixed, tokenizer_path(), 4096))
     assert max(gapless_fills(packed)) <= 4096
     assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(packed)

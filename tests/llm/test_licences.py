@@ -50,7 +50,8 @@ def test_a_catalogue_is_read_from_files_and_odd_rows_match_nothing(spark, tmp_pa
 
 def test_the_notices_in_the_corpus_are_found_without_python(spark, corpus_dir, corpus_rows):
     result = queries.licence_scan(spark, corpus_dir)
-    stated = {row[0]: sorted({NOTICES[line.strip()] for line in row[1].split("\n") if line.strip() in NOTICES}) for row in corpus_rows}
+    lines = {row[0]: set(map(str.strip, row[1].split("\n"))) for row in corpus_rows}
+    stated = {doc_id: sorted(map(NOTICES.get, own & NOTICES.keys())) for doc_id, own in lines.items()}
     assert {row.doc_id: row.licences for row in result.collect()} == stated
     assert {licence for licences in stated.values() for licence in licences} == set(NOTICES.values())
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()

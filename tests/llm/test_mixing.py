@@ -32,7 +32,8 @@ def with_numbered_words() -> list[tuple]:
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 3)), min_size=1, max_size=8))
 def test_excess_is_reshared_until_no_target_is_above_its_cap(sources):
     sizes, weights = zip(*sources, strict=True)
-    assert list(map(float, capped_targets(sizes, weights, sum(sizes), 3))) == pytest.approx(by_resharing(sizes, weights))
+    targets = capped_targets(sizes, weights, sum(sizes), 3)
+    assert list(map(float, targets)) == pytest.approx(by_resharing(sizes, weights))
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
@@ -44,7 +45,7 @@ def test_indices_are_permuted(size):
 
 def test_the_corpus_meets_its_targets_to_the_word(spark, corpus_dir, corpus_rows):
     found = queries.source_mixture(spark, corpus_dir).collect()
-    assert bag((row.doc_id, row.size) for row in found) == bag((row[0], len(row[1].encode().split())) for row in corpus_rows)
+    assert bag(row[:2] for row in found) == bag((row[0], len(row[1].encode().split())) for row in corpus_rows)
     names = sorted({row.source for row in found})
     sizes = [sum(row.size for row in found if row.source == name) for name in names]
     for name, size, target in zip(names, sizes, by_resharing(sizes, ([1, 2, 3] * 7)[:20]), strict=True):
@@ -55,8 +56,9 @@ def test_the_corpus_meets_its_targets_to_the_word(spark, corpus_dir, corpus_rows
 
 
 def test_shards_are_full_of_gapless_blocks_from_all_sources(spark):
+    rows = with_numbered_words()
     mixtures = [
-        mix_sources(documents(spark, with_numbered_words(), partitions), WEIGHTS, block_words=8, shard_blocks=64, seed=seed)
+        mix_sources(documents(spark, rows, partitions), WEIGHTS, block_words=8, shard_blocks=64, seed=seed)
         for partitions, seed in ((1, 0), (5, 0), (5, 1))
     ]
     assert bag(mixtures[0].spans) == bag(mixtures[1].spans) != bag(mixtures[2].spans)

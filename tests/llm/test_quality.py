@@ -26,7 +26,7 @@ def test_held_out_labels_are_predicted(spark, corpus_dir, tables):
 
 def test_held_out_labels_and_the_partitioning_have_no_effect(tables):
     docs, labels = tables
-    flipped = labels.withColumn("quality", F.when(queries.in_fold(5, 0), 1 - F.col("quality")).otherwise(F.col("quality")))
+    flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(queries.in_fold(5, 0).cast("int")))
     dealt = docs.repartition(7)
     assert bag(docs.select("doc_id", queries.learned_quality(docs, labels))) == bag(
         dealt.select("doc_id", queries.learned_quality(dealt, flipped))

@@ -87,7 +87,8 @@ def test_repeats_are_found_anywhere_in_texts_of_megabytes(spark):
     middle = 2**20
     rows = [(1, long), (2, f"<{long[middle - 300 : middle + 300]}>"), (3, f"<{long[-400:]}"), (4, "a" * 2_000_000)]
     found = remove_repeated_spans(documents(spark, rows), keep_first=False).drop("kept")
-    assert sorted(found.collect()) == [(1, 3_000_000, 1000, 2), (2, 602, 600, 1), (3, 401, 400, 1), (4, *[2_000_000] * 2, 1)]
+    expected = [(1, 3_000_000, 1000, 2), (2, 602, 600, 1), (3, 401, 400, 1), (4, 2_000_000, 2_000_000, 1)]
+    assert sorted(found.collect()) == expected
 
 
 def test_the_corpus_loses_every_copy_of_its_repeats(spark, data_root):

@@ -39,7 +39,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, at_least):
     base = prose("base", 200)
     texts = [None, "", "?", "x", base, base[:300], *(edited(base, seed, 8 * seed) for seed in range(6))]
     pairs = spark.createDataFrame(list(combinations(texts, 2)), "first string, second string")
-    for first, second, found in pairs.select("*", likeness(fingerprint("first"), fingerprint("second"), at_least)).collect():
+    compared = pairs.select("*", likeness(fingerprint("first"), fingerprint("second"), at_least))
+    for first, second, found in compared.collect():
         expected = jaccard(*signatures(first, second))
         assert found == pytest.approx(expected if expected >= at_least else 0)
 
