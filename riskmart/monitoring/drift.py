@@ -14,7 +14,7 @@ from riskmart.models.inputs import MODEL_INPUTS
 from riskmart.models.scoring import for_each_version, score_by_version, with_model_no
 from riskmart.months import Months, in_months, months_in
 from riskmart.operators import psi
-from riskmart.operators.copies import mean, select_with_copies
+from riskmart.operators.copies import collapse, mean, select_with_copies
 from riskmart.operators.long_form import melt, with_feature_names
 from riskmart.operators.training_set import labelled_loans
 from riskmart.scratch import checkpoint
@@ -67,8 +67,15 @@ class DriftMonitor:
     def input_drift(self, binning: Binning = psi.exact_bins) -> DataFrame:
         """``psi.compare`` per month and input, before preprocessing."""
         by = ["model_no", "feature_no"]
-        bins = binning(self._input_values(self._baseline()), by)
-        compared = psi.compare(self._input_values(self.current), bins, by, ["snapshot_date"])
+        values = _input_values(self.labelled, ["usable_from"])
+        if binning is psi.exact_bins and len(self.champions.models) > 1:
+            # Exact bins count values anyway. Counting before they are shared out does it once for all champions.
+            values = collapse(values)
+        trained = f"CAST({literal([model.train_date for model in self.champions.models])} AS array<date>)"
+        baselines = values.selectExpr("*", f"posexplode({trained}) AS (model_no, train_date)")
+        bins = binning(baselines.where("usable_from <= train_date"), by)
+        current = _input_values(with_model_no(self.current, self.champions.models), ["snapshot_date", "model_no"])
+        compared = psi.compare(current, bins, by, ["snapshot_date"])
         return with_feature_names(self.champions.assign(compared), MODEL_INPUTS)
 
     def score_bins(self) -> DataFrame:
@@ -103,15 +110,12 @@ class DriftMonitor:
     def _baseline(self) -> DataFrame:
         return for_each_version(self.labelled, self.champions.models).where("usable_from <= train_date")
 
-    def _input_values(self, rows: DataFrame) -> DataFrame:
-        """One row per value, with models numbered like the features to keep the keys small.
 
-        Zero-filled clickstream is left out: it would look like drift, and ``coverage_shift`` reports it.
-        """
-        always_real = literal([feature not in CLICK_MEASURES for feature in MODEL_INPUTS])
-        numbered = with_model_no(rows, self.champions.models)
-        values = melt(numbered, MODEL_INPUTS, ["snapshot_date", "model_no", "has_clickstream_history"])
-        return values.where(f"has_clickstream_history OR {always_real}[feature_no]")
+def _input_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per value. Zero-filled clickstream is left out: it looks like drift, and has ``coverage_shift``."""
+    always_real = literal([feature not in CLICK_MEASURES for feature in MODEL_INPUTS])
+    values = melt(rows, MODEL_INPUTS, [*keep, "has_clickstream_history"])
+    return values.where(f"has_clickstream_history OR {always_real}[feature_no]").drop("has_clickstream_history")
 
 
 def most_drifted(input_drift: DataFrame, count: int) -> DataFrame:

@@ -111,7 +111,7 @@ def base_features(
     Loans without a profile are lost; loans without clickstream are kept, with null means.
     """
     loans, attributes, financials = (in_months(silver[source], months) for source in (LOANS, ATTRIBUTES, FINANCIALS))
-    means = lookback_means(silver[CLICKSTREAM], months, lookback)
+    means = lookback_means(silver[CLICKSTREAM], months, lookback, attributes)
     return _joined(_originations(loans), attributes, financials, means).selectExpr(*BASE_FEATURE_COLUMNS)
 
 
@@ -126,7 +126,7 @@ def counted_feature_store(silver: Mapping[Source, DataFrame]) -> DataFrame:
     """The feature store for queries that only sum it up: repeated source rows multiply ``copies``, not rows."""
     sides = [_originations(silver[LOANS]), silver[ATTRIBUTES].drop(*PERSONAL_IDENTIFIERS), silver[FINANCIALS]]
     counted = [collapse(rows).withColumnRenamed(COPIES, f"copies_{side}") for side, rows in enumerate(sides)]
-    joined = _joined(*counted, lookback_means(silver[CLICKSTREAM]))
+    joined = _joined(*counted, lookback_means(silver[CLICKSTREAM], applications=silver[ATTRIBUTES]))
     return joined.selectExpr(*_model_ready(), f"copies_0 * copies_1 * copies_2 AS {COPIES}")
 
 

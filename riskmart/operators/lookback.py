@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.months import Months, in_months, shift_months
+from riskmart.operators.joins import split_by_possible_match
 from riskmart.sources.schemas import CLICK_MEASURES
 
 LOOKBACK_MONTHS = 3
@@ -24,12 +25,16 @@ LOOKBACK_TOTALS = {
 }
 
 
-def lookback_totals(clicks: DataFrame, months: Months = None, length: int = LOOKBACK_MONTHS) -> DataFrame:
+def lookback_totals(
+    clicks: DataFrame, months: Months = None, length: int = LOOKBACK_MONTHS, applications: DataFrame | None = None
+) -> DataFrame:
     """Sums and counts of the measures per customer and target month, for the target ``months`` or all.
 
     A row counts toward the ``length`` months after its own and never toward its own, so nothing that
     happened during or after an application leaks into it. Sending rows forward replaces a range join, and
     a busy customer's rows are summed within each task before the one shuffle.
+
+    Given ``applications``, most customers and months without one are left out before that shuffle.
     """
     source_months = None if months is None else shift_months(months, range(-length, 0))
     targets = ", ".join(f"add_months(snapshot_date, {step})" for step in range(1, length + 1))
@@ -38,6 +43,9 @@ def lookback_totals(clicks: DataFrame, months: Months = None, length: int = LOOK
         .where("customer_id IS NOT NULL")
         .selectExpr("customer_id", f"explode(array({targets})) AS target_month", *CLICK_MEASURES)
     )
+    if applications is not None:
+        wanted = applications.selectExpr("customer_id", "snapshot_date AS target_month")
+        forwarded, _ = split_by_possible_match(forwarded, wanted, LOOKBACK_KEY)
     totals = [F.expr(f"{total} AS {name}") for name, total in LOOKBACK_TOTALS.items()]
     return in_months(forwarded, months, "target_month").groupBy(*LOOKBACK_KEY).agg(*totals)
 
@@ -48,6 +56,8 @@ def with_lookback_means(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("*", *means, "int(row_count) AS clickstream_months_used")
 
 
-def lookback_means(clicks: DataFrame, months: Months = None, length: int = LOOKBACK_MONTHS) -> DataFrame:
+def lookback_means(
+    clicks: DataFrame, months: Months = None, length: int = LOOKBACK_MONTHS, applications: DataFrame | None = None
+) -> DataFrame:
     """The mean of each measure per customer and target month. Every row weighs the same; nulls are ignored."""
-    return with_lookback_means(lookback_totals(clicks, months, length)).selectExpr(*LOOKBACK_COLUMNS)
+    return with_lookback_means(lookback_totals(clicks, months, length, applications)).selectExpr(*LOOKBACK_COLUMNS)

@@ -77,11 +77,12 @@ def test_a_customer_with_a_third_of_the_loans_is_split_over_tasks(spark, silver,
     store = feature_store(silver | {LOANS: checkpoint(loans)}).select("loan_id", "fe_1")
     assert len(store.collect()) == 20_000
     assert re.search(r"SortMergeJoin\(skew=true\) \[key_hash", plan_of(store))
-    assert "Broadcast" not in plan_of(store)
+    (broadcast,) = re.findall(r"Broadcast\w*Join .*", plan_of(store))
+    assert "filter_word" in broadcast
 
 
 @pytest.mark.parametrize("hot_source", [ATTRIBUTES, FINANCIALS], ids=lambda source: source.subject)
-def test_a_customer_with_a_third_of_the_profiles_is_split_in_all_three_joins(silver, configure, monkeypatch, hot_source):
+def test_a_customer_with_a_third_of_the_profiles_is_split_in_every_join(silver, configure, monkeypatch, hot_source):
     configure("spark.sql.shuffle.partitions", "32")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
@@ -123,7 +124,8 @@ def test_a_loan_id_that_is_hot_on_both_sides_is_counted_and_not_multiplied_out(s
 
 
 def test_repeated_source_rows_are_counted_and_not_multiplied_out(silver):
-    repeated = {source: rows.selectExpr("*", "explode(sequence(1, 1000)) n").drop("n") for source, rows in silver.items()}
+    thousand = F.expr("explode(sequence(1, 1000))")
+    repeated = {source: rows.withColumn("n", thousand).drop("n") for source, rows in silver.items()}
     counted = counted_feature_store(repeated | {CLICKSTREAM: silver[CLICKSTREAM]})
     assert contents(counted) == contents(feature_store(silver).selectExpr("*", "1000000000L AS copies"))
 
