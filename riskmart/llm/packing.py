@@ -104,7 +104,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     A length that is null or outside 1 to ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    identity = F.xxhash64(F.to_json(whole_row(pieces))).alias("identity")
+    # Spark refuses to hash a map.
+    values = (pieces[at].cast("string") if "map<" in kind else pieces[at] for at, (_, kind) in enumerate(pieces.dtypes))
+    identity = F.xxhash64(*values).alias("identity")
     stored = checkpoint(pieces.select(F.col("length").cast("long"), identity, whole_row(pieces)))
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(checked).count().collect())

@@ -62,16 +62,16 @@ def cyclic_weights(sources: Sequence[Source]) -> dict[Source, int]:
     return {source: number % 3 + 1 for number, source in enumerate(sources)}
 
 
-def packed_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document stands in the training sequences, with a checksum of its token ids."""
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids in pieces that fit a training sequence, with a checksum of each piece."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in as few sequences of 4096 tokens as the method finds; only longer documents are cut."""
-    return packed_layout(read_table(spark, data_dir, "documents"))
+    """Where each document stands in as few sequences of 4096 tokens as the method finds; only longer ones are cut."""
+    return pack(sequence_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:

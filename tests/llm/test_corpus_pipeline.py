@@ -39,7 +39,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_
     assert bag(row[:1] for row in distinct) == bag({row[1:2] for row in by_comparing_all_pairs(cleaned)})
     targets = by_resharing(words_by_source(distinct), ([1, 2, 3] * 7)[:20])
     assert words_by_source(mixed) == pytest.approx(targets, abs=0.5)
-    assert bag(row[:4] for row in packed) == bag(piece[:4] for piece in expected_pieces(mixed, tokenizer_path(), 4096))
+    assert bag(row[:5] for row in packed) == bag(expected_pieces(mixed, tokenizer_path(), 4096))
     assert max(gapless_fills(packed)) <= 4096
     assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(packed)
 

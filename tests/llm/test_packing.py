@@ -108,12 +108,12 @@ def test_sequences_give_back_every_piece_however_the_rows_are_dealt(spark):
 
 
 def test_one_length_may_be_most_of_the_rows(spark):
-    pieces = spark.range(30_000).selectExpr("id AS before", "IF(id % 3 = 0, id % 100 + 1, 37) AS length")
+    pieces = spark.range(30_000).selectExpr("map(id, 1) AS before", "IF(id % 3 = 0, id % 100 + 1, 37) AS length")
     fills = gapless_fills(pack(pieces, 100).collect())
     assert max(fills) == 100 and sum(fills) == pieces.groupBy().sum("length").first()[0]
 
 
 def test_empty_tables_and_impossible_lengths(spark):
-    assert queries.packed_layout(documents(spark, [])).collect() == []
+    assert pack(queries.sequence_pieces(documents(spark, [])), 4096).collect() == []
     with pytest.raises(ValueError, match="length from 1 to 10"):
         pack(spark.range(12).toDF("length"), 10)
