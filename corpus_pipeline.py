@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from riskmart.llm.boilerplate import drop_boilerplate
 from riskmart.llm.jaccard_join import drop_near_duplicates
 from riskmart.llm.mixing import mix_sources
-from riskmart.llm.queries import MIN_QUALITY, cyclic_weights, learned_quality, packed_layout, read_table
+from riskmart.llm.packing import pack
+from riskmart.llm.queries import (
+    MIN_QUALITY,
+    SEQUENCE_TOKENS,
+    cyclic_weights,
+    learned_quality,
+    read_table,
+    sequence_pieces,
+)
 from riskmart.scratch import scratch_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -48,8 +56,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null or empty text is its end mark alone."""
-    return packed_layout(docs)
+    """Every piece of every row with its token ids and its place; ``packing.assemble`` makes rows of sequences of it.
+
+    A null or empty text is its end mark alone.
+    """
+    return pack(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
