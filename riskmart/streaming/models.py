@@ -72,8 +72,9 @@ class _ScoreDrift:
         self.basis = self.monitor = self.bins = None
 
     def refresh(self, batch_no: float = inf) -> None:
-        """Counts that already include ``batch_no`` may stem from half of it, and are not built on."""
-        newest = {month: max(self.kept.batches_of(month), default=-1) for month in self.kept.stored_months()}
+        """Counts are not built on if they may hold half of ``batch_no``, or end in a batch that is now compacted."""
+        batches = {month: self.kept.batches_of(month) for month in self.kept.stored_months()}
+        newest = {month: max(numbers, default=-1) for month, numbers in batches.items()}
         champions = self.mart.champions().live_in(list(newest))
         if not champions.models:
             return
@@ -88,7 +89,8 @@ class _ScoreDrift:
         valid = {
             row.snapshot_date: row
             for row in self.table.read().collect()
-            if row.model_version == versions.get(row.snapshot_date) and row.through_batch < batch_no
+            if row.model_version == versions.get(row.snapshot_date)
+            if row.through_batch < batch_no and row.through_batch in batches[row.snapshot_date]
             if [row[name] for name in _BIN_COLUMNS] == bins.get(row.model_version)
         }
         counted_to = {month: valid[month].through_batch if month in valid else -1 for month in versions}

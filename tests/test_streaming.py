@@ -140,6 +140,20 @@ def test_scores_that_arrive_before_their_month_is_built_are_not_lost(book, book_
     assert_same_rows(found, run_sql(expected.statement("score_drift"), book_dir))
 
 
+@pytest.mark.parametrize("job", [score_drift, performance_monitor])
+def test_compaction_does_not_change_the_result(job, spark, book, book_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    for name in STREAMED_TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+    start, read = job(book, LoanBook(spark, str(tmp_path)))
+    for number, part in enumerate((slice(-100), slice(-100, -99), slice(-99, None))):
+        for name in STREAMED_TABLES:
+            rows = pq.read_table(f"{book_dir}/{name}.parquet")[part]
+            pq.write_table(rows, tmp_path / f"{name}.parquet" / f"{number}.parquet")
+        start().awaitTermination()
+    assert_same_rows(read().toArrow(), run_sql(expected.statement(f"stream_{job.__name__}"), book_dir))
+
+
 def test_a_small_late_batch_adds_its_own_rows_and_rewrites_none(spark, book_dir, mart, tmp_path):
     deliver(book_dir, tmp_path, 0)
     clicks, table = LoanBook(spark, str(tmp_path)).arriving(CLICKSTREAM), datamart.lookback_table(mart)
