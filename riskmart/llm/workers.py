@@ -26,6 +26,9 @@ def in_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.R
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 64
         for start, end in pairwise(run_bounds(np.cumsum(sizes) // chunk_bytes)):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and both allocators would keep the most that any task ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def in_whole_groups(batches: Batches, keys: Sequence[str], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -65,7 +68,6 @@ def map_chunks(
     def each_chunk(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunking(batches):
             yield pa.record_batch(list(function(chunk, **arguments)), schema=arrow_schema)
-        pa.default_memory_pool().release_unused()
 
     each_chunk.__name__ = function.__name__.lstrip("_")
     return rows.mapInArrow(each_chunk, columns)
