@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.arrears import past_due_flag
 from riskmart.functions.literals import literal
+from riskmart.functions.windows import over
 from riskmart.operators.joins import join_splitting_hot_keys
 from riskmart.operators.labels import DEFAULT_RULE
 
 FINAL_INSTALLMENT = 10
 
+# The days past due at which a loan enters each band of delinquency.
+DPD_BANDS = (30, 60, 90)
+
 VINTAGE_COLUMNS = {
     "cohort_month": "date",
     "mob": "int",
@@ -60,9 +64,7 @@ def with_early_label(completed: DataFrame, labels: DataFrame) -> DataFrame:
     return join_splitting_hot_keys(completed, worst, ["loan_id"], "left")
 
 
-def label_definition_grid(
-    loans: DataFrame, completed: DataFrame, thresholds: Sequence[int] = (30, 60, 90)
-) -> DataFrame:
+def label_definition_grid(loans: DataFrame, completed: DataFrame, thresholds: Sequence[int] = DPD_BANDS) -> DataFrame:
     """How well each pair of threshold and earlier month on book anticipates the outcome of completed loans."""
     outcomes = completed.groupBy("loan_id").agg(F.expr("max(dpd_flag) AS outcome"))
     earlier = loans.where(f"mob BETWEEN 1 AND {FINAL_INSTALLMENT - 1}").select("loan_id", "mob", "dpd")
@@ -81,3 +83,29 @@ def label_definition_grid(
         )
         .selectExpr("concat(dpd_threshold, 'dpd_', mob, 'mob') AS label_def", "*")
     )
+
+
+def roll_rates(loans: DataFrame, bands: Sequence[int] = DPD_BANDS) -> DataFrame:
+    """Per month, how many loans move from each band to each band of the next calendar month, and their share.
+
+    A loan's band is the highest that any of its rows of the month reaches, else 0. A loan without a row in the next
+    month has a null ``to_band`` and is left out of the shares. Rows without a ``loan_id`` can't be followed.
+
+    The ledger is shuffled once, as sets of month and band. These stay small however often a loan is repeated.
+    """
+    band = f"coalesce(array_max(filter({literal(bands)}, days -> dpd >= days)), 0) AS band"
+    worst = "filter(seen, (entry, place) -> NOT (entry.snapshot_date <=> get(seen, place + 1).snapshot_date))"
+    to_band = "IF(next.snapshot_date = add_months(entry.snapshot_date, 1), next.band, NULL) AS to_band"
+    followed = "IF(to_band IS NULL, NULL, loans)"
+    return (
+        loans.where("loan_id IS NOT NULL")
+        .groupBy("loan_id")
+        .agg(F.expr(f"sort_array(collect_set(struct(snapshot_date, {band}))) AS seen"))
+        .selectExpr(f"{worst} AS history")
+        .selectExpr("history", "posexplode_outer(history) AS (place, entry)")
+        .selectExpr("entry", "get(history, place + 1) AS next")
+        .selectExpr("entry.snapshot_date", "entry.band AS from_band", to_band)
+        .groupBy("snapshot_date", "from_band", "to_band")
+        .agg(F.expr("count(1) AS loans"))
+        .selectExpr("*", f"{followed} / sum({followed}) {over(['snapshot_date', 'from_band'])} AS roll_rate")
+    )

@@ -38,3 +38,8 @@ def label_definition_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many finally bad loans each candidate label catches, and how many of its bad loans recover."""
     loans = LoanBook(spark, data_dir).silver(LOANS)
     return curves.label_definition_grid(loans, curves.completed_loans(loans, COMPLETED_BEFORE))
+
+
+def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loans cure, stay or worsen between the bands of 0, 30, 60 and 90 days past due, month by month."""
+    return curves.roll_rates(LoanBook(spark, data_dir).silver(LOANS))
