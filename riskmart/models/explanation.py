@@ -44,10 +44,11 @@ class Explanation:
     inputs: tuple[ModelInput, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, model: CreditModel | None) -> "Explanation":
+    def of(cls, rows: DataFrame, model: CreditModel | None, *, against_average: bool = True) -> "Explanation":
         """Explain a logistic model against the average of ``rows``, or a boosted one by Shapley values.
 
-        The former reads ``rows`` once now, for their means. Without a model no row is explained.
+        The former reads ``rows`` once now, for their means. With ``against_average`` off it doesn't, and each
+        contribution is the plain term of the model's sum. Without a model no row is explained.
         """
         if model is None:
             rows, model = rows.where("false"), _NO_MODEL
@@ -55,7 +56,7 @@ class Explanation:
         z_values = ", ".join(standardised_inputs(inputs).values())
         scored = score_with(rows, model).selectExpr("*", f"array({z_values}) AS z")
         if model.model_type == LOGISTIC:
-            means = _mean_inputs(scored, len(inputs))
+            means = _mean_inputs(scored, len(inputs)) if against_average else [0.0] * len(inputs)
             weighted = list(enumerate(zip((item.coefficient for item in inputs), means, strict=True)))
             parts = [f"{literal(weight)} * (get(z, {index}) - {literal(mean)})" for index, (weight, mean) in weighted]
             contributions = F.expr(f"array({', '.join(parts)})")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.concurrency import run_concurrently
 from riskmart.monitoring import reports, stability
+from riskmart.monitoring.attribution import score_shifts
 from riskmart.monitoring.drift import MONITORED_COLUMNS, DriftMonitor, most_drifted
 from riskmart.monitoring.performance import main_versions, matured_cohort
 from riskmart.operators import psi
@@ -62,6 +63,11 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_monitor(book).score_drift(book.scores())
 
 
+def score_shift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in mean log-odds against the live model's training data, divided among the inputs."""
+    return score_shifts(drift_monitor(LoanBook(spark, data_dir)))
+
+
 def coverage_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more new loans lack clickstream history than in the live model's training data."""
     return _coverage(LoanBook(spark, data_dir))
