@@ -131,10 +131,12 @@ def apply_preprocessor(rows: DataFrame, inputs: Sequence[ModelInput], keep: Sequ
 
 
 def check_matrix(matrix: DataFrame, inputs: Sequence[ModelInput]) -> None:
-    """Raise unless every input is a column of the matrix, without nulls if training had a value for it."""
+    """Raise unless every input is a column of the matrix, had a value in training, and is never null."""
     lost = {item.feature for item in inputs} - set(matrix.columns)
     if lost:
         raise DataCheckError(f"preprocessing lost inputs: {sorted(lost)}")
-    gaps = [f"{quoted(item.feature)} IS NULL" for item in inputs if item.fill_value is not None]
+    if unlearned := [item.feature for item in inputs if item.fill_value is None]:
+        raise DataCheckError(f"no training row has a value for: {', '.join(unlearned)}")
+    gaps = [f"{quoted(item.feature)} IS NULL" for item in inputs]
     if gaps and not matrix.where(" OR ".join(gaps)).isEmpty():
         raise DataCheckError("preprocessing left nulls in the model matrix")

@@ -1,8 +1,7 @@
 -- uses: input_values, preprocessor_fit, last_run_rows
 WITH scaled AS (
     SELECT row_id, feature,
-           CASE WHEN fill_value IS NULL THEN NULL
-                WHEN NOT is_numeric THEN value
+           CASE WHEN NOT is_numeric THEN value
                 WHEN value IS NULL THEN (fill_value - center) / spread
                 ELSE (least(greatest(value, cap_low), cap_high) - center) / spread END AS z
     FROM input_values
@@ -22,3 +21,4 @@ WITH scaled AS (
 SELECT loan_id, snapshot_date, split_name, label, wide.* EXCLUDE (row_id)
 FROM last_run_rows
 JOIN wide USING (row_id)
+WHERE NOT EXISTS (FROM preprocessor_fit WHERE fill_value IS NULL)

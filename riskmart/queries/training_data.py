@@ -1,9 +1,11 @@
 """What the models learn from: labelled loans, their splits, and the preprocessing of their inputs."""
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskmart.errors import DataCheckError
 from riskmart.models import preprocessing
 from riskmart.models.inputs import MODEL_INPUTS, NUMERIC_INPUTS
 from riskmart.models.training_data import ROW_COLUMNS, TrainingData
@@ -16,6 +18,8 @@ from riskmart.queries.book import RUN_DATE, TRAINING_RUNS, LoanBook
 from riskmart.scratch import checkpoint, scratch_folder
 from riskmart.sources.local import local_table
 
+log = logging.getLogger(__name__)
+
 
 def _train_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return LoanBook(spark, data_dir).training_set().where("split_name = 'train'")
@@ -69,11 +73,19 @@ def approx_preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocessor_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model matrix of all three splits, preprocessed with the training split's statistics."""
+    """The model matrix of all three splits, preprocessed with the training split's statistics.
+
+    It has every input and no null. If that can't be, as when an input has no training value, the failed check is
+    logged and there are no rows.
+    """
     data = TrainingData.of(LoanBook(spark, data_dir).training_set(), RUN_DATE)
     inputs = preprocessing.fit_preprocessor(data.split("train"), MODEL_INPUTS)
     matrix = preprocessing.apply_preprocessor(data.rows, inputs, [*ROW_COLUMNS, COPIES])
-    preprocessing.check_matrix(matrix, inputs)
+    try:
+        preprocessing.check_matrix(matrix, inputs)
+    except DataCheckError as reason:
+        log.error("No model matrix for %s: %s", RUN_DATE, reason)
+        matrix = matrix.where("false")
     return listed(matrix)
 
 
