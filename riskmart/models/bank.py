@@ -21,6 +21,7 @@ BANK_COLUMNS = {
     "val_start": "date",
     "test_start": "date",
     "training_data": "struct<train_rows: bigint, val_rows: bigint, test_rows: bigint, refit_bad_rate: double>",
+    "selection_margin": "double",
     "candidates": "array<struct<model_type: string, hp_params: string, auc_val: double, auc_test: double>>",
     "bad_rates": "map<string, double>",
     "library_versions": "map<string, string>",
@@ -84,6 +85,28 @@ def registry(bank: DataFrame) -> DataFrame:
     )
 
 
+def audit_record(bank: DataFrame) -> DataFrame:
+    """One row per saved model and tuned family: what its run compared, on which data, and with which libraries.
+
+    Every value is as it was saved. A model that was stored without its candidates has no rows.
+    """
+    sizes = [f"training_data.{name}_rows" for name in SPLITS]
+    return bank.selectExpr("*", "explode(candidates) AS candidate").selectExpr(
+        "candidate.model_type",
+        "model_version",
+        "candidate.model_type = model_type AS is_chosen",
+        "candidate.hp_params",
+        "candidate.auc_val",
+        "candidate.auc_test",
+        "selection_margin",
+        *sizes,
+        f"{' + '.join(sizes)} AS refit_rows",
+        *[f"bad_rates['{name}'] AS {name}_bad_rate" for name in SPLITS],
+        "training_data.refit_bad_rate",
+        "to_json(library_versions) AS library_versions",
+    )
+
+
 def ranked_coefficients(bank: DataFrame) -> DataFrame:
     """Every coefficient of every logistic model, ranked by size within its model; ties go by name."""
     rank = f"row_number() {over(['model_version'], 'abs(coefficient) DESC, feature')}"

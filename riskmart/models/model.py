@@ -74,6 +74,7 @@ class CreditModel:
     hp_params: str = "{}"
     results: dict[str, float] = field(default_factory=dict)
     selection: dict[str, float] = field(default_factory=dict)
+    selection_margin: float | None = None
     candidates: tuple[Candidate, ...] = ()
     training_data: dict[str, float] = field(default_factory=dict)
     bad_rates: dict[str, float] = field(default_factory=dict)
