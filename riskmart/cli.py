@@ -7,7 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from riskmart.months import month_range
+from riskmart.models.bank import audit_record
+from riskmart.months import in_months, month_range, shift_months
+from riskmart.operators.curves import roll_rates
 from riskmart.operators.labels import DEFAULT_RULE, LabelRule
 from riskmart.operators.profiling import partition_audit
 from riskmart.plans import datamart, monitoring, training
@@ -152,6 +154,24 @@ def _explain(mart: DataMart, options: Options) -> None:
     _print(explain_champion(mart, options.start).orderBy("driver_rank"))
 
 
+def _shifts(mart: DataMart, options: Options) -> None:
+    """List how far each input moved a month's mean log-odds since its champion was trained."""
+    _print(monitoring.explain_score_shifts(mart, _months(options)).orderBy("snapshot_date", "shift_rank"))
+
+
+def _record(mart: DataMart, options: Options) -> None:
+    """List the saved audit records of the months' training runs."""
+    saved = in_months(mart.bank.read(), _months(options), "train_date")
+    _print(audit_record(saved).orderBy("model_version", "model_type"))
+
+
+def _roll_rates(mart: DataMart, options: Options) -> None:
+    """List how loans moved between delinquency bands from each month to the next."""
+    months = _months(options)
+    moves = roll_rates(mart.silver[LOANS].read(shift_months(months, [0, 1])))
+    _print(in_months(moves, months).orderBy("snapshot_date", "from_band", "to_band"))
+
+
 def _run(mart: DataMart, options: Options) -> None:
     """Run the whole schedule for a month or a range, then list its alerts."""
     run_schedule(mart, _extracts(options), _months(options), models_from=options.models_from, resume=options.resume)
@@ -193,6 +213,9 @@ _JOBS: dict[str, tuple[Callable[[DataMart, Options], None], Sequence[str]]] = {
     "monitor": (_monitor, _RANGE),
     "alerts": (_alerts, _RANGE),
     "explain": (_explain, ("--start",)),
+    "shifts": (_shifts, _RANGE),
+    "record": (_record, _RANGE),
+    "roll-rates": (_roll_rates, _RANGE),
 }
 
 
