@@ -5,7 +5,7 @@ deviation, know no clipping, and would each need their own pass over the rows.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,6 +15,7 @@ from riskmart.errors import DataCheckError
 from riskmart.functions.literals import aliased, ddl, literal, quoted
 from riskmart.models.inputs import NUMERIC_INPUTS
 from riskmart.models.model import ModelInput
+from riskmart.operators.brackets import condensed
 from riskmart.operators.copies import copies_of
 from riskmart.operators.histogram import Histogram, sketched_quantiles
 from riskmart.operators.joins import as_lookup
@@ -56,12 +57,14 @@ def standardised_inputs(inputs: Sequence[ModelInput]) -> dict[str, str]:
 def _with_scaling(counts: DataFrame, quantiles: DataFrame, by: Sequence[str]) -> DataFrame:
     """The five statistics, ``n`` and ``null_rows`` per group, from weighted values and their first three quantiles.
 
-    Moments are taken about the median. That keeps them accurate, and exactly zero for a constant input.
+    Moments are taken about the median. That keeps them accurate, and exactly zero for a constant input. A row may
+    be the mean of values that no cap divides, with the sum of their squared deviations in ``scatter``.
     """
     quantiles = as_lookup(quantiles)
     cuts = quantiles.selectExpr(*by, *[f"quantiles[{index}] AS {name}" for index, name in enumerate(_CUT_POINTS)])
     further = f"slice(quantiles, {len(_CUT_POINTS) + 1}, size(quantiles)) AS further_quantiles"
     offset = f"({_clipped_and_filled('value', 'cap_low', 'cap_high', 'fill_value')} - fill_value)"
+    scatter = "IF(value BETWEEN cap_low AND cap_high, scatter, 0)"
     return (
         counts.join(cuts, list(by), "left")
         .groupBy(*by, *_CUT_POINTS)
@@ -69,7 +72,7 @@ def _with_scaling(counts: DataFrame, quantiles: DataFrame, by: Sequence[str]) ->
             F.expr("sum(n) AS n"),
             F.expr("sum(IF(value IS NULL, n, 0)) AS null_rows"),
             F.expr(f"sum(n * {offset}) / sum(n) AS shift"),
-            F.expr(f"sum(n * {offset} * {offset}) / sum(n) AS square"),
+            F.expr(f"sum(n * {offset} * {offset} + {scatter}) / sum(n) AS square"),
         )
         .selectExpr("*", "fill_value + shift AS center", "IF(square = 0, 1, sqrt(square - shift * shift)) AS spread")
         .select(*by, "n", "null_rows", *STATISTICS)
@@ -78,15 +81,19 @@ def _with_scaling(counts: DataFrame, quantiles: DataFrame, by: Sequence[str]) ->
 
 
 def exact_statistics(values: DataFrame, by: Sequence[str], further_points: Sequence[Fraction] = ()) -> DataFrame:
-    """Preprocessing statistics of ``value`` per group, and any ``further_quantiles``, from a single pass."""
-    histogram = Histogram.of(values, by)
-    return _with_scaling(histogram.cells, histogram.quantiles([*_CUT_POINTS.values(), *further_points]), by)
+    """Preprocessing statistics of ``value`` per group, and any ``further_quantiles``.
+
+    ``values`` are read twice, and only those close to a quantile are shuffled.
+    """
+    points = [*_CUT_POINTS.values(), *further_points]
+    histogram = Histogram.of(condensed(values, by, points), by, counts={"n": "1", "scatter": "variance"})
+    return _with_scaling(histogram.cells, replace(histogram, counts=("n",)).quantiles(points), by)
 
 
 def sketched_statistics(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``exact_statistics`` with approximate caps and median: two passes, but no large shuffle."""
+    """Like ``exact_statistics`` with approximate caps and median: only sketches and sums are shuffled."""
     quantiles = sketched_quantiles(values, by, list(_CUT_POINTS.values()))
-    return _with_scaling(values.selectExpr("*", f"{copies_of(values)} AS n"), quantiles, by)
+    return _with_scaling(values.selectExpr("*", f"{copies_of(values)} AS n", "0D AS scatter"), quantiles, by)
 
 
 def fit_statistics(rows: DataFrame, features: Sequence[str], numeric: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:

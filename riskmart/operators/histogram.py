@@ -24,6 +24,16 @@ _SKETCH_ACCURACY = 10_000
 _STAND_INS = 2000
 
 
+def _position(numerator: object, denominator: object) -> str:
+    return f"{numerator} * (n_total - 1) div {denominator}"
+
+
+def touches_quantile(points: Sequence[Fraction]) -> str:
+    """SQL for whether the ``n`` ranks from ``n_below``, of ``n_total``, have a part in the quantile at any point."""
+    positions = (_position(point.numerator, point.denominator) for point in points)
+    return " OR ".join(f"{position} BETWEEN n_below - 1 AND n_below + n - 1" for position in positions)
+
+
 @dataclass(frozen=True)
 class Histogram:
     """Counts per group and distinct value: ``cells`` has the columns ``by``, ``value``, ``counts`` and ``slice``."""
@@ -84,20 +94,16 @@ class Histogram:
         point are gathered.
         """
 
-        def position(numerator: object, denominator: object) -> str:
-            return f"{numerator} * (n_total - 1) div {denominator}"
-
         def value_at(place: str) -> str:
             return f"array_max(filter(cells, cell -> cell.n_below <= {place})).value"
 
         fractions = [[point.numerator, point.denominator] for point in points]
-        wanted = " OR ".join(f"{position(*each)} BETWEEN n_below - 1 AND n_below + n - 1" for each in fractions)
         neighbours = (
-            self.ranked(wanted)
+            self.ranked(touches_quantile(points))
             .groupBy(*self.by, "n_total", "distinct_values")
             .agg(F.expr("collect_list(struct(n_below, value)) AS cells"))
         )
-        lower, upper = (value_at(f"{position('p[0]', 'p[1]')} + {step}") for step in (0, 1))
+        lower, upper = (value_at(f"{_position('p[0]', 'p[1]')} + {step}") for step in (0, 1))
         interpolated = f"{lower} + ({upper} - {lower}) * (p[0] * (n_total - 1) % p[1] / p[1])"
         quantiles = f"transform({literal(fractions)}, p -> {interpolated}) AS quantiles"
         return neighbours.selectExpr(*self.by, quantiles, "distinct_values")

@@ -59,7 +59,8 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's caps, fill value and scaling, learned from the training split, saved and loaded again."""
     path = f"{scratch_folder(spark, 'preprocessor')}/statistics"
-    fitted = preprocessing.fit_preprocessor(_train_split(spark, data_dir), MODEL_INPUTS)
+    train = checkpoint(select_with_copies(_train_split(spark, data_dir), *MODEL_INPUTS))
+    fitted = preprocessing.fit_preprocessor(train, MODEL_INPUTS)
     preprocessing.save_preprocessor(spark, fitted, path)
     reloaded = preprocessing.load_preprocessor(spark, path)
     return local_table(spark, map(asdict, reloaded), preprocessing.PREPROCESSOR_COLUMNS)
@@ -92,7 +93,7 @@ def preprocessor_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessor_refit_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled run's final preprocessing statistics. Values are counted once, then shared out to the runs."""
     values = melt(LoanBook(spark, data_dir).labelled(), NUMERIC_INPUTS, ["usable_from"])
-    by_run = splits.per_run(collapse(values), TRAINING_RUNS)
+    by_run = splits.per_run(checkpoint(collapse(values)), TRAINING_RUNS)
     fitted = preprocessing.exact_statistics(by_run, ["run_date", "feature_no"])
     named = with_feature_names(fitted, NUMERIC_INPUTS)
     return named.select("run_date", "feature", "n", "null_rows", *preprocessing.STATISTICS)

@@ -9,6 +9,7 @@ import pytest
 from riskmart.functions.status import psi_status
 from riskmart.models import preprocessing
 from riskmart.operators import accuracy, calibration, distributions, profiling, psi
+from riskmart.operators.brackets import condensed
 from riskmart.operators.histogram import Histogram
 from tests.brute_force import assert_near_rank, pairwise_auc, stepwise_ks
 from tests.builders import month, table
@@ -162,6 +163,33 @@ def test_preprocessing_statistics(spark, fit):
         assert (row.center, row.spread) == pytest.approx((prepared.mean(), prepared.std() if np.ptp(prepared) else 1))
 
 
+def test_exact_statistics_of_counted_values_equal_those_of_all_copies(spark):
+    random = np.random.default_rng(4)
+    samples = SAMPLES | {
+        "crowded brackets": random.uniform(-1.2, -1, 3000),
+        "all magnitudes": random.normal(size=900) * 10.0 ** random.integers(-320, 100, 900),
+        "outliers": np.append(random.normal(size=2000), [-np.inf, -1e300, -0.0, 0.0, 1e200, 1.7e308, np.inf]),
+    }
+    copies = {name: random.integers(1, 5, len(values)) for name, values in samples.items()}
+    rows = [(name, float(value), int(n)) for name in samples for value, n in zip(samples[name], copies[name])]
+    counted, points = table(spark, "name string, value double, copies bigint", rows), [Fraction(1, 3), Fraction(7, 8)]
+    found = preprocessing.exact_statistics(counted, ["name"], points).collect()
+    assert len(found) == len(samples)
+    for row in found:
+        values = np.repeat(samples[row.name], copies[row.name])
+        quantiles = np.quantile(values, [0.01, 0.99, 0.5, *map(float, points)])
+        np.testing.assert_allclose([row.cap_low, row.cap_high, row.fill_value, *row.further_quantiles], quantiles, 1e-9)
+        clipped = values.clip(*quantiles[:2])
+        moments = clipped.mean(), clipped.std() if np.ptp(clipped) else 1
+        np.testing.assert_allclose((row.center, row.spread), moments, 1e-9, err_msg=row.name)
+
+
+def test_only_values_near_a_quantile_are_left_to_be_sorted(spark):
+    values = spark.range(300_000).selectExpr("0 AS name", "IF(id % 3 = 0, 1, exp(randn(5))) AS value")
+    left = condensed(values, ["name"], [Fraction(1, 100), Fraction(3, 4)]).toPandas()
+    assert left.copies.sum() == 300_000 and len(left) < 4000
+
+
 def test_features_without_values_are_still_described(spark):
     rows = table(spark, "once double, never double", [(2.0, None), (None, None)])
     assert sorted(distributions.describe(rows, ["once", "never"]).collect()) == [
