@@ -5,7 +5,7 @@ deviation, know no clipping, and would each need their own pass over the rows.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,9 +15,9 @@ from riskmart.errors import DataCheckError
 from riskmart.functions.literals import aliased, ddl, literal, quoted
 from riskmart.models.inputs import NUMERIC_INPUTS
 from riskmart.models.model import ModelInput
-from riskmart.operators.brackets import condensed
+from riskmart.operators.brackets import condensed_histogram
 from riskmart.operators.copies import copies_of
-from riskmart.operators.histogram import Histogram, sketched_quantiles
+from riskmart.operators.histogram import sketched_quantiles
 from riskmart.operators.joins import as_lookup
 from riskmart.operators.long_form import for_every_feature, melt
 from riskmart.sources.local import local_table
@@ -86,8 +86,8 @@ def exact_statistics(values: DataFrame, by: Sequence[str], further_points: Seque
     ``values`` are read twice, and only those close to a quantile are shuffled.
     """
     points = [*_CUT_POINTS.values(), *further_points]
-    histogram = Histogram.of(condensed(values, by, points), by, counts={"n": "1", "scatter": "variance"})
-    return _with_scaling(histogram.cells, replace(histogram, counts=("n",)).quantiles(points), by)
+    histogram = condensed_histogram(values, by, points)
+    return _with_scaling(histogram.cells, histogram.quantiles(points), by)
 
 
 def sketched_statistics(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -69,8 +69,8 @@ class DriftMonitor:
         by = ["model_no", "feature_no"]
         values = _input_values(self.labelled, ["usable_from"])
         if binning is psi.exact_bins and len(self.champions.models) > 1:
-            # Exact bins count values anyway. Counting before they are shared out does it once for all champions.
-            values = collapse(values)
+            # Counting the values before they are shared out does it once for all champions.
+            values = checkpoint(collapse(values))
         trained = f"CAST({literal([model.train_date for model in self.champions.models])} AS array<date>)"
         baselines = values.selectExpr("*", f"posexplode({trained}) AS (model_no, train_date)")
         bins = binning(baselines.where("usable_from <= train_date"), by)
@@ -81,7 +81,8 @@ class DriftMonitor:
     def score_bins(self) -> DataFrame:
         """The bins of each champion's scores on its own training set."""
         scored = score_by_version(self._baseline(), self.champions.models)
-        return psi.exact_bins(select_with_copies(scored, "model_version", "score AS value"), ["model_version"])
+        scores = checkpoint(select_with_copies(scored, "model_version", "score AS value"))
+        return psi.exact_bins(scores, ["model_version"])
 
     def count_scores(self, scores: DataFrame, bins: DataFrame, months: Months = None) -> DataFrame:
         """Bin all scores of each monitored month among ``months``, whichever model issued them."""

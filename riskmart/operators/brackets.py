@@ -6,6 +6,7 @@ thousands of brackets however many rows it has, and no group can have a million.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from riskmart.functions.literals import literal
 from riskmart.functions.windows import over, running
 from riskmart.operators.copies import COPIES, copies_of, mean, total
-from riskmart.operators.histogram import touches_quantile
+from riskmart.operators.histogram import Histogram, touches_quantile
 from riskmart.operators.joins import as_lookup
 from riskmart.scratch import checkpoint
 
+# A group with no more brackets than this is kept whole, so that few distinct values can be told from many.
+FEW_BRACKETS = 20
+
 _DIGITS = 9
 _SPLITTER = literal(2.0 ** (53 - _DIGITS) + 1)
 _HUGE = literal(2.0**500)
@@ -26,12 +30,18 @@ _HUGE = literal(2.0**500)
 _BRACKET = f"IF(abs(value) < {_HUGE}, value * {_SPLITTER} - (value * {_SPLITTER} - value), signum(value) * {_HUGE})"
 
 
-def condensed(rows: DataFrame, by: Sequence[str], points: Sequence[Fraction]) -> DataFrame:
+def condensed(rows: DataFrame, by: Sequence[str], points: Sequence[Fraction], apart: float = 0.0) -> DataFrame:
     """Counted rows per group with the same quantiles of ``value`` at ``points``, and the same number of nulls.
 
     A bracket without such a quantile becomes one row with its mean ``value`` and its ``variance``; all other rows
-    have a variance of 0. ``rows`` are read twice, so they should be stored or checkpointed. ``by`` is never null.
+    have a variance of 0. No value that is at most ``apart`` below a quantile is merged with another.
+
+    ``rows`` are read twice, so they should be stored or checkpointed. ``by`` is never null.
     """
+    is_needed = f"""
+        {touches_quantile(points)}
+        OR (highest + {literal(apart)} >= lead(lowest) {over(by, "bracket")}) IS TRUE
+        OR count(bracket) {over(by)} <= {FEW_BRACKETS}"""
     values = rows.selectExpr(*by, "double(value) AS value", f"bigint({copies_of(rows)}) AS {COPIES}")
     values = values.selectExpr("*", f"{_BRACKET} AS bracket")
     brackets = checkpoint(
@@ -45,7 +55,7 @@ def condensed(rows: DataFrame, by: Sequence[str], points: Sequence[Fraction]) ->
         )
         .selectExpr("*", f"IF(bracket IS NULL, 0, {COPIES}) AS n")
         .selectExpr("*", f"sum(n) {running(by, 'bracket')} - n AS n_below", f"sum(n) {over(by)} AS n_total")
-        .selectExpr("*", f"n > 0 AND lowest < highest AND ({touches_quantile(points)}) AS is_opened")
+        .selectExpr("*", f"n > 0 AND lowest < highest AND ({is_needed}) AS is_opened")
     )
     opened = as_lookup(brackets.where("is_opened").select(*by, "bracket"))
     listed = values.join(opened, [*by, "bracket"], "left_semi").selectExpr(*by, "value", COPIES, "0D AS variance")
@@ -56,3 +66,11 @@ def condensed(rows: DataFrame, by: Sequence[str], points: Sequence[Fraction]) ->
         "IF(lowest < highest, square - shift * shift, 0D) AS variance",
     )
     return listed.unionByName(summed_up)
+
+
+def condensed_histogram(
+    rows: DataFrame, by: Sequence[str], points: Sequence[Fraction], apart: float = 0.0
+) -> Histogram:
+    """The histogram of the ``condensed`` rows. A cell's ``scatter`` sums the squared deviations that it stands for."""
+    histogram = Histogram.of(condensed(rows, by, points, apart), by, counts={"n": "1", "scatter": "variance"})
+    return replace(histogram, counts=("n",))

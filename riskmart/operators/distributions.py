@@ -6,7 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.operators.histogram import Histogram, sketched_quantiles
+from riskmart.operators.brackets import condensed_histogram
+from riskmart.operators.histogram import sketched_quantiles
 from riskmart.operators.joins import as_lookup
 from riskmart.operators.long_form import for_every_feature, melt, with_feature_names
 
@@ -15,9 +16,13 @@ _PERCENTILE_COLUMNS = [f"quantiles[{index}] AS {name}" for index, name in enumer
 
 
 def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact percentiles of each feature's values."""
-    histogram = Histogram.of(melt(rows, features).where("value IS NOT NULL"), ["feature_no"])
-    percentiles = histogram.quantiles(list(PERCENTILES.values())).selectExpr("feature_no", *_PERCENTILE_COLUMNS)
+    """Count, mean, sample standard deviation, extremes and exact percentiles of each feature's values.
+
+    ``rows`` are read twice, and only the values close to a percentile or an extreme are shuffled.
+    """
+    points = [*PERCENTILES.values(), Fraction(0), Fraction(1)]
+    histogram = condensed_histogram(melt(rows, features).where("value IS NOT NULL"), ["feature_no"], points)
+    percentiles = histogram.quantiles(points).selectExpr("feature_no", *_PERCENTILE_COLUMNS)
     # Squares are summed about the median, so that they don't cancel out when the spread is small.
     moments = (
         histogram.cells.join(as_lookup(percentiles), "feature_no")
@@ -25,7 +30,7 @@ def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(n * (value - p50)) / sum(n) AS shift"),
-            F.expr("sum(n * pow(value - p50, 2)) AS squares"),
+            F.expr("sum(n * pow(value - p50, 2) + scatter) AS squares"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
         )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.binning import DECILE_POINTS, count_edges, inner_edges
 from riskmart.functions.status import psi_status
+from riskmart.operators.brackets import FEW_BRACKETS, condensed_histogram
 from riskmart.operators.copies import copies_of, select_with_copies, total
-from riskmart.operators.histogram import Histogram, sketched_quantiles
+from riskmart.operators.histogram import sketched_quantiles
 from riskmart.operators.joins import as_lookup
 
 MOST_DISCRETE_VALUES = 10
@@ -27,8 +28,8 @@ EDGE_TOLERANCE = 1e-9
 
 _UNSEEN, _MISSING, _SLOTS = 10, 11, 12
 
-# A sketch never doubles a count of ten, so a baseline estimated above this is certainly not discrete.
-_POSSIBLY_DISCRETE = f"coalesce(distinct_values, 0) <= {2 * MOST_DISCRETE_VALUES}"
+# Condensing keeps a count this low exact, and a sketch never doubles one of ten. Above it no baseline is discrete.
+_POSSIBLY_DISCRETE = f"coalesce(distinct_values, 0) <= {FEW_BRACKETS}"
 
 
 def _range_slot(edges: str, value: str) -> str:
@@ -47,14 +48,15 @@ def exact_bins(baseline: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bin the ``value`` column of each group at its exact deciles.
 
     One row per group: its eleven ``quantiles``, ``is_discrete``, ``cuts`` (the values if discrete, else the
-    edges) and ``baseline_counts``. The result is computed now and is ready to be joined.
+    edges) and ``baseline_counts``. The result is computed now and is ready to be joined. The baseline is read
+    twice, and only the values close to a decile are shuffled.
     """
-    histogram = Histogram.of(baseline, by)
+    histogram = condensed_histogram(baseline, by, DECILE_POINTS, EDGE_TOLERANCE)
     return _bins(histogram.cells, histogram.quantiles(DECILE_POINTS), by)
 
 
 def sketched_bins(baseline: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``exact_bins`` with approximate deciles: three passes over the baseline, but no large shuffle."""
+    """Like ``exact_bins`` with approximate deciles: three passes, which shuffle only sketches and counts."""
     deciles = sketched_quantiles(baseline, by, DECILE_POINTS).select(*by, "quantiles")
     variety = baseline.groupBy(*by).agg(F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(value))) distinct_values"))
     return _bins(baseline.selectExpr(*by, "value", f"{copies_of(baseline)} AS n"), deciles.join(variety, list(by)), by)

@@ -1,6 +1,7 @@
 """What the models learn from: labelled loans, their splits, and the preprocessing of their inputs."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ def _train_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return LoanBook(spark, data_dir).training_set().where("split_name = 'train'")
 
 
+def _stored_train_split(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    return checkpoint(select_with_copies(_train_split(spark, data_dir), *features))
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last run's labelled loans with their split and unprocessed model inputs."""
     return LoanBook(spark, data_dir).training_rows().selectExpr(*ROW_COLUMNS, "has_clickstream_history", *MODEL_INPUTS)
@@ -42,7 +47,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each numeric input on the training split, with exact percentiles."""
-    return distributions.describe(_train_split(spark, data_dir), NUMERIC_INPUTS)
+    return distributions.describe(_stored_train_split(spark, data_dir, NUMERIC_INPUTS), NUMERIC_INPUTS)
 
 
 def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +64,7 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's caps, fill value and scaling, learned from the training split, saved and loaded again."""
     path = f"{scratch_folder(spark, 'preprocessor')}/statistics"
-    train = checkpoint(select_with_copies(_train_split(spark, data_dir), *MODEL_INPUTS))
-    fitted = preprocessing.fit_preprocessor(train, MODEL_INPUTS)
+    fitted = preprocessing.fit_preprocessor(_stored_train_split(spark, data_dir, MODEL_INPUTS), MODEL_INPUTS)
     preprocessing.save_preprocessor(spark, fitted, path)
     reloaded = preprocessing.load_preprocessor(spark, path)
     return local_table(spark, map(asdict, reloaded), preprocessing.PREPROCESSOR_COLUMNS)
@@ -68,7 +72,7 @@ def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric inputs' preprocessing statistics with approximate caps and medians."""
-    values = melt(checkpoint(select_with_copies(_train_split(spark, data_dir), *NUMERIC_INPUTS)), NUMERIC_INPUTS)
+    values = melt(_stored_train_split(spark, data_dir, NUMERIC_INPUTS), NUMERIC_INPUTS)
     fitted = for_every_feature(preprocessing.sketched_statistics(values, ["feature_no"]), NUMERIC_INPUTS)
     return fitted.selectExpr("feature", "coalesce(n - null_rows, 0) AS n", *preprocessing.STATISTICS)
 

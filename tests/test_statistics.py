@@ -146,6 +146,19 @@ def test_stability_index(spark, binning):
         assert row.psi == pytest.approx(wanted), row.name
 
 
+def test_condensing_a_baseline_moves_no_value_to_another_bin(spark):
+    boundary = 1 + 2.0**-9
+    baselines = {
+        "just below the median": np.r_[np.linspace(0, 1, 99), boundary - 2e-10, [boundary + 2e-10] * 3, 2:102],
+        "eleven values in ten brackets": np.r_[np.repeat(np.arange(9.0), 111), 0.5, 0.5001],
+    }
+    for row in psi.exact_bins(values_table(spark, baselines), ["name"]).collect():
+        values = baselines[row.name]
+        assert not row.is_discrete and row.quantiles == pytest.approx(np.quantile(values, np.arange(11) / 10), 1e-12)
+        counts = np.histogram(values + 1e-9, [-np.inf, *row.cuts, np.inf])[0].tolist()
+        assert row.baseline_counts[: len(counts)] == counts
+
+
 def test_stability_limits(spark):
     indexes = table(spark, "psi double", [(0.099,), (0.10,), (0.25,), (0.251,)])
     assert [row[0] for row in indexes.selectExpr(psi_status("psi")).collect()] == ["ok", "watch", "watch", "act"]
