@@ -39,7 +39,7 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)))
 
 
-def _boilerplate_by_host(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_by_host(pages: DataFrame, max_ratio: float, min_pages: int, count_copies: bool) -> DataFrame:
     """For each host that has any, the hashes of its boilerplate lines.
 
     A host has fewer of them than its mean number of lines a page divided by ``max_ratio``, however large it is.
@@ -47,7 +47,10 @@ def _boilerplate_by_host(pages: DataFrame, max_ratio: float, min_pages: int) ->
     # Every page counts the blank line once, so that the same pass gives the host's number of pages.
     blank = F.xxhash64(F.lit(""))
     hashes = F.array_union(F.transform(F.split(F.coalesce("row.text", F.lit("")), "\n"), _line_hash), F.array(blank))
-    counts = pages.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").count()
+    hashed = pages.select("host", hashes.alias("lines"))
+    counted = hashed if count_copies else hashed.distinct()
+    # The arrays are never empty. The outer form only stops Spark from computing them twice to test that.
+    counts = counted.select("host", F.explode_outer("lines").alias("line")).groupBy("host", "line").count()
     counts = checkpoint(counts.where(F.col("count") >= min_pages))
     totals = counts.where(F.col("line") == blank).select("host", F.col("count").alias("pages"))
     shares = join_splitting_hot_keys(counts.where(F.col("line") != blank), totals, ["host"])
@@ -61,6 +64,8 @@ def drop_boilerplate(
     max_ratio: float = 0.02,
     min_pages: int = 3,
     broadcast_limit: int = BROADCAST_LINE_LIMIT,
+    *,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Remove from ``text`` each line that more than ``max_ratio`` of its host's pages, and ``min_pages``, contain.
 
@@ -68,6 +73,10 @@ def drop_boilerplate(
     Blank lines always stay. Every row counts as a page, repeated ones and those without text too, and the pages
     with a null host form a host of their own. A null text stays null; one that loses all its lines is empty.
 
+    With ``count_copies`` off, a host's pages with the same distinct lines in the same order count as one page. A
+    much-copied article then keeps its text, for deduplication to choose one copy of. Lines that many different
+    versions of an article share still go.
+
     All rows and columns come back, with ``n_lines`` (of the input; none in a null or empty text) and ``n_dropped``
     in place of any columns of those names. Up to ``broadcast_limit`` boilerplate lines in all are broadcast.
     Beyond that the pages are shuffled to them, and a hot host is split over many tasks.
@@ -76,7 +85,7 @@ def drop_boilerplate(
         raise ValueError("max_ratio must be above 0 and at most 1")
     row = whole_row(pages).dropFields("n_lines", "n_dropped").alias("row")
     hosted = pages.select(F.xxhash64(host).alias("host"), row)
-    by_host = _boilerplate_by_host(hosted, max_ratio, min_pages)
+    by_host = _boilerplate_by_host(hosted, max_ratio, min_pages, count_copies)
     if (by_host.agg(F.sum(F.size("boilerplate"))).first()[0] or 0) <= broadcast_limit:
         joined = hosted.join(F.broadcast(by_host), "host", "left")
     else:

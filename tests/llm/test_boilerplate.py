@@ -7,14 +7,16 @@ from riskmart.llm.boilerplate import drop_boilerplate, html_lines, url_host
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
 
 
-def by_counting(pages: list[tuple], max_ratio: float, min_pages: int) -> list[tuple]:
+def by_counting(pages: list[tuple], max_ratio: float, min_pages: int, count_copies: bool = True) -> list[tuple]:
     """For pages of id, host and text."""
 
     def compared(line: str) -> str:
         return line.rstrip("\r").strip(" ")
 
-    totals = Counter(host for _, host, _ in pages)
-    counts = Counter((host, line) for _, host, text in pages for line in set(map(compared, (text or "").split("\n"))))
+    lines = [(host, tuple(dict.fromkeys(map(compared, f"{text or ''}\n".split("\n"))))) for _, host, text in pages]
+    counted = lines if count_copies else set(lines)
+    totals = Counter(host for host, _ in counted)
+    counts = Counter((host, line) for host, of_page in counted for line in of_page)
     dropped = {key for key, n in counts.items() if key[1] and n >= min_pages and n / totals[key[0]] > max_ratio}
     results = []
     for page_id, host, text in pages:
@@ -43,6 +45,15 @@ def test_lines_go_where_their_share_of_the_host_is_too_large(spark, broadcast_li
     assert expected[0][2].endswith("Sign in\r") and expected[5][2].endswith("Share\r") and expected[109][2] == ""
 
 
+def test_copies_that_count_once_keep_their_article_and_lose_their_menu(spark):
+    article = f"{prose(900, 30)}\n{prose(901, 30)}"
+    rows = sites() + [(5000 + copy, f"Home\n{article}", "en", "large") for copy in range(50)]
+    result = drop_boilerplate(documents(spark, rows), "source", 0.2, 3, count_copies=False)
+    expected = by_counting([(row[0], row[3], row[1]) for row in rows], 0.2, 3, count_copies=False)
+    assert bag(result.select("doc_id", "source", "text", "n_lines", "n_dropped")) == bag(expected)
+    assert {row[2] for row in expected[-50:]} == {article}
+
+
 def test_hosts_and_lines_are_taken_from_urls_and_markup(spark):
     urls = ["HTTPS://user:x@WWW.Example.com:8080/a?b#c", "//example.org", "http://[::1]:80/", "no url", "", None]
     hosts = spark.createDataFrame([(url,) for url in urls], "url string").select(url_host("url")).collect()
