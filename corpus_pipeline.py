@@ -36,8 +36,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines. Every document stays, even if it is left empty."""
-    return _recounted(drop_boilerplate(docs.select(DOCUMENT_COLUMNS), "source"))
+    """Remove each source's boilerplate lines. Every document stays, even if it is left empty.
+
+    Copies count as one page, so that a much-copied text reaches the next stage instead of being erased.
+    """
+    return _recounted(drop_boilerplate(docs.select(DOCUMENT_COLUMNS), "source", count_copies=False))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
