@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from riskmart.llm import queries
-from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_boilerplate import by_counting
 from tests.llm.test_jaccard_join import by_comparing_all_pairs
 from tests.llm.test_mixing import by_resharing
@@ -34,7 +34,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_
 
     accepted = queries.quality_scores(spark, corpus_dir).where("predicted = 1")
     assert bag(good) == bag(docs.join(accepted, "doc_id", "semi")) and 700 < len(good) < 950
-    expected = by_counting([(row.doc_id, row.source, row.text) for row in good], 0.02, 3)
+    expected = by_counting([(row.doc_id, row.source, row.text) for row in good], 0.02, 3, count_copies=False)
     assert bag((row.doc_id, row.text, row.n_chars) for row in cleaned) == bag((r[0], r[2], len(r[2])) for r in expected)
     assert bag(row[:1] for row in distinct) == bag({row[1:2] for row in by_comparing_all_pairs(cleaned)})
     targets = by_resharing(words_by_source(distinct), ([1, 2, 3] * 7)[:20])
@@ -49,3 +49,11 @@ def test_odd_rows_and_empty_tables_pass_through_all_stages(spark, corpus_dir, tm
     results = stage_by_stage(spark, documents(spark, rows), corpus_dir, tmp_path)
     assert all(bool(result) == bool(rows) for result in results)
     assert len(results[2]) == max(len(rows) - 3, 0)
+
+
+def test_a_text_that_fills_a_third_of_its_source_survives_once(spark, corpus_dir):
+    texts = [prose(number, 60) for number in range(40)] + [prose(99, 60)] * 20
+    docs = documents(spark, [(number, f"{text}\nShare this", "en", "news") for number, text in enumerate(texts)])
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, corpus_dir)
+    distinct = corpus_pipeline.keep_one_of_near_duplicates(spark, cleaned, corpus_dir)
+    assert bag(distinct.select("doc_id", "text")) == bag(enumerate(texts[:41]))
