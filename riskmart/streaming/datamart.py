@@ -50,8 +50,9 @@ def profile_table(mart: DataMart) -> MonthlyTable:
 
 
 def land_deliveries(mart: DataMart, source: Source, delivered: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add each delivered row to its own month of bronze."""
-    return StreamJob(mart, f"bronze_{source.subject}", every).append(landed(delivered), mart.bronze[source])
+    """Add each delivered row to its own month of bronze. A delivery is mostly of one month, so none is shuffled."""
+    job = StreamJob(mart, f"bronze_{source.subject}", every)
+    return job.append(landed(delivered), mart.bronze[source], regroup=False)
 
 
 def label_ledger(

@@ -99,11 +99,13 @@ class StreamJob:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.trigger(**trigger).foreachBatch(deliver).start()
 
-    def append(self, rows: DataFrame, table: MonthlyTable) -> StreamingQuery:
-        """Add every row to its month of ``table``."""
-        return self.start(rows, self.appender(table), [table])
+    def append(self, rows: DataFrame, table: MonthlyTable, *, regroup: bool = True) -> StreamingQuery:
+        """Add every row to its month of ``table``; without ``regroup``, straight from the tasks that read it."""
+        return self.start(rows, self.appender(table, regroup=regroup), [table])
 
-    def appender(self, table: MonthlyTable, combine: Callable[[DataFrame], DataFrame] = _unchanged) -> BatchHandler:
+    def appender(
+        self, table: MonthlyTable, combine: Callable[[DataFrame], DataFrame] = _unchanged, *, regroup: bool = True
+    ) -> BatchHandler:
         """A handler that adds each batch to ``table`` as new files, and so costs only what the batch brings.
 
         Now and then it first rewrites the months that have many batches, with ``combine`` applied to their rows.
@@ -116,7 +118,7 @@ class StreamJob:
                 compact = self._journalled(table, batch_no, combine(earlier).hint("rebalance", table.month_column))
                 for month in months_in(compact, table.month_column):
                     table.replace_batches(compact, month, batch_no - 1)
-            table.append_batch(batch, batch_no)
+            table.append_batch(batch, batch_no, regroup=regroup)
 
         return handle
 
