@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmart.months import Months
@@ -16,6 +15,7 @@ from riskmart.operators.lookback import (
     LOOKBACK_COLUMNS,
     LOOKBACK_KEY,
     LOOKBACK_TOTALS,
+    add_totals,
     lookback_totals,
     with_lookback_means,
 )
@@ -36,13 +36,9 @@ def lookback_table(mart: DataMart) -> MonthlyTable:
     return mart.table("gold/clickstream_lookback", columns, month_column="target_month")
 
 
-def _add_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*LOOKBACK_KEY).agg(*[F.expr(f"sum({name}) AS {name}") for name in LOOKBACK_TOTALS])
-
-
 def current_lookback(mart: DataMart, months: Months = None) -> DataFrame:
     """The means that ``track_lookback`` keeps current, for the target ``months`` or all."""
-    return with_lookback_means(_add_totals(lookback_table(mart).read(months))).selectExpr(*LOOKBACK_COLUMNS)
+    return with_lookback_means(add_totals(lookback_table(mart).read(months))).selectExpr(*LOOKBACK_COLUMNS)
 
 
 def profile_table(mart: DataMart) -> MonthlyTable:
@@ -84,7 +80,7 @@ def track_lookback(mart: DataMart, clicks: DataFrame, every: str | None = None)
     is compacted. A state store would hold every customer and month for ever, whereas old months rest in their files.
     """
     job, table = StreamJob(mart, "clickstream_lookback", every), lookback_table(mart)
-    add = job.appender(table, _add_totals)
+    add = job.appender(table, add_totals)
     activity = clean_clickstream(landed(clicks))
     return job.start(activity, lambda batch, batch_no: add(lookback_totals(batch), batch_no), [table])
 
