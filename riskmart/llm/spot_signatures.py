@@ -13,15 +13,17 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.executors import ship_package
 from riskmart.llm.arrays import Words, bounds_of, mix, sorted_sets
 from riskmart.llm.neighbourhoods import Similarity, linked_classes
 from riskmart.llm.tables import DOC_TYPE, doc_key, whole_text
 from riskmart.llm.workers import map_chunks, text_function
 from riskmart.operators.joins import join_splitting_hot_keys
 from riskmart.scratch import checkpoint
+from riskmart.session import tune
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = """
@@ -95,19 +97,35 @@ def fingerprint(text: Column | str, spots: Spots = Spots()) -> Column:
     return text_function(_spell_signatures, "string", spots=spots)(text)
 
 
+def _likeness(first: bytes | None, second: bytes | None, at_least: float) -> float | None:
+    if first is None or second is None:
+        return 0.0 if at_least else None
+    if first == second:
+        return 1.0
+    shorter, longer = sorted(len(side) // _SIGNATURE_CHARACTERS for side in (first, second))
+    if shorter / longer < at_least:
+        return 0.0
+    # A signature's eight characters are compared as one number. One that both sides have ends up beside its twin.
+    signatures = np.sort(np.frombuffer(first + second, np.uint64))
+    shared = np.count_nonzero(signatures[1:] == signatures[:-1])
+    similarity = shared / (len(signatures) - shared)
+    return similarity if similarity >= at_least else 0.0
+
+
 def likeness(first: Column | str, second: Column | str, at_least: float = 0.0) -> Column:
     """The Jaccard similarity of two fingerprints; 1 if both are empty.
 
     A similarity below ``at_least`` is given as 0. Where the lengths alone show that, no signature is compared.
     """
-    both = [F.col(side) if isinstance(side, str) else side for side in (first, second)]
-    sizes = [F.octet_length(side) / _SIGNATURE_CHARACTERS for side in both]
-    signatures = [F.regexp_extract_all(side, F.lit(f".{{{_SIGNATURE_CHARACTERS}}}"), 0) for side in both]
-    shared = F.size(F.array_intersect(*signatures))
-    similarity = shared / (sizes[0] + sizes[1] - shared)
-    reaching = F.when(similarity >= at_least, similarity).otherwise(0.0) if at_least else similarity
-    out_of_reach = F.least(*sizes) / F.greatest(*sizes) < at_least
-    return F.when(both[0] == both[1], 1.0).when(out_of_reach, 0.0).otherwise(reaching)
+    ship_package(tune(SparkSession.active()))
+
+    # Spark's array functions would make several objects of every signature, which inflates the executors' heaps.
+    @F.arrow_udf("double")
+    def jaccard(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        pairs = zip(firsts.cast(pa.large_binary()), seconds.cast(pa.large_binary()), strict=True)
+        return pa.array([_likeness(one.as_py(), other.as_py(), at_least) for one, other in pairs], pa.float64())
+
+    return jaccard(first, second)
 
 
 def _signature_lists(chunk: pa.RecordBatch, spots: Spots):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmart.llm.spot_signatures import Spots, fingerprint, likeness, matching_classes
+from tests.builders import plan_of
 from tests.llm.corpus import bag, classes_of, documents, edited, least_id, odd_rows, prose, with_clashing_columns
 
 
@@ -45,6 +46,14 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, at_least):
         assert found == pytest.approx(expected if expected >= at_least else 0)
 
 
+def test_long_fingerprints_are_compared_without_an_array_of_their_signatures(spark):
+    texts = (base := prose("long", 20_000), base[: len(base) // 2])
+    pair = spark.createDataFrame([texts], "first string, second string")
+    compared = pair.select(likeness(fingerprint("first"), fingerprint("second")))
+    assert compared.collect() == [(jaccard(*signatures(*texts)),)]
+    assert "array_intersect" not in plan_of(compared)
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     docs = with_clashing_columns(documents(spark, odd_rows() * 2))
     prints = docs.groupBy("text").agg(F.collect_set(fingerprint("text")).alias("prints")).collect()
