@@ -4,12 +4,12 @@ import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from riskmart.concurrency import map_concurrently
 from riskmart.errors import UntrainableError
-from riskmart.models.model import CreditModel
+from riskmart.models.fitting import fit_feature_sets
 from riskmart.models.settings import BoostedSetting, LogisticSetting, Setting
 from riskmart.models.training_data import TrainingData
 from riskmart.models.tuning import GRID, best_per_family, run_trials, simplest_good_enough
@@ -86,16 +86,17 @@ def ablation_report(
 ) -> DataFrame:
     """Fit each setting on each named feature set and grade it on every split. Empty if nothing can be fitted."""
     spark = data.rows.sparkSession
-
-    def fit(name: str) -> list[tuple[str, CreditModel]]:
-        models = data.fit(["train"], settings, feature_sets[name])
-        return [(name, replace(model, model_version=f"{name}_{model.model_version}")) for model in models]
-
+    sets = [features or data.features for features in feature_sets.values()]
     try:
-        fitted = [pair for pairs in map_concurrently(spark, fit, feature_sets) for pair in pairs]
+        pool = data.pool(["train"], settings, list(dict.fromkeys(chain(*sets))))
     except UntrainableError as reason:
         log.warning("No feature set was tried: %s", reason)
         return local_table(spark, [], _ABLATION_COLUMNS)
+    fitted = [
+        (name, replace(model, model_version=f"{name}_{model.model_version}"))
+        for name, models in zip(feature_sets, fit_feature_sets(data.rows, sets, pool), strict=True)
+        for model in models
+    ]
     described = {
         model.model_version: {"model_type": model.model_type, "feature_set": name, "n_inputs": len(model.inputs)}
         for name, model in fitted
