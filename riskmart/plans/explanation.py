@@ -21,7 +21,7 @@ def explained_population(features: DataFrame, since: date) -> DataFrame:
 def publish_importance(mart: DataMart, explanation: Explanation) -> DataFrame:
     """Write the input importances as CSV and return them. Fails if any loan's contributions don't add up."""
     importance = checkpoint(explanation.checked().importance())
-    write_csv(importance.orderBy("driver_rank"), f"{mart.root}/reports/feature_drivers.csv")
+    write_csv(importance.orderBy("driver_rank"), f"{mart.root}/reports/feature_drivers.csv", gzipped=False)
     return importance
 
 
